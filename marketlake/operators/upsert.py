@@ -9,7 +9,7 @@ updates touch, through Spark's dynamic partition overwrite.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,38 +65,62 @@ def upsert(
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet table at ``path``, or an empty frame of ``schema``."""
-    if files.committed(spark, path):
+    if files.exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
-def upsert_partitions(
+def upsert_newer(
+    target: DataFrame,
+    updates: DataFrame,
+    keys: Sequence[str],
+    version_col: str,
+) -> DataFrame:
+    """Per key, the update when its ``version_col`` is at least the stored one's, else the stored row.
+
+    With versions that only grow (batch ids in time order, arrival sequence
+    numbers), the result does not depend on the order in which updates are
+    applied, and re-applying an update changes nothing.
+    """
+    keys = list(keys)
+    t = target.withColumn("_in_t", F.lit(True)).alias("t")
+    u = updates.select(*target.columns).withColumn("_in_u", F.lit(True)).alias("u")
+    joined = t.join(u, keys, "full_outer")
+    take_u = F.col("u._in_u").isNotNull() & (
+        F.col("t._in_t").isNull() | (F.col(f"u.{version_col}") >= F.col(f"t.{version_col}"))
+    )
+    out = [
+        F.col(c) if c in keys else F.when(take_u, F.col(f"u.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
+        for c in target.columns
+    ]
+    return joined.select(*out)
+
+
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def rewrite_partitions(
     spark: SparkSession,
     path: str,
     schema: StructType,
     updates: DataFrame,
-    keys: Sequence[str],
-    update_cols: Sequence[str],
     partition_col: str,
-    fail_on_repeats: bool = True,
+    merge: Merge,
 ) -> list:
-    """Upsert ``updates`` into the table at ``path``, rewriting touched partitions only.
+    """Merge ``updates`` into the stored partitions they touch and rewrite only those.
 
-    ``schema`` includes ``partition_col``, which ``updates`` must carry too.
     The touched partition values (a short list: years or days) are collected
-    so the read of the stored table is pruned to exactly those partitions.
-    Raises ``RepeatedKeyError`` before writing anything when the updates
-    repeat a key.  Returns the touched partition values.
+    so that the read of the stored table is pruned to exactly those
+    partitions; the merged rows replace them through dynamic partition
+    overwrite.  Returns the touched partition values.
     """
-    if fail_on_repeats:
-        check_unique(updates, keys, "update batch")
     touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
     if not touched:
         return []
     stored = read_or_empty(spark, path, schema).where(F.col(partition_col).isin(touched))
-    merged = upsert(stored, updates.select(*schema.fieldNames()), keys, update_cols)
-    # No extra shuffle before the write: the join already hash-partitioned the
-    # rows by key, and each task writes the partitions it holds.
+    merged = merge(stored, updates.select(*schema.fieldNames()))
+    # No extra shuffle before the write: the merge join already hash-partitioned
+    # the rows by key, and each task writes the partitions it holds.
     (
         merged.select(*schema.fieldNames())
         .write.mode("overwrite")
@@ -105,3 +129,27 @@ def upsert_partitions(
         .parquet(path)
     )
     return sorted(touched)
+
+
+def upsert_partitions(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    updates: DataFrame,
+    keys: Sequence[str],
+    update_cols: Sequence[str],
+    partition_col: str,
+    fail_on_repeats: bool = True,
+) -> list:
+    """Upsert ``updates`` into the table at ``path``, rewriting touched partitions only.
+
+    ``schema`` includes ``partition_col``, which ``updates`` must carry too.
+    Raises ``RepeatedKeyError`` before writing anything when the updates
+    repeat a key.  Returns the touched partition values.
+    """
+    if fail_on_repeats:
+        check_unique(updates, keys, "update batch")
+    return rewrite_partitions(
+        spark, path, schema, updates, partition_col,
+        lambda stored, new: upsert(stored, new, keys, update_cols),
+    )

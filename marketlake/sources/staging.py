@@ -120,7 +120,7 @@ def stage_minute_bars(
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     from marketlake.sources import files
 
-    if files.committed(spark, path):
+    if files.exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 

@@ -62,9 +62,15 @@ TABLES: dict[str, tuple[str, StructType, str | tuple[str, ...] | None]] = {
     "dim_date": ("dim/dim_date", schemas.DIM_DATE, None),
     "fact_price": ("fact/fact_price", _with(schemas.FACT_PRICE, "year", IntegerType()), "year"),
     "fact_dividend": ("fact/fact_dividend", _with(schemas.FACT_DIVIDEND, "year", IntegerType()), "year"),
+    # The minute fact keeps the staging batch that supplied each bar, so a
+    # later load replaces a bar only with one from the same or a newer batch.
     "fact_price_intraday": (
         "fact/fact_price_intraday",
-        _with(schemas.FACT_MINUTE, "bar_date", schemas.DIM_DATE["date_value"].dataType),
+        _with(
+            _with(schemas.FACT_MINUTE, "batch_id", StringType()),
+            "bar_date",
+            schemas.DIM_DATE["date_value"].dataType,
+        ),
         "bar_date",
     ),
 }
@@ -107,7 +113,7 @@ def create_warehouse(spark: SparkSession, root: str) -> Warehouse:
     wh = Warehouse(root)
     for name, (_, schema, part) in TABLES.items():
         path = wh.path(name)
-        if not files.committed(spark, path):
+        if not files.exists(spark, path):
             writer = spark.createDataFrame([], schema).write.mode("append")
             if wh.partition_cols(name):
                 writer = writer.partitionBy(*wh.partition_cols(name))
@@ -131,9 +137,13 @@ def describe_warehouse(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def read_table(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
-    """A stored table with its declared schema (empty if never written)."""
+    """A stored table with its declared schema (empty if never written).
+
+    Tables are checked by existence, not by a ``_SUCCESS`` marker: writes with
+    dynamic partition overwrite replace partitions without leaving one.
+    """
     path, schema = wh.path(name), wh.schema(name)
-    if files.committed(spark, path):
+    if files.exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
