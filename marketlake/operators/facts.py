@@ -179,3 +179,48 @@ def minute_fact_unmerged(staged: DataFrame, dim_symbol: DataFrame) -> DataFrame:
 def with_bar_date(fact: DataFrame) -> DataFrame:
     """Adds ``bar_date``, the UTC date of ``ts_utc`` used to partition minute data."""
     return fact.withColumn("bar_date", utc_date("ts_utc"))
+
+
+def combine_bars(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Merge new minute bars into stored ones, key by key, by staging batch.
+
+    A bar from a newer batch replaces the stored one; a bar from the same batch
+    combines with it (largest open, high and close, smallest low, summed
+    volume, each ignoring NULLs); a bar from an older batch changes nothing.
+    Both inputs hold one row per (symbol_id, ts_utc) with a ``batch_id``.
+    """
+    keys = list(MINUTE_KEYS)
+    s = stored.withColumn("_in_s", F.lit(True)).alias("s")
+    n = new.select(*stored.columns).withColumn("_in_n", F.lit(True)).alias("n")
+    joined = s.join(n, keys, "full_outer")
+    has_s, has_n = F.col("s._in_s").isNotNull(), F.col("n._in_n").isNotNull()
+    newer = has_n & (~has_s | (F.col("n.batch_id") > F.col("s.batch_id")))
+    same = has_n & has_s & (F.col("n.batch_id") == F.col("s.batch_id"))
+
+    def pick(name: str, combined) -> object:
+        return (
+            F.when(newer, F.col(f"n.{name}"))
+            .when(same, combined)
+            .otherwise(F.col(f"s.{name}"))
+            .alias(name)
+        )
+
+    vol_s, vol_n = F.col("s.volume"), F.col("n.volume")
+    combined = {
+        "open": F.greatest("s.open", "n.open"),
+        "high": F.greatest("s.high", "n.high"),
+        "low": F.least("s.low", "n.low"),
+        "close": F.greatest("s.close", "n.close"),
+        "volume": F.when(vol_s.isNull() & vol_n.isNull(), F.lit(None).cast("bigint")).otherwise(
+            F.coalesce(vol_s, F.lit(0)) + F.coalesce(vol_n, F.lit(0))
+        ),
+    }
+    out = []
+    for name in stored.columns:
+        if name in keys:
+            out.append(F.col(name))
+        elif name in combined:
+            out.append(pick(name, combined[name]))
+        else:
+            out.append(pick(name, F.col(f"s.{name}")))
+    return joined.select(*out)

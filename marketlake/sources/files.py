@@ -67,3 +67,10 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def delete_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created (callers pass only paths they made)."""
+    fs, jpath = _fs(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)

@@ -98,7 +98,9 @@ def stage_minute_bars(
 
     ``stage_run`` names this write (a stream passes its micro-batch id, so a
     replay rewrites the same rows instead of adding them again).  Returns the
-    rows appended per batch, counted from what was written.  Empty input
+    rows appended per batch, counted in the same pass that writes them (an
+    observed metric per batch would need one metric per batch id, so the
+    counts are a small aggregate of the written rows instead).  Empty input
     writes nothing and returns no rows.
     """
     stage_run = stage_run or new_batch_id()
@@ -107,12 +109,7 @@ def stage_minute_bars(
     if rows.isEmpty():
         return spark.createDataFrame([], "batch_id string, rows bigint")
     write_batches(rows, wh.path("stg_price_intraday"), wh.partition_cols("stg_price_intraday"))
-    staged = warehouse.read_table(spark, wh, "stg_price_intraday")
-    return (
-        staged.where(F.col("stage_run") == F.lit(stage_run))
-        .groupBy("batch_id")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+    return rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
 # ----------------------------------------------------- minute staging queue

@@ -58,12 +58,41 @@ TABLES: dict[str, tuple[str, StructType, str | tuple[str, ...] | None]] = {
         ("batch_id", "stage_run"),
     ),
     "stg_price_intraday_consumed": ("stg/stg_price_intraday_consumed", CONSUMED, None),
+    "stg_topic_bars": (
+        "stg/stg_topic_bars",
+        StructType(
+            [StructField(n, t, True) for n, t in (
+                ("topic_partition", IntegerType()),
+                ("msg_offset", schemas.BAR_MESSAGES["msg_offset"].dataType),
+                ("broker_ts", TimestampType()),
+            )]
+            + [f for f in schemas.STG_MINUTE.fields if f.name not in ("arrived_at",)]
+            + [StructField("stage_run", StringType(), True)]
+        ),
+        ("batch_id", "stage_run"),
+    ),
+    "quarantine_messages": (
+        "stg/quarantine_messages",
+        StructType(schemas.BAR_MESSAGES.fields + [StructField("stage_run", StringType(), True)]),
+        "stage_run",
+    ),
     "dim_symbol": ("dim/dim_symbol", schemas.DIM_SYMBOL, None),
     "dim_date": ("dim/dim_date", schemas.DIM_DATE, None),
     "fact_price": ("fact/fact_price", _with(schemas.FACT_PRICE, "year", IntegerType()), "year"),
     "fact_dividend": ("fact/fact_dividend", _with(schemas.FACT_DIVIDEND, "year", IntegerType()), "year"),
     # The minute fact keeps the staging batch that supplied each bar, so a
     # later load replaces a bar only with one from the same or a newer batch.
+    # The direct polling path keeps each bar's arrival sequence number: the
+    # newest arrival of a bar replaces the stored one.
+    "fact_price_intraday_direct": (
+        "fact/fact_price_intraday_direct",
+        _with(
+            _with(schemas.FACT_MINUTE, "seq", schemas.MINUTE_POLLS["seq"].dataType),
+            "bar_date",
+            schemas.DIM_DATE["date_value"].dataType,
+        ),
+        "bar_date",
+    ),
     "fact_price_intraday": (
         "fact/fact_price_intraday",
         _with(
@@ -75,9 +104,18 @@ TABLES: dict[str, tuple[str, StructType, str | tuple[str, ...] | None]] = {
     ),
 }
 
+LIVE_WINDOW = StructType(
+    [f for f in schemas.FACT_MINUTE.fields if f.name != "symbol_id"]
+    + [StructField("symbol", StringType(), True), StructField("delta_close", schemas.DecimalType(19, 6), True)]
+)
+
 MARTS: dict[str, StructType] = {
     "mv_returns_daily": schemas.RETURNS_DAILY,
     "mv_intraday_ohlcv_5m": schemas.OHLCV_5M,
+    "vw_live_window": StructType(
+        [LIVE_WINDOW[c] for c in ("symbol", "ts_utc", "open", "high", "low", "close", "volume", "delta_close")]
+    ),
+    "vw_latest_bar": schemas.MINUTE_POLLS,
 }
 
 
