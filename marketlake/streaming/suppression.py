@@ -30,8 +30,9 @@ FLOAT_COLUMNS = ("open", "high", "low", "close", "volume")
 def suppress_repeated_bars_batch(bars: DataFrame) -> DataFrame:
     """Batch form: keep rows whose ts_utc differs from the previous row of the symbol by seq."""
     w = Window.partitionBy("symbol").orderBy("seq")
-    prev = F.lag("ts_utc").over(w)
-    return bars.where(prev.isNull() | (F.col("ts_utc") != prev))
+    with_prev = bars.withColumn("_prev_ts", F.lag("ts_utc").over(w))
+    keep = F.col("_prev_ts").isNull() | (F.col("ts_utc") != F.col("_prev_ts"))
+    return with_prev.where(keep).drop("_prev_ts")
 
 
 def _suppress_group(key, chunks: Iterator, state: GroupState):
