@@ -29,9 +29,16 @@ def new_batch_id() -> str:
 
 
 def write_batches(df: DataFrame, path: str, partition_cols: Sequence[str] = ("batch_id",)) -> None:
-    """Append rows to a staging table partitioned by batch (idempotent per partition)."""
+    """Append rows to a staging table partitioned by batch (idempotent per partition).
+
+    Rows are first hash-partitioned on the partition columns, so each batch
+    is written by one task as one file instead of one file per task and batch.
+    A staging batch is one poll or one extract, bounded by the number of
+    symbols, so no single task gets an unbounded share.
+    """
     (
-        df.write.mode("overwrite")
+        df.repartition(*partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
@@ -108,10 +115,25 @@ def stage_minute_bars(
     rows = bars.withColumn("stage_run", F.lit(stage_run)).select(*schema.fieldNames())
     if rows.isEmpty():
         return spark.createDataFrame([], "batch_id string, rows bigint")
-    write_batches(rows, wh.path("stg_price_intraday"), wh.partition_cols("stg_price_intraday"))
+    append_to_batches(spark, rows, wh.path("stg_price_intraday"), schema, stage_run)
     return rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def append_to_batches(spark: SparkSession, rows: DataFrame, path: str, schema, stage_run: str) -> None:
+    """Append ``rows`` (all from one write, ``stage_run``) to a batch-partitioned table.
+
+    Each touched batch folder is rewritten as the rows other writes staged in
+    it plus this write's rows.  That content does not depend on whether this
+    write already ran, so replaying a micro-batch after a failure neither
+    repeats nor loses rows, and other writes' rows of the same batch stay.
+    """
+    touched = [r[0] for r in rows.select("batch_id").distinct().collect()]
+    others = _read(spark, path, schema).where(
+        F.col("batch_id").isin(touched) & (F.col("stage_run") != F.lit(stage_run))
+    )
+    write_batches(rows.unionByName(others), path)
+
+
 # ----------------------------------------------------- minute staging queue
 
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:

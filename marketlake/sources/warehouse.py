@@ -45,17 +45,17 @@ def _with(schema: StructType, name: str, dtype) -> StructType:
 
 
 # name -> (relative path, schema as stored, partition column(s) or None).
-# Minute staging is partitioned by batch and by the write that staged the rows
-# (a stream's micro-batch or a batch run), because a stream can deliver one
-# poll batch across several micro-batches: each write replaces only its own
-# sub-folder, so a replayed micro-batch never doubles or drops rows.
+# Minute staging rows also record ``stage_run``, the write that staged them (a
+# stream's micro-batch or a batch run): a stream can deliver one poll batch
+# across several micro-batches, and a replayed write replaces only its own
+# rows of the batches it touches.
 TABLES: dict[str, tuple[str, StructType, str | tuple[str, ...] | None]] = {
     "stg_price": ("stg/stg_price", schemas.STG_PRICE, "batch_id"),
     "stg_dividend": ("stg/stg_dividend", schemas.STG_DIVIDEND, "batch_id"),
     "stg_price_intraday": (
         "stg/stg_price_intraday",
         _with(schemas.STG_MINUTE, "stage_run", StringType()),
-        ("batch_id", "stage_run"),
+        "batch_id",
     ),
     "stg_price_intraday_consumed": ("stg/stg_price_intraday_consumed", CONSUMED, None),
     "stg_topic_bars": (
@@ -69,7 +69,7 @@ TABLES: dict[str, tuple[str, StructType, str | tuple[str, ...] | None]] = {
             + [f for f in schemas.STG_MINUTE.fields if f.name not in ("arrived_at",)]
             + [StructField("stage_run", StringType(), True)]
         ),
-        ("batch_id", "stage_run"),
+        "batch_id",
     ),
     "quarantine_messages": (
         "stg/quarantine_messages",
@@ -143,19 +143,18 @@ class Warehouse:
 
 
 def create_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """Declare every relation: write an empty, schema-bearing table where none exists.
+    """Declare every relation: create its folder where none exists.
 
-    Existing tables are left as they are, so this is safe to run before every
-    load.  Each table is also registered as a temporary view under its name.
+    The schemas are declared in ``TABLES`` and applied on every read, so an
+    empty folder reads as an empty table of the right shape.  Existing tables
+    are left as they are, so this is safe to run before every load.  Each
+    table is also registered as a temporary view under its name.
     """
     wh = Warehouse(root)
-    for name, (_, schema, part) in TABLES.items():
+    for name in TABLES:
         path = wh.path(name)
         if not files.exists(spark, path):
-            writer = spark.createDataFrame([], schema).write.mode("append")
-            if wh.partition_cols(name):
-                writer = writer.partitionBy(*wh.partition_cols(name))
-            writer.parquet(path)
+            files.mkdirs(spark, path)
         read_table(spark, wh, name).createOrReplaceTempView(name)
     return wh
 

@@ -79,7 +79,13 @@ class PendingPublisher:
                 self._made.remove((old_epoch, old_path))
         pending = f"{self.pending_root}/{_epoch(epoch_id)}"
         if not files.committed(spark, pending):
-            compute().select(*schema.fieldNames()).write.mode("overwrite").partitionBy(partition_col).parquet(pending)
+            (
+                compute().select(*schema.fieldNames())
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "static")
+                .partitionBy(partition_col)
+                .parquet(pending)
+            )
             self._made.append((epoch_id, pending))
         rows = spark.read.schema(schema).parquet(pending)
         (
@@ -280,7 +286,7 @@ def _stage_messages(spark: SparkSession, wh: Warehouse, messages: DataFrame,
     run = _epoch(epoch_id)
     bars_schema = wh.schema("stg_topic_bars")
     bars = parsed.where("_ok").withColumn("stage_run", F.lit(run)).select(*bars_schema.fieldNames())
-    staging.write_batches(bars, wh.path("stg_topic_bars"), wh.partition_cols("stg_topic_bars"))
+    staging.append_to_batches(spark, bars, wh.path("stg_topic_bars"), bars_schema, run)
     bad = topic.quarantined_rows(parsed).withColumn("stage_run", F.lit(run))
     staging.write_batches(bad, wh.path("quarantine_messages"), ("stage_run",))
     return bars, parsed

@@ -8,11 +8,12 @@ import time
 
 import pytest
 
+from marketlake.session import build_session
+
+# Collected timestamps are rendered in the process zone; pin it to UTC.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from marketlake.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01, sf0.1 and odd (from TEST_DATA_DIR)."""
