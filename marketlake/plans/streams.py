@@ -50,7 +50,7 @@ def repeat_bar_suppression(spark: SparkSession, root: str) -> DataFrame:
     """The polled bars emitted after repeat suppression."""
     run = new_run_dir(spark, "repeat_bar_suppression")
     jobs.run(jobs.suppress_stream(spark, _polls_path(root), f"{run}/emitted", f"{run}/_checkpoint"))
-    return spark.read.schema(MINUTE_POLLS).parquet(f"{run}/emitted")
+    return spark.read.parquet(f"{run}/emitted").select(*MINUTE_POLLS.fieldNames())
 
 
 REPEAT_BAR_SUPPRESSION_SQL = """
@@ -64,7 +64,7 @@ def topic_publish_bars(spark: SparkSession, root: str) -> DataFrame:
     """The messages published for the suppressed bars (key and JSON value)."""
     run = new_run_dir(spark, "topic_publish_bars")
     jobs.run(jobs.publish_stream(spark, _polls_path(root), f"{run}/topic", f"{run}/_checkpoint"))
-    return spark.read.schema("key string, value string").parquet(f"{run}/topic")
+    return spark.read.parquet(f"{run}/topic").select("key", "value")
 
 
 def _consume(spark: SparkSession, root: str, label: str) -> Warehouse:

@@ -31,13 +31,13 @@ def new_batch_id() -> str:
 def write_batches(df: DataFrame, path: str, partition_cols: Sequence[str] = ("batch_id",)) -> None:
     """Append rows to a staging table partitioned by batch (idempotent per partition).
 
-    Rows are first hash-partitioned on the partition columns, so each batch
-    is written by one task as one file instead of one file per task and batch.
-    A staging batch is one poll or one extract, bounded by the number of
-    symbols, so no single task gets an unbounded share.
+    The rebalance hint lets AQE group rows by batch before the write, so a
+    batch lands in few files instead of one file per task and batch, while a
+    batch holding a large share of the rows (a back-history load) is split
+    over several tasks instead of one.
     """
     (
-        df.repartition(*partition_cols)
+        df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)

@@ -106,9 +106,70 @@ def land_bar_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
     return _start(writer, trigger)
 
 
+def _state_version(epoch_id: int) -> str:
+    return f"v={_epoch(epoch_id)}"
+
+
+def _state_before(spark: SparkSession, state_root: str, epoch_id: int) -> DataFrame:
+    """The per-symbol state committed by the latest micro-batch before ``epoch_id``."""
+    for folder in reversed(files.list_subdirs(spark, state_root)):
+        if folder < _state_version(epoch_id) and files.committed(spark, f"{state_root}/{folder}"):
+            return spark.read.schema(SUPPRESSION_STATE).parquet(f"{state_root}/{folder}")
+    return spark.createDataFrame([], SUPPRESSION_STATE)
+
+
+SUPPRESSION_STATE = "symbol string, last_ts timestamp, last_seq long"
+
+
+def suppressed_batch(spark: SparkSession, batch: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(emitted rows, new per-symbol state) for one micro-batch given the state before it."""
+    with_prev = suppression.with_previous_ts(batch)
+    resumed = with_prev.join(state.select("symbol", "last_ts"), "symbol", "left")
+    prev = F.coalesce(F.col("_prev_ts"), F.col("last_ts"))
+    emitted = resumed.where(prev.isNull() | (F.col("ts_utc") != prev)).select(*batch.columns)
+    latest = batch.groupBy("symbol").agg(
+        F.max_by("ts_utc", "seq").alias("last_ts"), F.max("seq").alias("last_seq")
+    )
+    new_state = upsert(state, latest, ["symbol"], ["last_ts", "last_seq"])
+    return emitted, new_state
+
+
 def suppress_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                     trigger: Trigger = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Emit polled bars after repeat suppression into a Parquet table."""
+    """Emit polled bars after repeat suppression into a Parquet table.
+
+    The last timestamp per symbol is kept in a state table beside the
+    checkpoint, one committed copy per micro-batch.  A micro-batch reads the
+    copy left by the one before it and writes its emitted rows into its own
+    sub-folder of ``out``, so a replay after a failure produces the same rows
+    and the same state.  Within a micro-batch the comparison runs over
+    ``seq`` chunks, so a busy symbol is spread over many tasks.
+    """
+    state_root = f"{checkpoint}/suppression_state"
+
+    def on_batch(batch: DataFrame, epoch_id: int) -> None:
+        emitted, new_state = suppressed_batch(spark, batch, _state_before(spark, state_root, epoch_id))
+        (
+            emitted.withColumn("stage_run", F.lit(_epoch(epoch_id)))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("stage_run").parquet(out)
+        )
+        new_state.write.mode("overwrite").parquet(f"{state_root}/{_state_version(epoch_id)}")
+
+    stream = sources.read_bar_stream(spark, source, max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    return _start(writer, trigger)
+
+
+def suppress_stream_with_state_store(spark: SparkSession, source: str, out: str, checkpoint: str,
+                                     trigger: Trigger = None,
+                                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Repeat suppression with Spark's state store (``applyInPandasWithState``) and a file sink.
+
+    Lower latency per micro-batch than ``suppress_stream``; each symbol's rows
+    of one micro-batch meet in one pandas group, so keep micro-batches bounded
+    (``max_files_per_trigger``).
+    """
     stream = suppression.suppress_repeated_bars(sources.read_bar_stream(spark, source, max_files_per_trigger))
     writer = (
         stream.writeStream.format("parquet").outputMode("append")
@@ -122,14 +183,15 @@ def publish_stream(spark: SparkSession, source: str, topic_out: str, checkpoint:
                    kafka: dict | None = None) -> StreamingQuery:
     """Publish suppressed bars as JSON messages keyed by symbol.
 
-    By default messages go to a key/value Parquet folder through the
-    exactly-once file sink; with ``kafka`` (``{"servers": ..., "topic": ...}``)
-    they go to the topic, with the producer waiting for all replicas.  In both
-    cases the source position advances only after the sink has the batch.
+    By default messages go to a key/value Parquet folder, one sub-folder per
+    micro-batch, written before the checkpoint commits the source position;
+    a replay rewrites the same sub-folder.  With ``kafka``
+    (``{"servers": ..., "topic": ...}``) they go to the topic with the
+    producer waiting for all replicas, using the state-store suppression.
     """
-    stream = suppression.suppress_repeated_bars(sources.read_bar_stream(spark, source, max_files_per_trigger))
-    messages = topic.encode_bars(stream)
+    bars = sources.read_bar_stream(spark, source, max_files_per_trigger)
     if kafka:
+        messages = topic.encode_bars(suppression.suppress_repeated_bars(bars))
         writer = (
             messages.writeStream.format("kafka")
             .option("kafka.bootstrap.servers", kafka["servers"])
@@ -137,11 +199,19 @@ def publish_stream(spark: SparkSession, source: str, topic_out: str, checkpoint:
             .option("kafka.acks", "all")
             .option("checkpointLocation", checkpoint)
         )
-    else:
-        writer = (
-            messages.writeStream.format("parquet").outputMode("append")
-            .option("path", topic_out).option("checkpointLocation", checkpoint)
+        return _start(writer, trigger)
+    state_root = f"{checkpoint}/suppression_state"
+
+    def on_batch(batch: DataFrame, epoch_id: int) -> None:
+        emitted, new_state = suppressed_batch(spark, batch, _state_before(spark, state_root, epoch_id))
+        (
+            topic.encode_bars(emitted).withColumn("stage_run", F.lit(_epoch(epoch_id)))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("stage_run").parquet(topic_out)
         )
+        new_state.write.mode("overwrite").parquet(f"{state_root}/{_state_version(epoch_id)}")
+
+    writer = bars.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
 
 

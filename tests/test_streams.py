@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import Window
@@ -38,8 +39,7 @@ def land_in_parts(spark, df, folder: str, order_col: str, parts: int = PARTS) ->
 def run_split(spark, folder, start, restart_after: int = 2):
     """Run ``start(folder)`` over the first files, then again over all of them (a restart)."""
     staged = sorted(os.listdir(folder))
-    hold = f"{folder}-later"
-    os.makedirs(hold)
+    hold = tempfile.mkdtemp(prefix="later-", dir=os.path.dirname(folder))
     for name in staged[restart_after:]:
         os.rename(f"{folder}/{name}", f"{hold}/{name}")
     jobs.run(start(folder))
@@ -66,8 +66,24 @@ def test_bar_stream_every_row_once(spark, sf0001, polls_landing, tmp_path):
 def test_suppression_split_and_restart(spark, sf0001, polls_landing, tmp_path):
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     run_split(spark, polls_landing, lambda src: jobs.suppress_stream(spark, src, out, ck, max_files_per_trigger=1))
-    expected = suppression.suppress_repeated_bars_batch(landed.read_landed(spark, sf0001, "minute_polls"))
-    assert_same_rows(rows_of_spark(spark.read.schema(MINUTE_POLLS).parquet(out)), rows_of_spark(expected))
+    polls = landed.read_landed(spark, sf0001, "minute_polls")
+    expected = rows_of_spark(suppression.suppress_repeated_bars_batch(polls))
+    got = spark.read.parquet(out).select(*MINUTE_POLLS.fieldNames())
+    assert_same_rows(rows_of_spark(got), expected)
+    out2, ck2 = str(tmp_path / "out2"), str(tmp_path / "ck2")
+    run_split(spark, polls_landing, lambda src: jobs.suppress_stream_with_state_store(
+        spark, src, out2, ck2, max_files_per_trigger=1))
+    assert_same_rows(rows_of_spark(spark.read.schema(MINUTE_POLLS).parquet(out2)), expected)
+
+
+def test_chunked_lag_matches_plain_lag(spark, sf0001):
+    polls = landed.read_landed(spark, sf0001, "minute_polls")
+    w = Window.partitionBy("symbol").orderBy("seq")
+    plain = polls.withColumn("_p", F.lag("ts_utc").over(w))
+    plain = plain.where(F.col("_p").isNull() | (F.col("_p") != F.col("ts_utc"))).drop("_p")
+    for chunk in (10**9, 60 * 10**9, 10**15):
+        assert_same_rows(rows_of_spark(suppression.suppress_repeated_bars_batch(polls, chunk)),
+                         rows_of_spark(plain))
 
 
 def test_suppression_rule_on_hand_rows(spark, tmp_path):
@@ -85,6 +101,7 @@ def test_suppression_rule_on_hand_rows(spark, tmp_path):
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     run_split(spark, folder, lambda src: jobs.suppress_stream(spark, src, out, ck, max_files_per_trigger=1))
     assert sorted(r.seq for r in spark.read.parquet(out).collect()) == [1, 3, 4]
+    assert sorted(r.seq for r in suppression.suppress_repeated_bars_batch(df, chunk=1).collect()) == [1, 3, 4]
 
 
 def _dims_warehouse(spark, root, tmp_path):
