@@ -106,15 +106,18 @@ def rewrite_partitions(
     updates: DataFrame,
     partition_col: str,
     merge: Merge,
+    touched: list | None = None,
 ) -> list:
     """Merge ``updates`` into the stored partitions they touch and rewrite only those.
 
     The touched partition values (a short list: years or days) are collected
     so that the read of the stored table is pruned to exactly those
     partitions; the merged rows replace them through dynamic partition
-    overwrite.  Returns the touched partition values.
+    overwrite.  Callers that already know them pass ``touched``.  Returns the
+    touched partition values.
     """
-    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+    if touched is None:
+        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
     if not touched:
         return []
     stored = read_or_empty(spark, path, schema).where(F.col(partition_col).isin(touched))
@@ -140,6 +143,7 @@ def upsert_partitions(
     update_cols: Sequence[str],
     partition_col: str,
     fail_on_repeats: bool = True,
+    touched: list | None = None,
 ) -> list:
     """Upsert ``updates`` into the table at ``path``, rewriting touched partitions only.
 
@@ -152,4 +156,5 @@ def upsert_partitions(
     return rewrite_partitions(
         spark, path, schema, updates, partition_col,
         lambda stored, new: upsert(stored, new, keys, update_cols),
+        touched,
     )

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import dims, facts, marts
-from marketlake.operators.keys import has_repeated_keys, latest_per_key
+from marketlake.operators.keys import latest_per_key
 from marketlake.operators.reshape import normalize_dividends, wide_quotes_to_long
 from marketlake.operators.upsert import rewrite_partitions, upsert_newer, upsert_partitions
 from marketlake.sources import staging, warehouse
@@ -99,21 +99,37 @@ def _ordered_batches(df: DataFrame, order: Sequence[str]) -> list[str]:
     return [r["batch_id"] for r in rows.orderBy(*order).collect()]
 
 
+def _key_profile(rows: DataFrame, keys: Sequence[str], year_of) -> tuple[int, int, list]:
+    """(rows, most rows sharing one key, touched years) of a batch in one aggregate."""
+    per_key = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.first(year_of).alias("_year"))
+    stats = per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.max("_n"), F.lit(0)).alias("most"),
+        F.collect_set("_year").alias("years"),
+    ).first()
+    return int(stats["rows"]), int(stats["most"]), sorted(stats["years"])
+
+
 def load_price_batch(spark: SparkSession, wh: Warehouse, batch_id: str,
                      load_ts: facts.LoadTime = None) -> BatchOutcome:
-    """Upsert one staged price batch into the fact; a batch repeating a key is rejected."""
+    """Upsert one staged price batch into the fact; a batch repeating a key is rejected.
+
+    One aggregate over the batch decides rejection and lists the touched
+    years; a second job merges and rewrites those years of the fact.
+    """
     batch = facts.filter_batch(read_table(spark, wh, "stg_price"), batch_id)
-    if has_repeated_keys(batch, ["symbol", "date_value"]):
-        return BatchOutcome(batch_id, "price", "rejected: repeated (symbol, date_value)", 0)
     rows = facts.price_batch_rows(
         batch, read_table(spark, wh, "dim_symbol"), read_table(spark, wh, "dim_date"), load_ts
     )
-    rows = with_year(rows)
+    staged_rows, most, _ = _key_profile(batch, ["symbol", "date_value"], F.year("date_value"))
+    if most > 1:
+        return BatchOutcome(batch_id, "price", "rejected: repeated (symbol, date_value)", 0)
+    kept, _, years = _key_profile(rows, list(facts.PRICE_KEYS), (F.col("date_sk") / 10000).cast("int"))
     upsert_partitions(
-        spark, wh.path("fact_price"), wh.schema("fact_price"), rows,
-        facts.PRICE_KEYS, facts.PRICE_UPDATE_COLS, "year", fail_on_repeats=False,
+        spark, wh.path("fact_price"), wh.schema("fact_price"), with_year(rows),
+        facts.PRICE_KEYS, facts.PRICE_UPDATE_COLS, "year", fail_on_repeats=False, touched=years,
     )
-    return BatchOutcome(batch_id, "price", "loaded", rows.count())
+    return BatchOutcome(batch_id, "price", "loaded", kept, staged_rows - kept)
 
 
 def load_dividend_batch(spark: SparkSession, wh: Warehouse, batch_id: str,
@@ -123,12 +139,13 @@ def load_dividend_batch(spark: SparkSession, wh: Warehouse, batch_id: str,
     rows = facts.dividend_batch_rows(
         batch, read_table(spark, wh, "dim_symbol"), read_table(spark, wh, "dim_date"), load_ts
     )
-    total, kept = batch.count(), rows.count()
-    if has_repeated_keys(rows, ["symbol_id", "date_sk"]):
+    total = batch.count()
+    kept, most, years = _key_profile(rows, list(facts.PRICE_KEYS), (F.col("date_sk") / 10000).cast("int"))
+    if most > 1:
         return BatchOutcome(batch_id, "dividend", "rejected: repeated (symbol, ex_date)", 0, total - kept)
     upsert_partitions(
         spark, wh.path("fact_dividend"), wh.schema("fact_dividend"), with_year(rows.drop("batch_id")),
-        facts.PRICE_KEYS, facts.DIVIDEND_UPDATE_COLS, "year", fail_on_repeats=False,
+        facts.PRICE_KEYS, facts.DIVIDEND_UPDATE_COLS, "year", fail_on_repeats=False, touched=years,
     )
     return BatchOutcome(batch_id, "dividend", "loaded", kept, total - kept)
 
