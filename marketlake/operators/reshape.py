@@ -78,6 +78,27 @@ def wide_quotes_to_long(
     )
 
 
+def normalize_quotes(df: DataFrame) -> DataFrame:
+    """A long vendor frame (one row per symbol and date) in warehouse form.
+
+    Column names are lower-cased (``Adj Close`` becomes ``adj_close``) and the
+    eight quote columns are selected with warehouse types.  ``adj_close`` is a
+    copy of ``close`` only when the frame has no adjusted-close column at all;
+    a NULL cell in an existing column stays NULL.
+    """
+    renamed = df.toDF(*[c.strip().lower().replace(" ", "_") for c in df.columns])
+    if "date" in renamed.columns and "date_value" not in renamed.columns:
+        renamed = renamed.withColumnRenamed("date", "date_value")
+    if "adj_close" not in renamed.columns:
+        renamed = renamed.withColumn("adj_close", F.col("close"))
+    return renamed.select(
+        "symbol",
+        F.to_date("date_value").alias("date_value"),
+        *(to_price(F.col(c).cast("double")).alias(c) for c in (*OHLC, "adj_close")),
+        to_volume(F.col("volume").cast("double"), missing=None).alias("volume"),
+    )
+
+
 def normalize_dividends(df: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """Feed rows with ``ex_date`` (venue-local date as written) and a 10-decimal amount.
 

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.operators import dashboard, dims, facts, marts
-from marketlake.operators.reshape import normalize_dividends, normalize_minute_bars, union_dividend_feeds, wide_quotes_to_long
+from marketlake.operators.reshape import (
+    normalize_dividends,
+    normalize_minute_bars,
+    normalize_quotes,
+    union_dividend_feeds,
+    wide_quotes_to_long,
+)
 from marketlake.operators.upsert import RepeatedKeyError, check_unique, upsert
 from marketlake.plans import jobs
 from marketlake.sources import staging, warehouse
@@ -196,3 +202,27 @@ def test_upsert_overwrites_with_null_and_keeps_others(spark):
     assert got == {"a": None, "b": 2, "c": 3}
     with pytest.raises(RepeatedKeyError):
         check_unique(spark.createDataFrame([("a",), ("a",)], "k string"), ["k"], "t")
+
+
+def test_bucket_edges_agree_with_candles(spark, sf0001):
+    from marketlake.plans import model
+
+    fact = model.intraday_model(spark, sf0001).fact_minute
+    edges = marts.bucket_edges(fact)
+    by_rank = edges.groupBy("symbol_id", "ts_5m").agg(
+        F.max(F.when(F.col("is_open"), F.col("open"))).alias("open_5m"),
+        F.max(F.when(F.col("is_close"), F.col("close"))).alias("close_5m"),
+    )
+    by_value = marts.candles(fact).select("symbol_id", "ts_5m", "open_5m", "close_5m")
+    assert sorted(by_rank.collect()) == sorted(by_value.collect())
+
+
+def test_normalize_long_quotes(spark):
+    # Made-up long vendor frame with capitalised names and no adjusted close.
+    frame = spark.createDataFrame(
+        [("AAA", "2024-01-02", 1.0, 2.0, 0.5, 1.5, 10.0), ("AAA", "2024-01-03", None, None, None, None, None)],
+        "symbol string, Date string, Open double, High double, Low double, Close double, Volume double",
+    )
+    rows = normalize_quotes(frame).orderBy("date_value").collect()
+    assert rows[0].adj_close == rows[0].close == D("1.500000") and rows[0].volume == 10
+    assert rows[1].adj_close is None and rows[1].volume is None

@@ -85,3 +85,23 @@ def test_staged_dividends_keep_rows(spark, sf001):
 def test_create_warehouse_lists_relations(spark, sf001):
     names = {r.relation for r in loads.create_warehouse(spark, sf001).collect()}
     assert {"stg_price", "dim_symbol", "fact_price", "fact_price_intraday", "mv_returns_daily"} <= names
+
+
+def test_mart_read_with_bound_parameters(spark, sf001, tmp_path):
+    from marketlake.plans import jobs
+    from marketlake.sources import warehouse
+
+    wh = warehouse.Warehouse(str(tmp_path / "wh"))
+    quotes = landed.read_landed(spark, sf001, "daily_quotes")
+    jobs.run_eod(spark, wh, quotes, price_load_ts="staged_at")
+    symbol = quotes.orderBy("symbol").first().symbol
+    sliced = warehouse.read_mart_slice(
+        spark, wh,
+        "SELECT * FROM mv_returns_daily WHERE symbol = :symbol AND trade_date BETWEEN :d0 AND :d1",
+        symbol=symbol, d0="2025-09-01", d1="2025-10-31",
+    )
+    expected = model.returns_mart(spark, sf001).where(
+        (F.col("symbol") == symbol) & F.col("trade_date").between("2025-09-01", "2025-10-31")
+    )
+    assert sliced.count() > 0
+    assert_same_rows(rows_of_spark(sliced), rows_of_spark(expected))
