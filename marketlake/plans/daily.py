@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from marketlake.operators import dashboard, dims, marts
 from marketlake.operators.reshape import normalize_dividends, union_dividend_feeds, wide_quotes_to_long
 from marketlake.plans import model
-from marketlake.plans.reference_sql import DAILY_CTES
+from marketlake.plans.warehouse_sql import DAILY_CTES
 from marketlake.sources import landed
 
 WINDOW_DAYS = 180

@@ -19,7 +19,7 @@ from marketlake.operators.keys import latest_per_key
 from marketlake.operators.reshape import normalize_minute_bars
 from marketlake.plans import model
 from marketlake.plans.daily import busiest_symbol
-from marketlake.plans.reference_sql import INTRADAY_CTES
+from marketlake.plans.warehouse_sql import INTRADAY_CTES
 from marketlake.sources import landed
 
 

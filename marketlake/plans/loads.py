@@ -22,7 +22,7 @@ from marketlake.operators import upsert
 from marketlake.operators.keys import has_repeated_keys
 from marketlake.operators.reshape import normalize_dividends, normalize_minute_bars, wide_quotes_to_long
 from marketlake.plans import jobs
-from marketlake.plans.reference_sql import DAILY_CTES, INTRADAY_CTES
+from marketlake.plans.warehouse_sql import DAILY_CTES, INTRADAY_CTES
 from marketlake.session import new_run_dir
 from marketlake.sources import landed, staging, warehouse
 from marketlake.sources.warehouse import Warehouse, read_table

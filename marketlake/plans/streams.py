@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.plans import jobs as batch_jobs
-from marketlake.plans.reference_sql import INTRADAY_CTES
+from marketlake.plans.warehouse_sql import INTRADAY_CTES
 from marketlake.schemas import MINUTE_POLLS
 from marketlake.session import new_run_dir
 from marketlake.sources import landed, staging, warehouse
