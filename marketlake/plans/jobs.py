@@ -240,9 +240,17 @@ def read_price_fact(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 # -------------------------------------------------------------- intraday load
 
-def _snapshot_batches(pending: DataFrame) -> list[str]:
-    """The pending batch ids at the start of a run, ascending (load metadata)."""
-    return [r[0] for r in pending.select("batch_id").distinct().orderBy("batch_id").collect()]
+def _snapshot_batches(spark: SparkSession, wh: Warehouse, pending: DataFrame) -> DataFrame | None:
+    """Fix the (batch_id, stage_run) pairs a run consumes in a small manifest table.
+
+    The run then reads exactly those rows through a semi join, and drains
+    exactly those batches, however many are pending and whatever is staged
+    while it runs.  Returns None when nothing is pending.
+    """
+    path = f"{wh.root}/stg/runs/{staging.new_batch_id()}"
+    pending.select("batch_id", "stage_run").distinct().write.parquet(path)
+    manifest = spark.read.parquet(path)
+    return None if manifest.isEmpty() else manifest
 
 
 def _upsert_minute_rows(spark: SparkSession, wh: Warehouse, rows: DataFrame) -> list:
@@ -307,15 +315,17 @@ def run_intraday(
     bars) or ``"none"``.
     """
     pending = staging.pending_minute_bars(spark, wh, up_to)
-    batch_ids = _snapshot_batches(pending)
+    manifest = _snapshot_batches(spark, wh, pending)
     touched: list = []
-    if batch_ids:
-        taken = pending.where(F.col("batch_id").isin(batch_ids))
+    batch_ids = []
+    if manifest is not None:
+        taken = pending.join(manifest, ["batch_id", "stage_run"], "left_semi")
         known = facts.known_symbol_bars(taken, read_table(spark, wh, "dim_symbol"))
         merged = facts.merge_duplicate_bars(known, ("symbol_id", "ts_utc", "batch_id"))
         newest = latest_per_key(merged, list(facts.MINUTE_KEYS), [F.col("batch_id").desc()])
         touched = _upsert_minute_rows(spark, wh, newest)
-        staging.drain_staging(spark, wh, batch_ids)
+        staging.drain_staging(spark, wh, manifest)
+        batch_ids = manifest.select("batch_id").distinct()
     if refresh == "full":
         refresh_candle_mart(spark, wh)
     elif refresh == "touched":
@@ -333,17 +343,27 @@ def load_intraday_unmerged(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """
     pending = staging.pending_minute_bars(spark, wh)
     dim_symbol = read_table(spark, wh, "dim_symbol")
-    failed = [r[0] for r in facts.failed_unmerged_batches(pending, dim_symbol).collect()]
-    batch_ids = _snapshot_batches(pending)
-    ok = [b for b in batch_ids if b not in set(failed)]
-    if ok:
-        rows = facts.known_symbol_bars(pending.where(F.col("batch_id").isin(ok)), dim_symbol)
-        newest = latest_per_key(rows, list(facts.MINUTE_KEYS), [F.col("batch_id").desc()])
-        _upsert_minute_rows(spark, wh, newest.select(*facts.FACT_MINUTE.fieldNames(), "batch_id"))
-        staging.drain_staging(spark, wh, ok)
-    outcomes = [BatchOutcome(b, "minute", "loaded", 0) for b in ok]
-    outcomes += [BatchOutcome(b, "minute", "failed: repeated (symbol, ts_utc)", 0) for b in failed]
-    return outcomes_frame(spark, outcomes)
+    manifest = _snapshot_batches(spark, wh, pending)
+    if manifest is None:
+        return outcomes_frame(spark, [])
+    taken = pending.join(manifest, ["batch_id", "stage_run"], "left_semi")
+    failed = facts.failed_unmerged_batches(taken, dim_symbol)
+    ok = manifest.join(failed, "batch_id", "left_anti")
+    rows = facts.known_symbol_bars(taken.join(ok, ["batch_id", "stage_run"], "left_semi"), dim_symbol)
+    newest = latest_per_key(rows, list(facts.MINUTE_KEYS), [F.col("batch_id").desc()])
+    _upsert_minute_rows(spark, wh, newest.select(*facts.FACT_MINUTE.fieldNames(), "batch_id"))
+    staging.drain_staging(spark, wh, ok)
+    status = F.when(F.col("_failed").isNull(), F.lit("loaded")).otherwise(
+        F.lit("failed: repeated (symbol, ts_utc)")
+    )
+    return (
+        manifest.select("batch_id").distinct()
+        .join(failed.withColumn("_failed", F.lit(True)), "batch_id", "left")
+        .select(
+            "batch_id", F.lit("minute").alias("kind"), status.alias("status"),
+            F.lit(0).cast("bigint").alias("rows"), F.lit(0).cast("bigint").alias("dropped"),
+        )
+    )
 
 
 def read_minute_fact(spark: SparkSession, wh: Warehouse) -> DataFrame:
