@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,3 +36,11 @@ def small_side(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
 def word_count(text: Column) -> Column:
     """Number of words in a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def labelled_sample(df: DataFrame, label: str, id_col: str, per_label: int) -> DataFrame:
+    """About ``per_label`` rows of each non-null ``label``, or all if it has fewer, chosen by a hash of the id."""
+    counts = df.where(F.col(label).isNotNull()).groupBy(label).count().collect()
+    share = F.pmod(F.xxhash64(F.lit(5), id_col), F.lit(1 << 20)) / (1 << 20)
+    kept = [(F.col(label) == r[label]) & (share < min(1.0, per_label / r["count"])) for r in counts]
+    return df.where(reduce(Column.__or__, kept, F.lit(False)))
