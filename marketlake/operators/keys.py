@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-Symbols = str | Sequence[str] | DataFrame
+Symbols = str | Sequence[str] | DataFrame | None
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -37,12 +37,14 @@ def has_repeated_keys(df: DataFrame, keys: Sequence[str]) -> bool:
 
 
 def restrict_symbols(df: DataFrame, symbols: Symbols, col: str = "symbol") -> DataFrame:
-    """Rows whose ``col`` is exactly one of ``symbols``.
+    """Rows whose ``col`` is exactly one of ``symbols``; all rows for None.
 
     A literal list becomes an ``IN`` filter that reaches the Parquet scan; a
     DataFrame of symbols becomes a semi join, which AQE turns into a broadcast
     when the list is small.
     """
+    if symbols is None:
+        return df
     if isinstance(symbols, DataFrame):
         wanted = symbols.select(F.col(symbols.columns[0]).alias(col)).distinct()
         return df.join(wanted, col, "left_semi").select(*df.columns)

@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 from marketlake.functions import date_key, lookback, safe_ratio, time_bucket, utc_date
 
 TRADING_DAYS_PER_YEAR = 252
-# Log returns and volatilities are kept to 10 decimal places.  Beyond that
-# their last bits depend on the math library and the order of summation, so
-# rounding gives one reproducible value (the error is at most 5e-11).
-STAT_DIGITS = 10
 
 
 # ---------------------------------------------------------------- daily marts
@@ -78,20 +74,19 @@ def simple_return(close: Column, prev: Column) -> Column:
 
 
 def log_return(close: Column, prev: Column) -> Column:
-    """ln(close / prev), to ``STAT_DIGITS`` places; NULL when prev is 0, close is 0 or either is NULL."""
+    """ln(close / prev) in double precision; NULL when prev is 0, close is 0 or either is NULL."""
     ratio = safe_ratio(close, prev)
-    return F.round(F.when(ratio > 0, F.ln(ratio)), STAT_DIGITS)
+    return F.when(ratio > 0, F.ln(ratio))
 
 
 def annualized_volatility(returns: Column | str, rows: int = 20, periods: int = TRADING_DAYS_PER_YEAR) -> Column:
     """Sample standard deviation of the non-NULL returns over ``rows`` rows, times sqrt(periods).
 
-    NULL while the frame holds fewer than two returns; rounded to
-    ``STAT_DIGITS`` decimal places.
+    NULL while the frame holds fewer than two returns.
     """
     frame = _by_symbol().rowsBetween(-(rows - 1), 0)
     returns = F.col(returns) if isinstance(returns, str) else returns
-    return F.round(F.stddev_samp(returns).over(frame) * F.lit(math.sqrt(periods)), STAT_DIGITS)
+    return F.stddev_samp(returns).over(frame) * F.lit(math.sqrt(periods))
 
 
 def returns_daily(fact_price: DataFrame, dim_symbol: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -232,5 +227,4 @@ def intraday_last_30m(
     return (
         recent.join(dim_symbol.select("symbol_id", "symbol"), "symbol_id")
         .select("symbol", "ts_utc", "open", "high", "low", "close", "volume")
-        .orderBy("symbol", "ts_utc")
     )

@@ -31,8 +31,8 @@ def wide_quotes_to_long(
     The ticker is the text after the double underscore, upper-cased; the field
     is the text before it, lower-cased.  A row is produced only where at least
     one of the ticker's cells holds a value (NULL and NaN count as missing).
-    ``adj_close`` comes from its own column when the frame has one for the
-    ticker, else it is a copy of ``close``; a missing cell stays NULL.  Prices
+    ``adj_close`` is a copy of ``close`` only in a frame without any adjusted
+    closes; otherwise a ticker without that column, or a missing cell, has NULL.  Prices
     become DECIMAL(18,6) and volume BIGINT, rounded half away from zero, with
     NaN as NULL.  One struct per ticker is exploded with ``inline``, so the
     reshape is a projection with no shuffle.
@@ -44,13 +44,14 @@ def wide_quotes_to_long(
         field, ticker = name.split("__", 1)
         by_ticker.setdefault(ticker.upper(), {})[field.lower()] = name
 
+    adjusted = any("adj_close" in cells for cells in by_ticker.values())
     structs = []
     for ticker in sorted(by_ticker):
         cells = by_ticker[ticker]
         values = {}
         for field in QUOTE_FIELDS:
             source = cells.get(field)
-            if source is None and field == "adj_close":
+            if field == "adj_close" and not adjusted:
                 source = cells.get("close")
             values[field] = F.col(source).cast("double") if source else F.lit(None).cast("double")
         present = [nan_to_null(F.col(cells[f]).cast("double")).isNotNull() for f in QUOTE_FIELDS if f in cells]

@@ -9,6 +9,8 @@ updates touch, through Spark's dynamic partition overwrite.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,6 +101,39 @@ def upsert_newer(
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def _copy_over(spark: SparkSession, pending: str, path: str, schema: StructType, partition_col: str) -> None:
+    (
+        spark.read.schema(schema).parquet(pending)
+        .hint("rebalance", partition_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+
+
+def publish_partitions(spark: SparkSession, path: str, schema: StructType, partition_col: str, rows: DataFrame) -> None:
+    """Replace the partitions of ``path`` that ``rows`` hold, in two steps.
+
+    Overwriting deletes a stored partition before the new one is in place.  So
+    the new contents are first written whole beside the table; if the copy into
+    the table breaks off, ``finish_publishing`` repeats it.
+    """
+    pending = f"{path}__pending/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    rows.select(*schema.fieldNames()).write.partitionBy(partition_col).parquet(pending)
+    _copy_over(spark, pending, path, schema, partition_col)
+    files.delete_tree(spark, pending)
+
+
+def finish_publishing(spark: SparkSession, path: str, schema: StructType, partition_col: str) -> None:
+    """Complete a rewrite of ``path`` that a crash left between its two steps; run before reading the table."""
+    for name in files.list_subdirs(spark, f"{path}__pending"):
+        pending = f"{path}__pending/{name}"
+        if files.committed(spark, pending) and not files.exists(spark, f"{pending}.done"):
+            _copy_over(spark, pending, path, schema, partition_col)
+            files.write_text(spark, f"{pending}.done", "")
+
+
 def rewrite_partitions(
     spark: SparkSession,
     path: str,
@@ -112,25 +147,18 @@ def rewrite_partitions(
 
     The touched partition values (a short list: years or days) are collected
     so that the read of the stored table is pruned to exactly those
-    partitions; the merged rows replace them through dynamic partition
-    overwrite.  Callers that already know them pass ``touched``.  Returns the
-    touched partition values.
+    partitions; the merged rows replace them through ``publish_partitions``, so
+    that a crash loses no stored row.  Callers that already know them pass
+    ``touched``.  Returns the touched partition values.
     """
+    finish_publishing(spark, path, schema, partition_col)
     if touched is None:
         touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
     if not touched:
         return []
     stored = read_or_empty(spark, path, schema).where(F.col(partition_col).isin(touched))
     merged = merge(stored, updates.select(*schema.fieldNames()))
-    # No extra shuffle before the write: the merge join already hash-partitioned
-    # the rows by key, and each task writes the partitions it holds.
-    (
-        merged.select(*schema.fieldNames())
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    publish_partitions(spark, path, schema, partition_col, merged)
     return sorted(touched)
 
 

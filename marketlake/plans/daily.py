@@ -30,8 +30,7 @@ WINDOW_DAYS = 180
 def recent_window(df: DataFrame, col: str, days: int = WINDOW_DAYS) -> tuple[Column, Column]:
     """(start, end) of the last ``days`` calendar days of ``df``, as scalar subqueries."""
     end = df.select(F.max(col)).scalar()
-    start = df.select(F.date_sub(F.max(col), days)).scalar()
-    return start, end
+    return F.date_sub(end, days), end
 
 
 def busiest_symbol(df: DataFrame) -> Column:
@@ -45,10 +44,6 @@ def busiest_symbol(df: DataFrame) -> Column:
     )
 
 
-def _all_symbols(df: DataFrame) -> DataFrame:
-    return df.select("symbol").distinct()
-
-
 # ------------------------------------------------------------------- marts
 
 def price_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -182,7 +177,7 @@ selection AS (
 def _selected_prices(spark: SparkSession, root: str) -> DataFrame:
     prices = model.price_mart(spark, root)
     start, end = recent_window(prices, "date_value")
-    return dashboard.filter_prices(prices, _all_symbols(prices), start, end)
+    return dashboard.filter_prices(prices, None, start, end)
 
 
 def filter_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -281,7 +276,7 @@ def dividends_in_range(spark: SparkSession, root: str) -> DataFrame:
     prices = model.price_mart(spark, root)
     start, end = recent_window(prices, "date_value")
     divs = model.dividend_mart(spark, root)
-    return dashboard.dividends_in_range(divs, _all_symbols(prices), start, end)
+    return dashboard.dividends_in_range(divs, None, start, end)
 
 
 DIVIDENDS_IN_RANGE_SQL = DAILY_CTES + _SELECTION_CTE + """
@@ -312,7 +307,7 @@ def dividend_history_with_close(spark: SparkSession, root: str) -> DataFrame:
     """Dividends with their ex-date close, every symbol, last 180 days, newest first."""
     prices = model.price_mart(spark, root)
     start, end = recent_window(prices, "date_value")
-    return dashboard.dividend_history_with_close(dividend_close(spark, root), _all_symbols(prices), start, end)
+    return dashboard.dividend_history_with_close(dividend_close(spark, root), None, start, end)
 
 
 DIVIDEND_HISTORY_WITH_CLOSE_SQL = DAILY_CTES + _SELECTION_CTE + """

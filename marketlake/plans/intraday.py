@@ -153,7 +153,7 @@ ORDER BY symbol, ts_5m
 
 def intraday_last_30m(spark: SparkSession, root: str) -> DataFrame:
     """Bars of the last 30 minutes before the latest bar, for all symbols."""
-    return model.trailing_window(spark, root)
+    return model.trailing_window(spark, root).orderBy("symbol", "ts_utc")
 
 
 INTRADAY_LAST_30M_SQL = INTRADAY_CTES + "SELECT * FROM last_30m ORDER BY symbol, ts_utc"

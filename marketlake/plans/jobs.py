@@ -67,13 +67,19 @@ def extend_dimensions(spark: SparkSession, wh: Warehouse, listings: DataFrame |
     Only the new rows are appended, so stored rows are never rewritten.
     Returns the newly added dates.
     """
+    extend_dim_symbol(spark, wh, listings, batch_order)
+    return extend_dim_date(spark, wh, read_table(spark, wh, "stg_price"))
+
+
+def extend_dim_symbol(spark: SparkSession, wh: Warehouse, listings: DataFrame | None = None,
+                      batch_order: tuple[str, ...] = ("staged_at", "batch_id")) -> None:
+    """Append the staged symbols missing from the symbol dimension."""
     staged = read_table(spark, wh, "stg_price")
     existing = read_table(spark, wh, "dim_symbol")
     added = dims.load_dim_symbol(staged, existing, listings, batch_order).join(
         existing.select("symbol"), "symbol", "left_anti"
     )
     _append(added.select(*wh.schema("dim_symbol").fieldNames()), wh.path("dim_symbol"))
-    return extend_dim_date(spark, wh, staged)
 
 
 def extend_dim_date(spark: SparkSession, wh: Warehouse, staged: DataFrame) -> list:
@@ -178,9 +184,6 @@ def run_eod(
     warehouse.create_warehouse(spark, wh.root)
     stg_schema = wh.schema("stg_price")
     staging.write_batches(quotes.select(*stg_schema.fieldNames()), wh.path("stg_price"))
-    if dividend_feed is not None:
-        normalized = normalize_dividends(dividend_feed).select(*wh.schema("stg_dividend").fieldNames())
-        staging.write_batches(normalized, wh.path("stg_dividend"))
     extend_dimensions(spark, wh, listings)
 
     outcomes = [
@@ -188,14 +191,18 @@ def run_eod(
         for b in _ordered_batches(quotes, ["staged_at", "batch_id"])
     ]
     if dividend_feed is not None:
-        outcomes += [
-            load_dividend_batch(spark, wh, b, dividend_load_ts)
-            for b in _ordered_batches(dividend_feed, ["load_ts", "batch_id"])
-        ]
+        outcomes += load_dividends(spark, wh, dividend_feed, dividend_load_ts)
     refresh_returns_mart(spark, wh)
     return outcomes_frame(spark, outcomes)
 
 
+def load_dividends(spark: SparkSession, wh: Warehouse, feed: DataFrame, load_ts: facts.LoadTime = None) -> list[BatchOutcome]:
+    """Stage a dividend feed and upsert its batches in order of load_ts and batch_id."""
+    normalized = normalize_dividends(feed).select(*wh.schema("stg_dividend").fieldNames())
+    staging.write_batches(normalized, wh.path("stg_dividend"))
+    return [load_dividend_batch(spark, wh, b, load_ts) for b in _ordered_batches(feed, ["load_ts", "batch_id"])]
+
+
 def replay_price_batch(spark: SparkSession, wh: Warehouse, batch_id: str,
                        load_ts: facts.LoadTime = None) -> BatchOutcome:
     """Load an already staged batch again as the newest load; dimensions are not touched."""
@@ -307,7 +314,7 @@ def run_intraday(
 
     The batches pending at the start of the run (optionally only those whose
     id sorts at or before ``up_to``) are consumed whole; rows staged later
-    wait for the next run.  Within the run, bars sharing (symbol, ts_utc) in
+    wait for the next run, which merges their batch again from all its rows.  Within the run, bars sharing (symbol, ts_utc) in
     a batch are merged and the newest batch holding a key wins; against the
     stored fact, a bar from a newer or equal batch replaces the stored one, so
     the result does not depend on how runs split the batches.  ``refresh`` is
@@ -319,12 +326,12 @@ def run_intraday(
     touched: list = []
     batch_ids = []
     if manifest is not None:
-        taken = pending.join(manifest, ["batch_id", "stage_run"], "left_semi")
+        taken = staging.staged_with_earlier_writes(spark, wh, manifest)
         known = facts.known_symbol_bars(taken, read_table(spark, wh, "dim_symbol"))
         merged = facts.merge_duplicate_bars(known, ("symbol_id", "ts_utc", "batch_id"))
         newest = latest_per_key(merged, list(facts.MINUTE_KEYS), [F.col("batch_id").desc()])
         touched = _upsert_minute_rows(spark, wh, newest)
-        staging.drain_staging(spark, wh, manifest)
+        staging.drain_staging(wh, manifest)
         batch_ids = manifest.select("batch_id").distinct()
     if refresh == "full":
         refresh_candle_mart(spark, wh)
@@ -352,16 +359,18 @@ def load_intraday_unmerged(spark: SparkSession, wh: Warehouse) -> DataFrame:
     rows = facts.known_symbol_bars(taken.join(ok, ["batch_id", "stage_run"], "left_semi"), dim_symbol)
     newest = latest_per_key(rows, list(facts.MINUTE_KEYS), [F.col("batch_id").desc()])
     _upsert_minute_rows(spark, wh, newest.select(*facts.FACT_MINUTE.fieldNames(), "batch_id"))
-    staging.drain_staging(spark, wh, ok)
+    staging.drain_staging(wh, ok)
     status = F.when(F.col("_failed").isNull(), F.lit("loaded")).otherwise(
         F.lit("failed: repeated (symbol, ts_utc)")
     )
+    loaded = F.when(F.col("_failed").isNull(), F.col("_known")).otherwise(0)
+    counts = taken.join(dim_symbol.select("symbol", "symbol_id"), "symbol", "left").groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("_all"), F.count("symbol_id").alias("_known"))
     return (
-        manifest.select("batch_id").distinct()
-        .join(failed.withColumn("_failed", F.lit(True)), "batch_id", "left")
+        counts.join(failed.withColumn("_failed", F.lit(True)), "batch_id", "left")
         .select(
             "batch_id", F.lit("minute").alias("kind"), status.alias("status"),
-            F.lit(0).cast("bigint").alias("rows"), F.lit(0).cast("bigint").alias("dropped"),
+            loaded.cast("bigint").alias("rows"), (F.col("_all") - loaded).cast("bigint").alias("dropped"),
         )
     )
 

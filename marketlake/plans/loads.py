@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import upsert
-from marketlake.operators.keys import has_repeated_keys
 from marketlake.operators.reshape import normalize_dividends, normalize_minute_bars, wide_quotes_to_long
 from marketlake.plans import jobs
 from marketlake.plans.warehouse_sql import DAILY_CTES, INTRADAY_CTES
@@ -36,9 +35,9 @@ def _quotes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def middle_minute_batch(polls: DataFrame) -> str:
-    """The middle staged minute batch id in text order (the batch-id list is load metadata)."""
-    ids = [r[0] for r in polls.select("batch_id").distinct().orderBy("batch_id").collect()]
-    return ids[(len(ids) - 1) // 2]
+    """The middle staged minute batch id in text order."""
+    ids = polls.select("batch_id").distinct()
+    return ids.orderBy("batch_id").offset((ids.count() - 1) // 2).first()[0]
 
 
 # --------------------------------------------------------------- daily loads
@@ -55,45 +54,49 @@ def eod_daily_load(spark: SparkSession, root: str) -> DataFrame:
     jobs.run_eod(
         spark, wh, _quotes(spark, root), landed.read_landed(spark, root, "dividend_feed"),
         landed.read_landed(spark, root, "symbol_listings"),
-        price_load_ts="staged_at", dividend_load_ts="load_ts",
     )
     return jobs.read_price_fact(spark, wh)
 
 
-EOD_DAILY_LOAD_SQL = DAILY_CTES + "SELECT * FROM fact_price"
+# The load time is the clock's, so SQL states all other columns.
+EOD_DAILY_LOAD_SQL = DAILY_CTES + "SELECT * EXCLUDE (load_ts) FROM fact_price"
 
 
 def load_fact_dividend(spark: SparkSession, root: str) -> DataFrame:
-    """The dividend fact after the end-of-day load of every staged dividend batch."""
+    """The dividend fact after loading every staged dividend batch, with dimensions from all daily quotes."""
     wh = _warehouse(spark, "load_fact_dividend")
-    jobs.run_eod(
-        spark, wh, _quotes(spark, root), landed.read_landed(spark, root, "dividend_feed"),
-        landed.read_landed(spark, root, "symbol_listings"),
-        price_load_ts="staged_at", dividend_load_ts="load_ts",
-    )
+    staging.write_batches(_quotes(spark, root).select(*wh.schema("stg_price").fieldNames()), wh.path("stg_price"))
+    jobs.extend_dimensions(spark, wh, landed.read_landed(spark, root, "symbol_listings"))
+    jobs.load_dividends(spark, wh, landed.read_landed(spark, root, "dividend_feed"))
     return read_table(spark, wh, "fact_dividend").drop("year")
 
 
-LOAD_FACT_DIVIDEND_SQL = DAILY_CTES + "SELECT * FROM fact_dividend"
+LOAD_FACT_DIVIDEND_SQL = DAILY_CTES + "SELECT * EXCLUDE (load_ts) FROM fact_dividend"
 
 
 def latest_clean_batch(quotes: DataFrame) -> str | None:
     """The latest daily batch (by staged_at, then batch_id) that repeats no key."""
-    for batch_id in reversed(jobs._ordered_batches(quotes, ["staged_at", "batch_id"])):
-        if not has_repeated_keys(quotes.where(F.col("batch_id") == batch_id), ["symbol", "date_value"]):
-            return batch_id
-    return None
+    keys = quotes.groupBy("batch_id", "symbol", "date_value").agg(F.count(F.lit(1)).alias("n"), F.max("staged_at").alias("staged_at"))
+    batches = keys.groupBy("batch_id").agg(F.max("n").alias("n"), F.max("staged_at").alias("staged_at")).where("n = 1")
+    latest = batches.orderBy(F.col("staged_at").desc(), F.col("batch_id").desc()).first()
+    return latest["batch_id"] if latest else None
+
 
+def load_fact_price(spark: SparkSession, root: str, batch_id: str | None = None) -> DataFrame:
+    """One daily batch loaded into an empty price fact: ``batch_id``, or the latest that repeats no key.
 
-def load_fact_price(spark: SparkSession, root: str) -> DataFrame:
-    """The latest clean daily batch loaded into an empty price fact."""
+    A batch that repeats a key fails the load, and nothing is written.
+    """
     quotes = _quotes(spark, root)
     wh = _warehouse(spark, "load_fact_price")
     staging.write_batches(quotes.select(*wh.schema("stg_price").fieldNames()), wh.path("stg_price"))
     jobs.extend_dimensions(spark, wh, landed.read_landed(spark, root, "symbol_listings"))
-    batch_id = latest_clean_batch(quotes)
-    if batch_id is not None:
-        jobs.load_price_batch(spark, wh, batch_id, "staged_at")
+    batch_id = batch_id or latest_clean_batch(quotes)
+    if batch_id is None:
+        raise upsert.RepeatedKeyError("every staged batch repeats a key")
+    outcome = jobs.load_price_batch(spark, wh, batch_id)
+    if outcome.status != "loaded":
+        raise upsert.RepeatedKeyError(f"batch {batch_id} {outcome.status}")
     return jobs.read_price_fact(spark, wh)
 
 
@@ -107,7 +110,7 @@ clean_batch AS (
 
 LOAD_FACT_PRICE_SQL = DAILY_CTES + _CLEAN_BATCH_CTE + """
 SELECT s.symbol_id, d.date_sk, q.date_value AS date, q.open, q.high, q.low, q.close, q.adj_close,
-       q.volume, q.staged_at AS load_ts
+       q.volume
 FROM daily_quotes q
 JOIN dim_symbol s ON s.symbol = q.symbol
 JOIN dim_date d ON d.date_value = q.date_value
@@ -121,11 +124,10 @@ def replay_daily_batch(spark: SparkSession, root: str) -> DataFrame:
     wh = _warehouse(spark, "replay_daily_batch")
     outcomes = jobs.run_eod(
         spark, wh, quotes, listings=landed.read_landed(spark, root, "symbol_listings"),
-        price_load_ts="staged_at",
     )
     accepted = [r["batch_id"] for r in outcomes.where("status = 'loaded'").collect()]
     if accepted:
-        jobs.replay_price_batch(spark, wh, accepted[0], datetime.now(timezone.utc))
+        jobs.replay_price_batch(spark, wh, accepted[0])
     return jobs.read_price_fact(spark, wh)
 
 
@@ -206,12 +208,14 @@ def _stage_polls(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
     return staging.stage_minute_bars(spark, wh, polls, stage_run="landed")
 
 
-def _intraday_warehouse(spark: SparkSession, root: str, label: str, calendar_up_to: str | None = None) -> Warehouse:
-    """A warehouse with the daily dimensions and every landed poll staged."""
+def _intraday_warehouse(spark: SparkSession, root: str, label: str, calendar: bool = True) -> Warehouse:
+    """A warehouse with the daily dimensions (dates only with ``calendar``) and every landed poll staged."""
     wh = _warehouse(spark, label)
     quotes = _quotes(spark, root)
     staging.write_batches(quotes.select(*wh.schema("stg_price").fieldNames()), wh.path("stg_price"))
-    jobs.extend_dimensions(spark, wh)
+    jobs.extend_dim_symbol(spark, wh)
+    if calendar:
+        jobs.extend_dim_date(spark, wh, quotes)
     _stage_polls(spark, root, wh)
     return wh
 
@@ -228,13 +232,13 @@ STAGE_MINUTE_BARS_SQL = "SELECT batch_id, count(*) AS rows FROM minute_polls GRO
 def drain_staging(spark: SparkSession, root: str) -> DataFrame:
     """Stage every raw poll, drain the batches up to the middle one, return what is left."""
     polls = landed.read_landed(spark, root, "minute_polls")
+    staged = polls.withColumn("stage_run", F.lit("landed"))
     run = new_run_dir(spark, "drain_staging")
     stg, log = f"{run}/stg_minute_polls", f"{run}/stg_minute_polls_consumed"
-    staging.write_batches(polls, stg)
+    staging.write_batches(staged, stg)
     middle = middle_minute_batch(polls)
-    consumed = staging.pending_rows(spark, stg, log, polls.schema, up_to=middle).select("batch_id")
-    staging.mark_consumed(spark, log, consumed)
-    return staging.pending_rows(spark, stg, log, polls.schema)
+    staging.mark_consumed(log, staging.pending_rows(spark, stg, log, staged.schema, up_to=middle))
+    return staging.pending_rows(spark, stg, log, staged.schema).select(*polls.columns)
 
 
 DRAIN_STAGING_SQL = """
@@ -287,37 +291,24 @@ def refresh_candle_mart(spark: SparkSession, root: str) -> DataFrame:
 REFRESH_CANDLE_MART_SQL = INTRADAY_CTES + "SELECT * FROM ohlcv_5m"
 
 
-def _batch_time(batch_id: str) -> datetime | None:
-    """The five-minute staging time a ``poll-yyyyMMddHHmm`` batch id names."""
-    try:
-        return datetime.strptime(batch_id.rsplit("-", 1)[-1], "%Y%m%d%H%M").replace(tzinfo=timezone.utc)
-    except ValueError:
-        return None
-
-
-def incremental_candle_refresh(spark: SparkSession, root: str) -> DataFrame:
+def incremental_candle_refresh(spark: SparkSession, root: str, batch_id: str | None = None) -> DataFrame:
     """Load the bar queue in two steps, refreshing only touched or newly calendared days.
 
-    First the batches up to the middle one load with the date dimension as it
-    stood then (daily batches staged by that time) and the candles are
-    stored.  Then the later daily batches extend the date dimension, the rest
-    of the queue loads, and only the days touched by the new bars or newly
-    calendared are recomputed.
+    First the batches up to ``batch_id`` (the middle one by default) load, and
+    their candles are stored with the dates quoted by the time those batches had
+    arrived.  Then the later quotes extend the date dimension, the rest of the
+    queue loads, and only days with new bars or new in the dimension are recomputed.
+    The symbol dimension holds every quoted symbol from the start, since a load
+    drops the bars of symbols that it does not know.
     """
-    quotes = _quotes(spark, root)
-    wh = _warehouse(spark, "incremental_candle_refresh")
-    _stage_polls(spark, root, wh)
-    middle = middle_minute_batch(staging.pending_minute_bars(spark, wh))
-    cut = _batch_time(middle)
-    early = quotes.where(F.col("staged_at") <= F.lit(cut)) if cut else quotes.limit(0)
-
-    stg_cols = wh.schema("stg_price").fieldNames()
-    staging.write_batches(early.select(*stg_cols), wh.path("stg_price"))
-    jobs.extend_dimensions(spark, wh)
+    quotes, polls = _quotes(spark, root), landed.read_landed(spark, root, "minute_polls")
+    wh = _intraday_warehouse(spark, root, "incremental_candle_refresh", calendar=False)
+    middle = batch_id or middle_minute_batch(polls)
+    arrived = polls.where(F.col("batch_id") <= middle).agg(F.max("arrived_at").alias("arrived_at"))
+    jobs.extend_dim_date(spark, wh, quotes.join(arrived, F.col("staged_at") <= F.col("arrived_at")).select(*quotes.columns))
     jobs.run_intraday(spark, wh, up_to=middle, refresh="full")
 
-    staging.write_batches(quotes.select(*stg_cols), wh.path("stg_price"))
-    new_dates = jobs.extend_dimensions(spark, wh)
+    new_dates = jobs.extend_dim_date(spark, wh, quotes)
     run = jobs.run_intraday(spark, wh, refresh="none")
     jobs.refresh_candles_for_dates(spark, wh, list(run["touched_dates"]) + list(new_dates))
     return warehouse.read_mart(spark, wh, "mv_intraday_ohlcv_5m")

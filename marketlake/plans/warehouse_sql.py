@@ -100,8 +100,8 @@ with_returns AS (
     SELECT *,
            CASE WHEN prev_close <> 0
                 THEN CAST(close AS DOUBLE) / CAST(prev_close AS DOUBLE) - 1 END AS daily_return,
-           round(CASE WHEN prev_close <> 0 AND CAST(close AS DOUBLE) / CAST(prev_close AS DOUBLE) > 0
-                      THEN ln(CAST(close AS DOUBLE) / CAST(prev_close AS DOUBLE)) END, 10) AS log_return,
+           CASE WHEN prev_close <> 0 AND CAST(close AS DOUBLE) / CAST(prev_close AS DOUBLE) > 0
+                THEN ln(CAST(close AS DOUBLE) / CAST(prev_close AS DOUBLE)) END AS log_return,
            CAST(sum(close) OVER w20 AS DOUBLE) / CAST(nullif(count(close) OVER w20, 0) AS DOUBLE) AS sma_20,
            CAST(sum(close) OVER w50 AS DOUBLE) / CAST(nullif(count(close) OVER w50, 0) AS DOUBLE) AS sma_50
     FROM history
@@ -111,8 +111,8 @@ with_returns AS (
 returns_daily AS (
     SELECT symbol_id, symbol, date_sk, trade_date, close, adj_close, daily_return, log_return,
            sma_20, sma_50,
-           round(stddev_samp(daily_return) OVER (PARTITION BY symbol_id ORDER BY trade_date
-                                                 ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) * sqrt(252), 10)
+           stddev_samp(daily_return) OVER (PARTITION BY symbol_id ORDER BY trade_date
+                                           ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) * sqrt(252)
                AS vol_20d_annualized
     FROM with_returns
 )

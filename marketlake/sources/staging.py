@@ -4,10 +4,10 @@ Staging tables are append-only and partitioned by ``batch_id``.  Writing a
 batch uses dynamic partition overwrite on that batch's partition, so
 re-staging the same batch after a failure replaces it instead of doubling it.
 
-The minute-bar queue is drained logically: loaded batch ids are appended to
-a consumption log and readers of the queue skip them.  Rows staged after a
-load read its batches stay visible for the next run, and nothing staged is
-ever lost to a delete racing a write.
+The minute-bar queue is drained logically: what a load consumed is appended to
+a log as pairs of batch and write (``stage_run``), and readers of the queue skip
+those pairs.  Rows that a later write adds to a drained batch are therefore still
+pending, and nothing staged is ever lost to a delete racing a write.
 """
 
 from __future__ import annotations
@@ -147,32 +147,20 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame:
 def pending_rows(
     spark: SparkSession, staging_path: str, log_path: str, schema, up_to: str | None = None
 ) -> DataFrame:
-    """Rows of a batch-partitioned staging table whose batch is not in the drain log.
+    """Rows of a batch-partitioned staging table whose (batch_id, stage_run) is not in the drain log.
 
     With ``up_to``, only batches whose id sorts at or before it (text order).
     """
     staged = _read(spark, staging_path, schema)
     if up_to is not None:
         staged = staged.where(F.col("batch_id") <= F.lit(up_to))
-    done = _read(spark, log_path, warehouse.CONSUMED).select("batch_id").distinct()
-    return staged.join(done, "batch_id", "left_anti").select(*schema.fieldNames())
+    done = _read(spark, log_path, warehouse.CONSUMED).select("batch_id", "stage_run").distinct()
+    return staged.join(done, ["batch_id", "stage_run"], "left_anti").select(*schema.fieldNames())
 
 
-def mark_consumed(
-    spark: SparkSession, log_path: str, batch_ids: Sequence[str] | DataFrame, run_id: str | None = None
-) -> None:
-    """Append ``batch_ids`` to the drain log, whatever symbols their rows hold.
-
-    Only the listed batches are drained, so rows staged after a load read its
-    batches remain queued for the next run.
-    """
-    if isinstance(batch_ids, DataFrame):
-        ids = batch_ids.select("batch_id").distinct()
-    else:
-        if not batch_ids:
-            return
-        ids = spark.createDataFrame([(b,) for b in batch_ids], "batch_id string")
-    log = ids.withColumns(
+def mark_consumed(log_path: str, consumed: DataFrame, run_id: str | None = None) -> None:
+    """Append the (batch_id, stage_run) pairs of ``consumed`` to the drain log, whatever symbols their rows hold."""
+    log = consumed.select("batch_id", "stage_run").distinct().withColumns(
         {"consumed_at": F.current_timestamp(), "run_id": F.lit(run_id or new_batch_id())}
     ).select(*warehouse.CONSUMED.fieldNames())
     log.write.mode("append").parquet(log_path)
@@ -189,8 +177,19 @@ def pending_minute_bars(spark: SparkSession, wh: Warehouse, up_to: str | None =
     )
 
 
-def drain_staging(
-    spark: SparkSession, wh: Warehouse, batch_ids: Sequence[str] | DataFrame, run_id: str | None = None
-) -> None:
-    """Drain consumed minute batches from the warehouse's staging queue."""
-    mark_consumed(spark, wh.path("stg_price_intraday_consumed"), batch_ids, run_id)
+def staged_with_earlier_writes(spark: SparkSession, wh: Warehouse, taken: DataFrame) -> DataFrame:
+    """The staged bars of the pairs in ``taken`` and those that earlier runs drained from the same batches.
+
+    A batch that gains rows after its load is merged again from all of them.
+    """
+    schema = wh.schema("stg_price_intraday")
+    drained = _read(spark, wh.path("stg_price_intraday_consumed"), warehouse.CONSUMED)
+    drained = drained.join(taken.select("batch_id").distinct(), "batch_id", "left_semi")
+    pairs = taken.select("batch_id", "stage_run").union(drained.select("batch_id", "stage_run")).distinct()
+    staged = _read(spark, wh.path("stg_price_intraday"), schema)
+    return staged.join(pairs, ["batch_id", "stage_run"], "left_semi").select(*schema.fieldNames())
+
+
+def drain_staging(wh: Warehouse, consumed: DataFrame, run_id: str | None = None) -> None:
+    """Drain consumed (batch_id, stage_run) pairs from the warehouse's staging queue."""
+    mark_consumed(wh.path("stg_price_intraday_consumed"), consumed, run_id)

@@ -28,12 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
+from marketlake.operators import marts
 from marketlake import schemas
 from marketlake.sources import files
 
 CONSUMED = StructType(
     [
         StructField("batch_id", StringType(), False),
+        StructField("stage_run", StringType(), True),
         StructField("consumed_at", TimestampType(), True),
         StructField("run_id", StringType(), True),
     ]
@@ -58,6 +60,7 @@ TABLES: dict[str, tuple[str, StructType, str | tuple[str, ...] | None]] = {
         "batch_id",
     ),
     "stg_price_intraday_consumed": ("stg/stg_price_intraday_consumed", CONSUMED, None),
+    "stg_topic_bars_consumed": ("stg/stg_topic_bars_consumed", CONSUMED, None),
     "stg_topic_bars": (
         "stg/stg_topic_bars",
         StructType(
@@ -226,9 +229,17 @@ def read_mart(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
 
 
 def register_marts(spark: SparkSession, wh: Warehouse) -> None:
-    """Point a temporary view per mart at its current copy, for SQL readers."""
+    """A temporary view for each mart, for SQL readers.
+
+    Stored marts show their current copy.  Daily prices, dividends and the last
+    30 minutes of bars are joined from the facts on reading.
+    """
     for name in MARTS:
         read_mart(spark, wh, name).createOrReplaceTempView(name)
+    symbols, dates = read_table(spark, wh, "dim_symbol"), read_table(spark, wh, "dim_date")
+    marts.price_daily(read_table(spark, wh, "fact_price"), symbols, dates).createOrReplaceTempView("vw_price_daily")
+    marts.dividend_daily(read_table(spark, wh, "fact_dividend"), symbols, dates).createOrReplaceTempView("vw_dividend_daily")
+    marts.intraday_last_30m(read_table(spark, wh, "fact_price_intraday"), symbols).createOrReplaceTempView("vw_intraday_last_30m")
 
 
 def read_mart_slice(spark: SparkSession, wh: Warehouse, query: str, **params) -> DataFrame:

@@ -20,6 +20,7 @@ pass ``{"processingTime": "60 seconds"}`` to poll like the live feed.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -54,6 +55,22 @@ def _epoch(epoch_id: int) -> str:
     return f"epoch-{epoch_id:012d}"
 
 
+def stream_runs(spark: SparkSession, checkpoint: str) -> Callable[[int], str]:
+    """Names a stream's micro-batches by the stream's id and the epoch.
+
+    Spark keeps the id in the checkpoint, so a restarted stream names a replayed
+    micro-batch as before, and two streams never share a name.
+    """
+    stream: list[str] = []
+
+    def name(epoch_id: int) -> str:
+        if not stream:
+            stream.append(json.loads(files.read_text(spark, f"{checkpoint}/metadata"))["id"])
+        return f"{stream[0]}-{_epoch(epoch_id)}"
+
+    return name
+
+
 class PendingPublisher:
     """Publishes one micro-batch's rewritten partitions in two steps.
 
@@ -65,8 +82,9 @@ class PendingPublisher:
     micro-batch starts, since by then the earlier one is committed.
     """
 
-    def __init__(self, spark: SparkSession, pending_root: str):
+    def __init__(self, spark: SparkSession, pending_root: str, run_name: Callable[[int], str]):
         self.spark = spark
+        self.run_name = run_name
         self.pending_root = pending_root
         self._made: list[tuple[int, str]] = []
 
@@ -77,7 +95,7 @@ class PendingPublisher:
             if old_epoch < epoch_id:
                 files.delete_tree(spark, old_path)
                 self._made.remove((old_epoch, old_path))
-        pending = f"{self.pending_root}/{_epoch(epoch_id)}"
+        pending = f"{self.pending_root}/{self.run_name(epoch_id)}"
         if not files.committed(spark, pending):
             (
                 compute().select(*schema.fieldNames())
@@ -145,12 +163,12 @@ def suppress_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
     and the same state.  Within a micro-batch the comparison runs over
     ``seq`` chunks, so a busy symbol is spread over many tasks.
     """
-    state_root = f"{checkpoint}/suppression_state"
+    state_root, run_name = f"{checkpoint}/suppression_state", stream_runs(spark, checkpoint)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         emitted, new_state = suppressed_batch(spark, batch, _state_before(spark, state_root, epoch_id))
         (
-            emitted.withColumn("stage_run", F.lit(_epoch(epoch_id)))
+            emitted.withColumn("stage_run", F.lit(run_name(epoch_id)))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("stage_run").parquet(out)
         )
@@ -200,12 +218,12 @@ def publish_stream(spark: SparkSession, source: str, topic_out: str, checkpoint:
             .option("checkpointLocation", checkpoint)
         )
         return _start(writer, trigger)
-    state_root = f"{checkpoint}/suppression_state"
+    state_root, run_name = f"{checkpoint}/suppression_state", stream_runs(spark, checkpoint)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         emitted, new_state = suppressed_batch(spark, batch, _state_before(spark, state_root, epoch_id))
         (
-            topic.encode_bars(emitted).withColumn("stage_run", F.lit(_epoch(epoch_id)))
+            topic.encode_bars(emitted).withColumn("stage_run", F.lit(run_name(epoch_id)))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("stage_run").parquet(topic_out)
         )
@@ -251,12 +269,13 @@ def candle_stream(spark: SparkSession, source: str, wh: Warehouse, checkpoint: s
     it, an older one changes nothing), and the candles of every touched UTC
     day are recomputed from the fact.  No watermark: a bar of any age counts.
     """
-    publisher = PendingPublisher(spark, f"{wh.root}/_pending/candle_stream")
+    run_name = stream_runs(spark, checkpoint)
+    publisher = PendingPublisher(spark, f"{wh.root}/_pending/candle_stream", run_name)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         bars = normalize_minute_bars(batch).persist()
         try:
-            staging.stage_minute_bars(spark, wh, bars, stage_run=_epoch(epoch_id))
+            staging.stage_minute_bars(spark, wh, bars, stage_run=run_name(epoch_id))
             touched = _merge_into_fact(spark, wh, publisher, epoch_id, _known_bars(spark, wh, bars))
             batch_jobs.refresh_candles_for_dates(spark, wh, touched)
         finally:
@@ -289,11 +308,12 @@ def direct_poll_stream(spark: SparkSession, source: str, wh: Warehouse, checkpoi
     re-evaluated and stored as a new copy after every micro-batch.
     """
     schema = wh.schema("fact_price_intraday_direct")
+    run_name = stream_runs(spark, checkpoint)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         bars = normalize_minute_bars(batch).persist()
         try:
-            staging.stage_minute_bars(spark, wh, bars, stage_run=_epoch(epoch_id))
+            staging.stage_minute_bars(spark, wh, bars, stage_run=run_name(epoch_id))
             known = _known_bars(spark, wh, bars)
             newest = latest_per_key(known, list(facts.MINUTE_KEYS), [F.col("seq").desc()])
             rows = facts.with_bar_date(newest).select(*schema.fieldNames())
@@ -344,7 +364,7 @@ def latest_bar_stream(spark: SparkSession, source: str, wh: Warehouse, checkpoin
 # --------------------------------------------------------------- topic leg
 
 def _stage_messages(spark: SparkSession, wh: Warehouse, messages: DataFrame,
-                    epoch_id: int) -> tuple[DataFrame, DataFrame]:
+                    run: str) -> tuple[DataFrame, DataFrame]:
     """Decode a micro-batch of messages, stage the bars and quarantine the rest.
 
     Returns the decoded rows with their staging batch (the five-minute window
@@ -353,7 +373,6 @@ def _stage_messages(spark: SparkSession, wh: Warehouse, messages: DataFrame,
     loses nor repeats rows.
     """
     parsed = topic.parse_messages(messages).withColumn("batch_id", topic.topic_batch_id("broker_ts")).persist()
-    run = _epoch(epoch_id)
     bars_schema = wh.schema("stg_topic_bars")
     bars = parsed.where("_ok").withColumn("stage_run", F.lit(run)).select(*bars_schema.fieldNames())
     staging.append_to_batches(spark, bars, wh.path("stg_topic_bars"), bars_schema, run)
@@ -371,8 +390,10 @@ def consume_topic_stream(spark: SparkSession, source: str, wh: Warehouse, checkp
     micro-batch's staging and quarantine writes succeed.
     """
     stream = stream if stream is not None else sources.read_message_stream(spark, source, max_files_per_trigger)
+    run_name = stream_runs(spark, checkpoint)
+
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        _, parsed = _stage_messages(spark, wh, batch, epoch_id)
+        _, parsed = _stage_messages(spark, wh, batch, run_name(epoch_id))
         parsed.unpersist()
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
@@ -387,15 +408,15 @@ def topic_candle_stream(spark: SparkSession, source: str, wh: Warehouse, checkpo
     Staging batches are five-minute windows of broker time.  Merged rows keep
     NULL volume when every volume of the key is NULL.
     """
-    publisher = PendingPublisher(spark, f"{wh.root}/_pending/topic_candle_stream")
+    run_name = stream_runs(spark, checkpoint)
+    publisher = PendingPublisher(spark, f"{wh.root}/_pending/topic_candle_stream", run_name)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        staged, parsed = _stage_messages(spark, wh, batch, epoch_id)
+        staged, parsed = _stage_messages(spark, wh, batch, run_name(epoch_id))
         try:
             known = _known_bars(spark, wh, staged)
             touched = _merge_into_fact(spark, wh, publisher, epoch_id, known)
-            staging.mark_consumed(spark, wh.path("stg_price_intraday_consumed"), staged.select("batch_id"),
-                                  run_id=_epoch(epoch_id))
+            staging.mark_consumed(wh.path("stg_topic_bars_consumed"), staged, run_id=run_name(epoch_id))
             batch_jobs.refresh_candles_for_dates(spark, wh, touched)
         finally:
             parsed.unpersist()

@@ -18,8 +18,11 @@ from marketlake.functions.exprs import MICROS_PER_DAY, MICROS_PER_MINUTE
 from marketlake.schemas import PRICE
 
 ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-# ISO-8601 instants with a zone (Z or +HH:MM), with or without a fraction.
-ISO_WITH_ZONE = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+# ISO-8601 times with a zone: extended or basic, seconds and fraction optional, zone as Z, +HH, +HHMM or +HH:MM.
+ISO_WITH_ZONE = (
+    r"^(\d{4})(?:-(\d\d)-(\d\d)T(\d\d):(\d\d)(?::(\d\d)(?:[.,](\d+))?)?|(\d\d)(\d\d)T(\d\d)(\d\d)(?:(\d\d)(?:[.,](\d+))?)?)"
+    r"(?:Z|([+-]\d\d)(?::?(\d\d))?)$"
+)
 NUMERIC_KINDS = r"^(DECIMAL|DOUBLE|FLOAT|BIGINT|INT|SMALLINT|TINYINT)"
 MESSAGE_COLUMNS = ("topic_partition", "msg_offset", "broker_ts", "key", "value")
 
@@ -47,6 +50,16 @@ def _number(v: Column, name: str, dtype: str) -> Column:
     )
 
 
+def iso_instant(text: Column) -> Column:
+    """The instant an ISO-8601 time with a zone names, to the microsecond; NULL for any other text."""
+    part = lambda *groups: F.concat(*[F.regexp_extract(text, ISO_WITH_ZONE, g) for g in groups])
+    filled = lambda column, width: F.rpad(column, width, "0")
+    plain = F.concat(part(1), F.lit("-"), part(2, 8), F.lit("-"), part(3, 9), F.lit("T"), part(4, 10), F.lit(":"), part(5, 11),
+                     F.lit(":"), filled(part(6, 12), 2), F.lit("."), filled(part(7, 13), 6),
+                     F.when(part(14) == "", F.lit("+00")).otherwise(part(14)), F.lit(":"), filled(part(15), 2))
+    return F.when(text.rlike(ISO_WITH_ZONE), F.try_to_timestamp(plain, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")))
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Messages with their decoded bar fields and an ``_ok`` flag.
 
@@ -61,8 +74,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         _kind(F.try_variant_get(v, "$.ts_utc", "variant")) == "STRING",
         F.try_variant_get(v, "$.ts_utc", "string"),
     )
-    ts = F.try_to_timestamp(ts_text, F.lit(ISO_WITH_ZONE))
-    volume = _number(v, "volume", "decimal(38,6)")
+    ts = iso_instant(ts_text)
+    volume = _number(v, "volume", "decimal(38,18)")
     decoded = parsed.withColumns(
         {
             "_is_object": F.coalesce(_kind(v).startswith("OBJECT"), F.lit(False)),

@@ -30,7 +30,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 9)
+        return v
     if isinstance(v, decimal.Decimal):
         return v.normalize()
     if isinstance(v, dt.datetime):
@@ -41,7 +41,14 @@ def norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), 0 if x is None else round(x, 6) if isinstance(x, float) else x) for x in row)
+
+
+def _same(a, b) -> bool:
+    """Equal, or doubles that differ only by the order of summation."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-13)
+    return a == b
 
 
 def rows_of_spark(df) -> list[tuple]:
@@ -58,7 +65,7 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool =
         actual = sorted(actual, key=_key)
         expected = sorted(expected, key=_key)
     for i, (a, e) in enumerate(zip(actual, expected)):
-        assert a == e, f"row {i}: {a} != {e}"
+        assert len(a) == len(e) and all(map(_same, a, e)), f"row {i}: {a} != {e}"
 
 
 def assert_matches_sql(df, con, sql: str, ordered: bool = False):

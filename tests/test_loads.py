@@ -27,7 +27,11 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("name,query,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
 def test_job_matches_sql(spark, sf001, name, query, sql):
-    assert_matches_sql(query(spark, sf001), duck(sf001), sql)
+    stored = query(spark, sf001)
+    if name.startswith("load_fact") or name == "eod_daily_load":
+        assert stored.where("load_ts IS NULL OR load_ts < current_timestamp() - INTERVAL 1 HOUR").isEmpty()
+        stored = stored.drop("load_ts")
+    assert_matches_sql(stored, duck(sf001), sql)
 
 
 def test_minute_jobs_match_folds(spark, sf001):
@@ -40,20 +44,17 @@ def test_minute_jobs_match_folds(spark, sf001):
 
 def test_replay_changes_only_the_replayed_keys(spark, sf001):
     before = {(r.symbol_id, r.date_sk): r for r in loads.eod_daily_load(spark, sf001).collect()}
+    loaded = max(r.load_ts for r in before.values())
     after = {(r.symbol_id, r.date_sk): r for r in loads.replay_daily_batch(spark, sf001).collect()}
     assert before.keys() == after.keys()
     quotes = landed.read_landed(spark, sf001, "daily_quotes")
     oldest = quotes.orderBy("staged_at", "batch_id").first().batch_id
     replayed = {(r.symbol, r.date_value) for r in quotes.where(F.col("batch_id") == oldest).collect()}
     dim = {r.symbol_id: r.symbol for r in model.daily_dimensions(spark, sf001)[0].collect()}
-    changed = 0
-    for key, row in after.items():
-        old = before[key]
-        if (dim[key[0]], row.date) in replayed:
-            changed += row.load_ts != old.load_ts
-        else:
-            assert row == old
-    assert changed > 0
+    latest = [key for key, row in after.items() if (dim[key[0]], row.date) in replayed]
+    others = [key for key in after if key not in set(latest)]
+    assert latest and min(after[k].load_ts for k in latest) > max([loaded, *(after[k].load_ts for k in others)])
+    assert all(after[k][:-1] == before[k][:-1] for k in others)
 
 
 def test_downloads_load_matches_fold(spark, sf001):
