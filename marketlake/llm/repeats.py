@@ -35,7 +35,7 @@ from marketlake.llm.tables import read, store
 
 WINDOW, GRAM = 50, 16
 BATCH_BYTES = 4 << 20
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 4 << 20
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 LAST_ID = np.iinfo(np.int64).max
 PACKED = "batch long, doc_ids array<long>, lengths array<long>, texts binary"
@@ -175,7 +175,7 @@ def smallest_documents(strings: np.ndarray, lengths: np.ndarray, docs: np.ndarra
 
 def _first_documents(key: tuple, table: pa.Table) -> pa.Table:
     lengths = [np.frombuffer(x.as_py(), np.int64) for x in table["sizes"]]
-    least = smallest_documents(np.frombuffer(b"".join(s.as_py() for s in table["strings"]), np.uint8), np.concatenate(lengths),
+    least = smallest_documents(np.frombuffer(b"".join(zstandard.decompress(s.as_py()) for s in table["strings"]), np.uint8), np.concatenate(lengths),
                                np.concatenate([np.frombuffer(d.as_py(), np.int64) for d in table["docs"]]))
     parts = np.split(least, np.cumsum([(x - WINDOW + 1).sum() for x in lengths])[:-1])
     return pa.table({"batch": table["batch"], "bucket": table["bucket"], "first": [zstandard.compress(p.tobytes()) for p in parts]})
@@ -206,7 +206,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         for row in _rows(batches):
             for k, strings in Batch(row, buckets).common_runs(row["common"] or [])[0].items():
                 yield _record("bucket batch sizes docs strings", k, row["batch"], np.array([len(s) for s in strings], np.int64).tobytes(),
-                              np.array(list(strings.values()), np.int64).tobytes(), b"".join(strings))
+                              np.array(list(strings.values()), np.int64).tobytes(), zstandard.compress(b"".join(strings)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
