@@ -98,6 +98,7 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataF
     nodes = prints.groupBy("fp").agg(F.min("doc_id").alias("node"))
     roots = connected_components(links(nodes.where("node is not null"), max_bits))
     named = nodes.join(roots, "node", "left").select("fp", F.coalesce("root", "node").alias("component_id"))
+    named = store(named, "simhash-groups")  # read anew, so that Spark can split the join at a text with many copies
     return prints.join(named, "fp").select("doc_id", "fp", "component_id")
 
 
