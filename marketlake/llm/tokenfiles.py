@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +49,7 @@ class WordEncoder:
 
     MARK = "\x00"
 
-    def __init__(self, tokenizer_json: str, most_words: int = 500_000) -> None:
+    def __init__(self, tokenizer_json: str, most_words: int = 1_000_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -80,6 +81,12 @@ class WordEncoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this process, which keeps the words it knows from task to task."""
+    return WordEncoder(tokenizer_json)
+
+
 def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """Symbols, their counts scaled to add up to a power of two, and that power."""
     symbols, counts = np.unique(ids, return_counts=True)
@@ -149,7 +156,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
                         ("words", pa.binary()), ("checksum", pa.int64())])
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, first = WordEncoder(tokenizer.value), TaskContext.get().partitionId(), 0
+        encode, part, first = word_encoder(tokenizer.value), TaskContext.get().partitionId(), 0
         held: list[tuple[int | None, bytes]] = []
         size = 0
         for batch in batches:
