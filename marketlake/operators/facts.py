@@ -176,6 +176,11 @@ def minute_fact_unmerged(staged: DataFrame, dim_symbol: DataFrame) -> DataFrame:
     return latest.select(*FACT_MINUTE.fieldNames())
 
 
+def without_arrival(bars: DataFrame) -> DataFrame:
+    """Sets ``seq`` to NULL: a bar merged from several arrivals has no arrival number of its own."""
+    return bars.withColumn("seq", F.lit(None).cast("bigint"))
+
+
 def with_bar_date(fact: DataFrame) -> DataFrame:
     """Adds ``bar_date``, the UTC date of ``ts_utc`` used to partition minute data."""
     return fact.withColumn("bar_date", utc_date("ts_utc"))

@@ -80,6 +80,8 @@ def upsert_newer(
 ) -> DataFrame:
     """Per key, the update when its ``version_col`` is at least the stored one's, else the stored row.
 
+    A stored row without a version gives way to any update.
+
     With versions that only grow (batch ids in time order, arrival sequence
     numbers), the result does not depend on the order in which updates are
     applied, and re-applying an update changes nothing.
@@ -89,7 +91,7 @@ def upsert_newer(
     u = updates.select(*target.columns).withColumn("_in_u", F.lit(True)).alias("u")
     joined = t.join(u, keys, "full_outer")
     take_u = F.col("u._in_u").isNotNull() & (
-        F.col("t._in_t").isNull() | (F.col(f"u.{version_col}") >= F.col(f"t.{version_col}"))
+        F.col(f"t.{version_col}").isNull() | (F.col(f"u.{version_col}") >= F.col(f"t.{version_col}"))
     )
     out = [
         F.col(c) if c in keys else F.when(take_u, F.col(f"u.{c}")).otherwise(F.col(f"t.{c}")).alias(c)

@@ -262,7 +262,7 @@ def _snapshot_batches(spark: SparkSession, wh: Warehouse, pending: DataFrame) ->
 
 def _upsert_minute_rows(spark: SparkSession, wh: Warehouse, rows: DataFrame) -> list:
     """Upsert bars (one per key) into the minute fact; a stored bar from a newer batch wins."""
-    rows = facts.with_bar_date(rows)
+    rows = facts.with_bar_date(facts.without_arrival(rows))
     return rewrite_partitions(
         spark, wh.path("fact_price_intraday"), wh.schema("fact_price_intraday"), rows, "bar_date",
         lambda stored, new: upsert_newer(stored, new, facts.MINUTE_KEYS, FACT_MINUTE_VERSION),

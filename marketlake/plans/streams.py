@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.plans import jobs as batch_jobs
+from marketlake.plans.jobs import read_minute_fact
 from marketlake.plans.warehouse_sql import INTRADAY_CTES
 from marketlake.schemas import MINUTE_POLLS
 from marketlake.session import new_run_dir
@@ -199,7 +200,7 @@ def direct_poll_stream(spark: SparkSession, root: str) -> DataFrame:
     """The minute fact written by the direct polling stream."""
     wh = _dims_warehouse(spark, root, "direct_poll_stream")
     jobs.run(jobs.direct_poll_stream(spark, _polls_path(root), wh, f"{wh.root}/_checkpoint"))
-    return jobs.read_direct_fact(spark, wh)
+    return read_minute_fact(spark, wh)
 
 
 _DIRECT_FACT_CTE = """,
@@ -214,6 +215,27 @@ direct_fact AS (
 DIRECT_POLL_STREAM_SQL = INTRADAY_CTES + _DIRECT_FACT_CTE + "SELECT * FROM direct_fact"
 
 
+def direct_poll_candles(spark: SparkSession, root: str) -> DataFrame:
+    """The candle mart kept current by direct polling into the shared minute fact."""
+    wh = _dims_warehouse(spark, root, "direct_poll_candles")
+    jobs.run(jobs.direct_poll_stream(spark, _polls_path(root), wh, f"{wh.root}/_checkpoint", candles=True))
+    return warehouse.read_mart(spark, wh, "mv_intraday_ohlcv_5m")
+
+
+DIRECT_POLL_CANDLES_SQL = INTRADAY_CTES + _DIRECT_FACT_CTE + """
+SELECT s.symbol_id, s.symbol, d.date_sk, d.date_value AS trade_date, c.ts_5m,
+       c.open_5m, c.high_5m, c.low_5m, c.close_5m, c.volume_5m
+FROM (
+    SELECT symbol_id, to_timestamp(CAST(floor(epoch(ts_utc) / 300) * 300 AS BIGINT)) AS ts_5m,
+           first(open ORDER BY ts_utc) AS open_5m, max(high) AS high_5m, min(low) AS low_5m,
+           last(close ORDER BY ts_utc) AS close_5m, CAST(sum(volume) AS BIGINT) AS volume_5m
+    FROM direct_fact GROUP BY ALL
+) c
+JOIN dim_symbol s ON s.symbol_id = c.symbol_id
+JOIN dim_date d ON d.date_value = CAST(c.ts_5m AT TIME ZONE 'UTC' AS DATE)
+"""
+
+
 def live_trailing_window(spark: SparkSession, root: str) -> DataFrame:
     """The live trailing window stored after the last micro-batch of the direct stream."""
     wh = _dims_warehouse(spark, root, "live_trailing_window")

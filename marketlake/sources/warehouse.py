@@ -85,21 +85,12 @@ TABLES: dict[str, tuple[str, StructType, str | tuple[str, ...] | None]] = {
     "fact_dividend": ("fact/fact_dividend", _with(schemas.FACT_DIVIDEND, "year", IntegerType()), "year"),
     # The minute fact keeps the staging batch that supplied each bar, so a
     # later load replaces a bar only with one from the same or a newer batch.
-    # The direct polling path keeps each bar's arrival sequence number: the
-    # newest arrival of a bar replaces the stored one.
-    "fact_price_intraday_direct": (
-        "fact/fact_price_intraday_direct",
-        _with(
-            _with(schemas.FACT_MINUTE, "seq", schemas.MINUTE_POLLS["seq"].dataType),
-            "bar_date",
-            schemas.DIM_DATE["date_value"].dataType,
-        ),
-        "bar_date",
-    ),
+    # Bars from direct polling also keep their arrival sequence number: the
+    # newest arrival of a bar replaces the stored one.  Merged bars have none.
     "fact_price_intraday": (
         "fact/fact_price_intraday",
         _with(
-            _with(schemas.FACT_MINUTE, "batch_id", StringType()),
+            _with(_with(schemas.FACT_MINUTE, "batch_id", StringType()), "seq", schemas.MINUTE_POLLS["seq"].dataType),
             "bar_date",
             schemas.DIM_DATE["date_value"].dataType,
         ),
@@ -228,18 +219,23 @@ def read_mart(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
     return spark.read.schema(MARTS[name]).parquet(version).select(*MARTS[name].fieldNames())
 
 
-def register_marts(spark: SparkSession, wh: Warehouse) -> None:
-    """A temporary view for each mart, for SQL readers.
+def register_marts(spark: SparkSession, wh: Warehouse, as_of: datetime | None = None) -> None:
+    """A temporary view for each mart, dimension and fact, for SQL readers.
 
+    A view keeps the file list of its making, so each call makes all of them anew.
     Stored marts show their current copy.  Daily prices, dividends and the last
-    30 minutes of bars are joined from the facts on reading.
+    30 minutes of bars before ``as_of`` (by default the newest stored bar) are
+    joined from the facts on reading.
     """
     for name in MARTS:
         read_mart(spark, wh, name).createOrReplaceTempView(name)
+    for name in TABLES:
+        if name.startswith(("dim_", "fact_")):
+            read_table(spark, wh, name).createOrReplaceTempView(name)
     symbols, dates = read_table(spark, wh, "dim_symbol"), read_table(spark, wh, "dim_date")
     marts.price_daily(read_table(spark, wh, "fact_price"), symbols, dates).createOrReplaceTempView("vw_price_daily")
     marts.dividend_daily(read_table(spark, wh, "fact_dividend"), symbols, dates).createOrReplaceTempView("vw_dividend_daily")
-    marts.intraday_last_30m(read_table(spark, wh, "fact_price_intraday"), symbols).createOrReplaceTempView("vw_intraday_last_30m")
+    marts.intraday_last_30m(read_table(spark, wh, "fact_price_intraday"), symbols, as_of).createOrReplaceTempView("vw_intraday_last_30m")
 
 
 def read_mart_slice(spark: SparkSession, wh: Warehouse, query: str, **params) -> DataFrame:

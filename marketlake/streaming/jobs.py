@@ -244,7 +244,7 @@ def _merge_into_fact(spark: SparkSession, wh: Warehouse, publisher: PendingPubli
     """Combine a micro-batch's known bars into the merged minute fact; returns touched days."""
     merged = facts.merge_duplicate_bars(known, ("symbol_id", "ts_utc", "batch_id"))
     newest = facts.with_bar_date(
-        latest_per_key(merged, list(facts.MINUTE_KEYS), [F.col("batch_id").desc()])
+        facts.without_arrival(latest_per_key(merged, list(facts.MINUTE_KEYS), [F.col("batch_id").desc()]))
     )
     touched = [r[0] for r in newest.select("bar_date").distinct().collect()]
     if not touched:
@@ -287,8 +287,8 @@ def candle_stream(spark: SparkSession, source: str, wh: Warehouse, checkpoint: s
 
 
 def live_window(spark: SparkSession, wh: Warehouse, as_of=None, minutes: int = 30, tail: int = 10) -> DataFrame:
-    """The trailing window over the direct fact: last ``tail`` bars per symbol with close deltas."""
-    fact = read_table(spark, wh, "fact_price_intraday_direct")
+    """The trailing window over the minute fact: last ``tail`` bars per symbol with close deltas."""
+    fact = read_table(spark, wh, "fact_price_intraday")
     window = marts.intraday_last_30m(fact, read_table(spark, wh, "dim_symbol"), as_of, minutes)
     by_time = Window.partitionBy("symbol").orderBy("ts_utc")
     with_delta = window.withColumn("delta_close", F.col("close") - F.lag("close").over(by_time))
@@ -297,17 +297,19 @@ def live_window(spark: SparkSession, wh: Warehouse, as_of=None, minutes: int = 3
 
 def direct_poll_stream(spark: SparkSession, source: str, wh: Warehouse, checkpoint: str,
                        trigger: Trigger = None, max_files_per_trigger: int | None = None,
-                       live: bool = False, as_of=None) -> StreamingQuery:
+                       live: bool = False, as_of=None, candles: bool = False) -> StreamingQuery:
     """Direct path: stage each poll and upsert it; the newest arrival of a bar wins.
 
     Within a micro-batch only the highest-``seq`` row per (symbol, ts_utc)
     counts; against the stored fact a bar with a higher or equal ``seq``
     replaces the stored one whole, NULLs included, so any split into
     micro-batches gives the same fact.  Symbols outside the dimension are
-    staged but never loaded.  With ``live``, the trailing window is
-    re-evaluated and stored as a new copy after every micro-batch.
+    staged but never loaded.  What a micro-batch staged is drained once it is
+    loaded.  With ``candles``, the candles of every touched day are recomputed;
+    with ``live``, the trailing window is re-evaluated and stored as a new copy
+    after every micro-batch.
     """
-    schema = wh.schema("fact_price_intraday_direct")
+    schema = wh.schema("fact_price_intraday")
     run_name = stream_runs(spark, checkpoint)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
@@ -317,10 +319,13 @@ def direct_poll_stream(spark: SparkSession, source: str, wh: Warehouse, checkpoi
             known = _known_bars(spark, wh, bars)
             newest = latest_per_key(known, list(facts.MINUTE_KEYS), [F.col("seq").desc()])
             rows = facts.with_bar_date(newest).select(*schema.fieldNames())
-            rewrite_partitions(
-                spark, wh.path("fact_price_intraday_direct"), schema, rows, "bar_date",
+            touched = rewrite_partitions(
+                spark, wh.path("fact_price_intraday"), schema, rows, "bar_date",
                 lambda stored, new: upsert_newer(stored, new, facts.MINUTE_KEYS, "seq"),
             )
+            staging.drain_staging(wh, bars.withColumn("stage_run", F.lit(run_name(epoch_id))), run_name(epoch_id))
+            if candles:
+                batch_jobs.refresh_candles_for_dates(spark, wh, touched)
             if live:
                 warehouse.write_mart(spark, wh, "vw_live_window", live_window(spark, wh, as_of))
         finally:
@@ -331,10 +336,6 @@ def direct_poll_stream(spark: SparkSession, source: str, wh: Warehouse, checkpoi
     return _start(writer, trigger)
 
 
-def read_direct_fact(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return read_table(spark, wh, "fact_price_intraday_direct").select(*facts.FACT_MINUTE.fieldNames())
-
-
 def latest_bar_stream(spark: SparkSession, source: str, wh: Warehouse, checkpoint: str,
                       trigger: Trigger = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Live quote board: each symbol's most recent bar (greatest ts_utc, then seq).

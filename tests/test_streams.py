@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlake.plans import jobs as batch_jobs
 from marketlake.plans import model, streams
+from marketlake.plans.jobs import read_minute_fact
 from marketlake.schemas import MINUTE_POLLS
 from marketlake.sources import landed, staging, warehouse
 from marketlake.streaming import jobs, suppression, topic
@@ -130,7 +131,7 @@ def test_direct_stream_split_matches_newest_arrival(spark, sf0001, polls_landing
     from marketlake.operators.keys import latest_per_key
     expected = latest_per_key(known, ["symbol_id", "ts_utc"], [F.col("seq").desc()]).select(
         "symbol_id", "ts_utc", "open", "high", "low", "close", "volume")
-    assert_same_rows(rows_of_spark(jobs.read_direct_fact(spark, wh)), rows_of_spark(expected))
+    assert_same_rows(rows_of_spark(read_minute_fact(spark, wh)), rows_of_spark(expected))
     live = warehouse.read_mart(spark, wh, "vw_live_window")
     assert live.groupBy("symbol").count().where("count > 10").count() == 0
 
