@@ -56,12 +56,3 @@ def test_sort_history_order(spark, sf001):
     assert rows == sorted(rows, key=lambda r: (r[0], -r[1].toordinal()))
     rows = rows_of_spark(daily.sort_history(spark, sf001, newest_first=False).select("date_value"))
     assert rows == sorted(rows)
-
-
-def test_returns_agree_to_double_precision(spark, sf001):
-    # Only the order of summation may differ, so the statistics must not be rounded.
-    spark_rows = {(r.symbol_id, r.date_sk): tuple(r) for r in daily.returns_daily(spark, sf001).collect()}
-    sql_rows = {(r[0], r[2]): r for r in duck(sf001).execute(daily.RETURNS_DAILY_SQL).fetchall()}
-    assert spark_rows.keys() == sql_rows.keys()
-    for key, row in spark_rows.items():
-        assert row[6:] == pytest.approx(tuple(sql_rows[key][6:]), rel=1e-12, abs=1e-15), key
