@@ -18,7 +18,10 @@ Rows with the same id stand in the order of their texts; rows without an id come
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -43,38 +46,53 @@ class WordEncoder:
     """Token ids of texts as little-endian 32-bit integers, each distinct word encoded once.
 
     The tokenizer never joins characters across white space, so a text's ids are
-    those of its words in turn.  A control character that stands between the words
-    of one call shows where each word's ids end.
+    those of its words in turn.  Most words are Latin letters, perhaps with ASCII
+    punctuation after them.  If the tokenizer treats each of these letters alike in
+    every word and cuts before the punctuation, its model gets such words directly,
+    spelled as its rules for single letters say.
     """
 
-    MARK = "\x00"
+    LETTERS = "".join(c for c in map(chr, range(0x41, 0x100)) if c.isalpha() and c not in "ªµº")
+    PUNCTUATION = string.punctuation.replace("'", "")
+    PLAIN = re.compile(f"([{LETTERS}]+)([{re.escape(PUNCTUATION)}]*)")
 
     def __init__(self, tokenizer_json: str, most_words: int = 1_000_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.mark = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[bytes | str, bytes] = {}
         self.most_words = most_words
-
-    def _learn(self, words: list[bytes]) -> None:
-        odd = [w for w in words if b"\x00" in w] if len(self.mark) == 1 else words
-        for word in odd:
-            self.known[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
-        plain = [w for w in words if w not in self.known]
-        groups = [plain[i:i + 1000] for i in range(0, len(plain), 1000)]
-        joined = [f" {self.MARK} ".join([w.decode() for w in g]) for g in groups]
-        for group, made in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
-            ids = np.array(made.ids, dtype="<u4")
-            cuts = [0, *(4 * (np.flatnonzero(ids == self.mark[0]) + 1)).tolist(), 4 * len(ids) + 4]
-            raw = ids.tobytes()
-            for word, lo, hi in zip(group, cuts, cuts[1:], strict=False):
-                self.known[word] = raw[lo:hi - 4]
+        pieces = self._pieces(self.LETTERS + self.PUNCTUATION)
+        self.spelling = {ord(c): "".join(self._pieces(c)) for c in self.LETTERS}
+        self.spells = pieces == [self.LETTERS.translate(self.spelling), self.PUNCTUATION]
+
+    def _pieces(self, text: str) -> list[str]:
+        rules, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = rules.normalize_str(text) if rules else text
+        return [piece for piece, _ in cut.pre_tokenize_str(text)] if cut else [text]
+
+    def _learn(self, words: set[bytes]) -> None:
+        known, tokenize, other = self.known, self.tokenizer.model.tokenize, []
+        for word in words:
+            plain = self.spells and self.PLAIN.fullmatch(word.decode())
+            if not plain:
+                other.append(word)
+                continue
+            ids = b""
+            for piece in filter(None, (plain[1].translate(self.spelling), plain[2])):
+                if piece not in known:
+                    known[piece] = array("I", [t.id for t in tokenize(piece)]).tobytes()
+                ids += known[piece]
+            known[word] = ids
+        for lo in range(0, len(other), 10_000):
+            some = other[lo:lo + 10_000]
+            for word, made in zip(some, self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)):
+                known[word] = array("I", made.ids).tobytes()
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         split = [(t or "").encode("utf-8", "replace").split() for t in texts]
-        self._learn(list(dict.fromkeys(w for words in split for w in words if w not in self.known)))
+        self._learn(set().union(*split).difference(self.known))
         out = [b"".join(map(self.known.__getitem__, words)) for words in split]
         while len(self.known) > self.most_words:  # the latest words are the rarest
             self.known.popitem()
@@ -89,7 +107,9 @@ def word_encoder(tokenizer_json: str) -> WordEncoder:
 
 def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """Symbols, their counts scaled to add up to a power of two, and that power."""
-    symbols, counts = np.unique(ids, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    counts = counts[symbols]
     bits = min(28, max(12, int(len(symbols)).bit_length() + 3))
     spare = (1 << bits) - len(symbols)
     scaled = 1 + counts * spare // len(ids)
@@ -101,7 +121,9 @@ def encode_block(ids: np.ndarray, symbols: np.ndarray, counts: np.ndarray, bits:
     """States and code words of ``ids``; all lanes take a step at a time, last ids first."""
     lanes = min(1024, max(1, len(ids) // 256))
     padded = np.zeros(-(-len(ids) // lanes) * lanes, dtype=np.int64)
-    padded[:len(ids)] = np.searchsorted(symbols, ids)
+    place = np.zeros(int(symbols[-1]) + 1, dtype=np.int64)
+    place[symbols] = np.arange(len(symbols))
+    padded[:len(ids)] = place[ids]
     count, shift = counts.astype(np.uint64), np.uint64(bits)
     start = np.cumsum(count) - count
     state, words = np.full(lanes, LOW), []

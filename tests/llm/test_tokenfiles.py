@@ -21,7 +21,8 @@ def odd_texts() -> list[str]:
     rng = random.Random(9)
     signs = "aZé̸́>ßİΣς'sd!?*09٣\x00\x1c\x85\xa0 　 \n\t中😀½"
     made = ["".join(rng.choice(signs) for _ in range(rng.randrange(60))) for _ in range(400)]
-    return made + ["", " ", "it's we're <|endoftext|> x<|startoftext|>y", prose(rng, 3000), "x" * 40_000]
+    return made + ["", " ", "it's we're <|endoftext|> x<|startoftext|>y", prose(rng, 3000), "x" * 40_000,
+                   "Été, Straße! don't, they'll; l'été ÿ× a÷b ªº µm end.*** (so) a-b"]
 
 
 @pytest.mark.parametrize("n, kinds", [(1, 1), (255, 3), (5000, 4000), (70_000, 9), (131_072, 49_000)])
