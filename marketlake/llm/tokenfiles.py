@@ -61,7 +61,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[bytes | str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
         self.most_words = most_words
         pieces = self._pieces(self.LETTERS + self.PUNCTUATION)
         self.spelling = {ord(c): "".join(self._pieces(c)) for c in self.LETTERS}
@@ -72,8 +72,8 @@ class WordEncoder:
         text = rules.normalize_str(text) if rules else text
         return [piece for piece, _ in cut.pre_tokenize_str(text)] if cut else [text]
 
-    def _learn(self, words: set[bytes]) -> None:
-        known, tokenize, other = self.known, self.tokenizer.model.tokenize, []
+    def _learn(self, words: list[bytes]) -> None:
+        known, pieces, tokenize, other = self.known, {}, self.tokenizer.model.tokenize, []
         for word in words:
             plain = self.spells and self.PLAIN.fullmatch(word.decode())
             if not plain:
@@ -81,9 +81,9 @@ class WordEncoder:
                 continue
             ids = b""
             for piece in filter(None, (plain[1].translate(self.spelling), plain[2])):
-                if piece not in known:
-                    known[piece] = array("I", [t.id for t in tokenize(piece)]).tobytes()
-                ids += known[piece]
+                if piece not in pieces:
+                    pieces[piece] = array("I", [t.id for t in tokenize(piece)]).tobytes()
+                ids += pieces[piece]
             known[word] = ids
         for lo in range(0, len(other), 10_000):
             some = other[lo:lo + 10_000]
@@ -92,7 +92,7 @@ class WordEncoder:
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         split = [(t or "").encode("utf-8", "replace").split() for t in texts]
-        self._learn(set().union(*split).difference(self.known))
+        self._learn(list(dict.fromkeys(w for words in split for w in words if w not in self.known)))
         out = [b"".join(map(self.known.__getitem__, words)) for words in split]
         while len(self.known) > self.most_words:  # the latest words are the rarest
             self.known.popitem()
