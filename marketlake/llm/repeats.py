@@ -9,8 +9,9 @@ have equal anchors, and neighbouring strings mostly share theirs, so a run of so
 
 1. the texts are packed into batches, written once
 2. each batch tells which anchors it has; it learns which of them other documents have too
-3. each batch sends the distinct runs at those anchors; per string, it learns the smallest
-   document that has it
+3. each batch sends the distinct runs at those anchors; their suffixes are sorted by
+   induction, neighbours with a common prefix of ``WINDOW`` bytes are equal strings, and
+   the batch learns the smallest document that has each
 4. each batch cuts its documents
 
 Batches name each anchor and run once however many of their documents share it,
@@ -31,6 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.induction import sort_suffixes
 from marketlake.llm.tables import read, store
 
 WINDOW, GRAM = 50, 16
@@ -41,9 +43,9 @@ LAST_ID = np.iinfo(np.int64).max
 PACKED = "batch long, doc_ids array<long>, lengths array<long>, texts binary"
 
 
-def window_hashes(text: np.ndarray, size: int, factor: int = int(FACTOR)) -> np.ndarray:
+def window_hashes(text: np.ndarray, size: int) -> np.ndarray:
     """A polynomial hash of the ``size`` bytes from each position, by doubling."""
-    part, width, power = text.astype(np.uint64) + np.uint64(1), 1, factor
+    part, width, power = text.astype(np.uint64) + np.uint64(1), 1, int(FACTOR)
     out, done = None, 0
     while True:
         if size & width:
@@ -157,16 +159,13 @@ def smallest_documents(strings: np.ndarray, lengths: np.ndarray, docs: np.ndarra
     """For each window of the ``strings`` (joined), the smallest of ``docs`` whose string has it."""
     windows = lengths - WINDOW + 1
     first = np.repeat(np.cumsum(lengths) - lengths - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
-    owner, factor = np.repeat(docs, windows), int(FACTOR)
-    view = np.lib.stride_tricks.sliding_window_view(strings, WINDOW)
-    while True:
-        hashes = window_hashes(strings, WINDOW, factor)[first]
-        order = np.argsort(hashes)
-        same = hashes[order[1:]] == hashes[order[:-1]]
-        pairs = np.flatnonzero(same)
-        if all((view[first[order[p]]] == view[first[order[p + 1]]]).all() for p in np.array_split(pairs, len(pairs) // 100_000 + 1)):
-            break
-        factor += 2  # two different windows met; hash anew
+    owner, number = np.repeat(docs, windows), np.full(len(strings), -1)
+    number[first] = np.arange(len(first))
+    order = number[sort_suffixes(strings, WINDOW)]
+    order = order[order >= 0]
+    view, at = np.lib.stride_tricks.sliding_window_view(strings, WINDOW), first[order]
+    pairs = np.array_split(np.arange(len(at) - 1), len(at) // 100_000 + 1)
+    same = np.concatenate([(view[at[p]] == view[at[p + 1]]).all(1) for p in pairs])
     starts = np.flatnonzero(np.concatenate([[True], ~same]))
     out = np.empty(len(order), np.int64)
     out[order] = np.repeat(np.minimum.reduceat(owner[order], starts), np.diff(np.append(starts, len(order))))
