@@ -15,7 +15,10 @@ have equal anchors, and neighbouring strings mostly share theirs, so a run of so
 4. each batch cuts its documents
 
 Batches name each anchor and run once however many of their documents share it,
-so a passage that a third of all documents contain adds one run a batch.
+so the inside of a passage that a third of all documents contain adds one run a batch.
+At its edges every document goes on differently, and all these runs have the passage's
+anchor.  The windows of such a large anchor travel one by one, dealt into groups of their
+own by a hash of the whole window: equal ones still meet, and no group grows with the corpus.
 
 A null text is empty.  Matches never cross documents, and repeats within one
 document stay.  A row without an id comes after all others.
@@ -24,6 +27,7 @@ document stay.  A row without an id comes after all others.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +42,9 @@ from marketlake.llm.tables import read, store
 WINDOW, GRAM = 50, 16
 BATCH_BYTES = 4 << 20
 BUCKET_BYTES = 4 << 20
+STEP = 64  # windows at an anchor are counted in steps, nearly all zero, which compress well
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+SPREAD = np.uint64(0xD6E8FEB86659FD93)
 LAST_ID = np.iinfo(np.int64).max
 PACKED = "batch long, doc_ids array<long>, lengths array<long>, texts binary"
 
@@ -80,30 +86,82 @@ def runs_of(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return least[starts], np.append(starts, len(least))
 
 
+def string_starts(text: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Where in ``at`` a window of ``text`` differs from the one before it in ``at``."""
+    view = np.lib.stride_tricks.sliding_window_view(text, WINDOW)
+    pairs = np.array_split(np.arange(len(at) - 1), len(at) // 100_000 + 1)
+    same = np.concatenate([(view[at[p]] == view[at[p + 1]]).all(1) for p in pairs])
+    return np.flatnonzero(np.concatenate([[True], ~same]))
+
+
+class LargeWindows(NamedTuple):
+    """Windows of a batch with their distinct strings, which are sorted by group."""
+
+    docs: np.ndarray  # of each window: its document, start there and string
+    starts: np.ndarray
+    string: np.ndarray
+    at: np.ndarray  # of each string: its place in the batch, smallest document and group
+    least: np.ndarray
+    group: np.ndarray
+
+
 class Batch:
     """A packed batch with its runs; ``anchors`` are its distinct anchors, sorted by bucket and value."""
 
     def __init__(self, row: dict, buckets: int) -> None:
         self.id = row["batch"]
-        raw = np.frombuffer(zstandard.decompress(row["texts"]), dtype=np.uint8)
-        self.doc_ids, ends = row["doc_ids"], np.cumsum([0, *row["lengths"]])
-        self.texts = [raw[lo:hi] for lo, hi in zip(ends, ends[1:])]
+        self.raw = np.frombuffer(zstandard.decompress(row["texts"]), dtype=np.uint8)
+        self.doc_ids, self.ends = row["doc_ids"], np.cumsum([0, *row["lengths"]])
+        self.texts = [self.raw[lo:hi] for lo, hi in zip(self.ends, self.ends[1:])]
         self.order = [LAST_ID if d is None else d for d in self.doc_ids]
         self.runs = [runs_of(t) for t in self.texts]
         each = [np.unique(a) for a, _ in self.runs]
         values, docs = np.unique(np.concatenate(each), return_counts=True)
-        spread = values * np.uint64(0xD6E8FEB86659FD93)
+        spread = values * SPREAD
         bucket = (spread >> np.uint64(32)) % np.uint64(buckets)
         at = np.argsort(bucket, kind="stable")
         self.values, self.bucket, self.keys, self.shared = values[at], bucket[at].astype(np.int64), spread[at].astype(np.uint32), docs[at] > 1
         self.cuts = np.searchsorted(self.bucket, np.arange(buckets + 1))
 
-    def common_runs(self, common: list[dict]) -> tuple[dict[int, dict[bytes, int]], list[tuple[int, int, int, int, bytes]]]:
-        """Distinct runs at anchors that several documents have, by bucket, with their smallest document; and where they are."""
-        known = np.zeros(len(self.values), dtype=bool)
+    def window_steps(self) -> np.ndarray:
+        """How many windows each of ``values`` has, in whole steps."""
+        by_value = np.argsort(self.values)
+        at = np.searchsorted(self.values[by_value], np.concatenate([a for a, _ in self.runs]))
+        sizes = np.concatenate([np.diff(starts) for _, starts in self.runs])
+        out = np.empty(len(self.values), np.uint32)
+        out[by_value] = np.bincount(at, sizes, len(out)) // STEP
+        return out
+
+    def marked(self, common: list[dict], bits: str) -> np.ndarray:
+        """Which of ``values`` have their bit set in the answers of all buckets."""
+        out = np.zeros(len(self.values), dtype=bool)
         for c in common:
             lo, hi = self.cuts[c["bucket"]], self.cuts[c["bucket"] + 1]
-            known[lo:hi] = np.unpackbits(np.frombuffer(c["bits"], np.uint8), count=hi - lo)
+            out[lo:hi] = np.unpackbits(np.frombuffer(c[bits], np.uint8), count=hi - lo)
+        return out
+
+    def large_windows(self, common: list[dict], groups: int) -> LargeWindows | None:
+        """The windows at large anchors, dealt into ``groups``."""
+        values, found = np.sort(self.values[self.marked(common, "large")]), []
+        for doc, (text, (own, starts)) in enumerate(zip(self.texts, self.runs) if len(values) else ()):
+            hits = values[np.minimum(np.searchsorted(values, own), len(values) - 1)] == own
+            if hits.any():
+                at = np.flatnonzero(np.repeat(hits, np.diff(starts)))
+                found.append((np.full(len(at), doc), at, window_hashes(text, WINDOW)[at]))
+        if not found:
+            return None
+        docs, starts, marks = (np.concatenate(x) for x in zip(*found))
+        group = ((marks * SPREAD >> np.uint64(32)) % np.uint64(groups)).astype(np.int64)
+        order = np.lexsort((marks, group))
+        docs, starts, group = docs[order], starts[order], group[order]
+        at = self.ends[docs] + starts
+        new = string_starts(self.raw, at)
+        least = np.minimum.reduceat(np.array(self.order, np.int64)[docs], new)
+        return LargeWindows(docs, starts, np.repeat(np.arange(len(new)), np.diff(np.append(new, len(at)))), at[new], least, group[new])
+
+    def common_runs(self, common: list[dict]) -> tuple[dict[int, dict[bytes, int]], list[tuple[int, int, int, int, bytes]]]:
+        """Distinct runs at anchors that several documents have, by bucket, with their smallest document; and where they are."""
+        known = self.marked(common, "bits")
         by_value = np.argsort(self.values[known])
         values, buckets = self.values[known][by_value], self.bucket[known][by_value]
         strings: dict[int, dict[bytes, int]] = {}
@@ -145,14 +203,21 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _record("batch doc_ids lengths texts", number, ids, [len(t) for t in texts], zstandard.compress(b"".join(texts)))
 
 
-def _common_anchors(key: tuple, table: pa.Table) -> pa.Table:
-    """For each batch of a bucket, one bit an anchor: whether more than one document has it."""
+def _common_anchors(table: pa.Table, most: int) -> pa.Table:
+    """For each batch of a bucket, two bits an anchor: whether several documents have it, with up to ``most`` windows or with more.
+
+    ``n_large`` bounds the batch's windows of the second kind.
+    """
     keys = [np.frombuffer(k.as_py(), np.uint32) for k in table["keys"]]
     shared = [np.unpackbits(np.frombuffer(s.as_py(), np.uint8), count=len(k)) for s, k in zip(table["shared"], keys)]
     _, which = np.unique(np.concatenate(keys), return_inverse=True)
     common = (np.bincount(which, weights=np.concatenate(shared) + 1) > 1)[which]
-    parts = np.split(common, np.cumsum([len(k) for k in keys])[:-1])
-    return pa.table({"batch": table["batch"], "bucket": table["bucket"], "bits": [np.packbits(p).tobytes() for p in parts]})
+    windows = STEP * (np.concatenate([np.frombuffer(s.as_py(), np.uint32) for s in table["steps"]]).astype(np.int64) + 1)
+    large = common & (np.bincount(which, weights=windows) > most)[which]
+    cuts = np.cumsum([len(k) for k in keys])[:-1]
+    bits, many = ([np.packbits(p).tobytes() for p in np.split(x, cuts)] for x in (common & ~large, large))
+    n_large = [int(p.sum()) for p in np.split(windows * large, cuts)]
+    return pa.table({"batch": table["batch"], "bucket": table["bucket"], "bits": bits, "large": many, "n_large": pa.array(n_large, pa.int64())})
 
 
 def smallest_documents(strings: np.ndarray, lengths: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -161,12 +226,12 @@ def smallest_documents(strings: np.ndarray, lengths: np.ndarray, docs: np.ndarra
     first = np.repeat(np.cumsum(lengths) - lengths - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
     owner, number = np.repeat(docs, windows), np.full(len(strings), -1)
     number[first] = np.arange(len(first))
-    order = number[sort_suffixes(strings, WINDOW)]
-    order = order[order >= 0]
-    view, at = np.lib.stride_tricks.sliding_window_view(strings, WINDOW), first[order]
-    pairs = np.array_split(np.arange(len(at) - 1), len(at) // 100_000 + 1)
-    same = np.concatenate([(view[at[p]] == view[at[p + 1]]).all(1) for p in pairs])
-    starts = np.flatnonzero(np.concatenate([[True], ~same]))
+    if (windows == 1).all():
+        order = np.argsort(strings.view(f"S{WINDOW}"))
+    else:
+        order = number[sort_suffixes(strings, WINDOW)]
+        order = order[order >= 0]
+    starts = string_starts(strings, first[order])
     out = np.empty(len(order), np.int64)
     out[order] = np.repeat(np.minimum.reduceat(owner[order], starts), np.diff(np.append(starts, len(order))))
     return out
@@ -192,20 +257,28 @@ def _spans(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def cut_repeats(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_bytes, the removed ``spans`` of bytes and the bytes ``kept``."""
     total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    buckets = int(total // BUCKET_BYTES) + 1
+    buckets, most = int(total // BUCKET_BYTES) + 1, BUCKET_BYTES // 16
 
     def name_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             b = Batch(row, buckets)
+            steps = b.window_steps()
             for k in np.flatnonzero(np.diff(b.cuts)).tolist():
                 at = slice(b.cuts[k], b.cuts[k + 1])
-                yield _record("bucket batch keys shared", k, b.id, b.keys[at].tobytes(), np.packbits(b.shared[at]).tobytes())
+                yield _record("bucket batch keys shared steps", k, b.id, b.keys[at].tobytes(), np.packbits(b.shared[at]).tobytes(), steps[at].tobytes())
 
     def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            for k, strings in Batch(row, buckets).common_runs(row["common"] or [])[0].items():
-                yield _record("bucket batch sizes docs strings", k, row["batch"], np.array([len(s) for s in strings], np.int64).tobytes(),
+            b = Batch(row, buckets)
+            for k, strings in b.common_runs(row["common"] or [])[0].items():
+                yield _record("bucket batch sizes docs strings", k, b.id, np.array([len(s) for s in strings], np.int64).tobytes(),
                               np.array(list(strings.values()), np.int64).tobytes(), zstandard.compress(b"".join(strings)))
+            if large := b.large_windows(row["common"] or [], groups):
+                view = np.lib.stride_tricks.sliding_window_view(b.raw, WINDOW)
+                cuts = np.append(np.unique(large.group, return_index=True)[1], len(large.group)).tolist()
+                for lo, hi in zip(cuts, cuts[1:]):
+                    yield _record("bucket batch sizes docs strings", buckets + int(large.group[lo]), b.id, np.full(hi - lo, WINDOW, np.int64).tobytes(),
+                                  large.least[lo:hi].tobytes(), zstandard.compress(view[large.at[lo:hi]].tobytes()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
@@ -217,6 +290,13 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
             for doc, lo, hi, k, piece in places:
                 start = at[k][piece]
                 gone[doc].append(lo + np.flatnonzero(first[k][start:start + hi - lo] < b.order[doc]))
+            if large := b.large_windows(row["common"] or [], groups):
+                least = np.concatenate([first[buckets + k] for k in np.unique(large.group).tolist()])[large.string]
+                late = np.flatnonzero(least < np.array(b.order, np.int64)[large.docs])
+                late = late[np.argsort(large.docs[late], kind="stable")]
+                owners, cuts = np.unique(large.docs[late], return_index=True)
+                for doc, starts in zip(owners.tolist(), np.split(large.starts[late], cuts[1:])):
+                    gone[doc].append(starts)
             spans = [_spans(t, np.concatenate(g)) if g else np.empty((0, 2), np.int64) for t, g in zip(b.texts, gone)]
             kept = [b"".join(t[lo:hi].tobytes() for lo, hi in zip([0, *s[:, 1]], [*s[:, 0], len(t)])) for t, s in zip(b.texts, spans)]
             span = pa.list_(pa.struct([("lo", pa.int64()), ("hi", pa.int64())]))
@@ -226,9 +306,11 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
                 ["doc_id", "n_bytes", "spans", "kept"])
 
     packed = store(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_pack, PACKED), "packed-texts")
-    named = packed.mapInArrow(name_anchors, "bucket long, batch long, keys binary, shared binary")
-    common = named.groupBy("bucket").applyInArrow(_common_anchors, "batch long, bucket long, bits binary")
-    common = store(common.groupBy("batch").agg(F.collect_list(F.struct("bucket", "bits")).alias("common")), "common-anchors")
+    named = packed.mapInArrow(name_anchors, "bucket long, batch long, keys binary, shared binary, steps binary")
+    common = named.groupBy("bucket").applyInArrow(lambda table: _common_anchors(table, most), "batch long, bucket long, bits binary, large binary, n_large long")
+    answer = F.collect_list(F.struct("bucket", "bits", "large")).alias("common")
+    common = store(common.groupBy("batch").agg(answer, F.sum("n_large").alias("n_large")), "common-anchors")
+    groups = (common.agg(F.sum("n_large")).first()[0] or 0) * WINDOW // BUCKET_BYTES + 1
     sent = packed.join(common, "batch").mapInArrow(send_runs, "bucket long, batch long, sizes binary, docs binary, strings binary")
     firsts = sent.groupBy("bucket").applyInArrow(_first_documents, "batch long, bucket long, first binary")
     firsts = firsts.groupBy("batch").agg(F.collect_list(F.struct("bucket", "first")).alias("firsts"))

@@ -41,6 +41,24 @@ def test_removed_bytes_match_a_slow_version(spark, monkeypatch):
         assert len(rows) == len(texts)
 
 
+def test_no_group_holds_all_surroundings_of_a_common_line(spark, monkeypatch):
+    rng = random.Random(15)
+    line = prose(rng, 14)[:60]
+    texts = [f"{rng.getrandbits(200):x} {line} {rng.getrandbits(200):x}" for _ in range(1500)]
+    first_documents = repeats._first_documents
+
+    def bounded(key, table):
+        held = sum(len(sizes.as_py()) // 8 for sizes in table["sizes"])
+        assert held < 1000, f"{held} strings in one group"
+        return first_documents(key, table)
+
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 20_000)
+    monkeypatch.setattr(repeats, "_first_documents", bounded)
+    rows = cut_repeats(documents(spark, texts).repartition(3)).collect()
+    want = slow(list(enumerate(texts)))
+    assert {r.doc_id: ({j for s in r.spans for j in range(s.lo, s.hi)}, bytes(r.kept)) for r in rows} == want
+
+
 def test_empty_and_short_tables(spark):
     assert cut_repeats(spark.createDataFrame([], DOC)).collect() == []
     assert [bytes(r.kept) for r in cut_repeats(documents(spark, ["ab"])).collect()] == [b"ab"]
