@@ -9,9 +9,9 @@ system, user, assistant is taken.
 
 Turns stand in the order of ``turn``, null last, then role and text; exact copies
 of a row are one turn.  A null text is empty.  Conversations without an id are one
-conversation.  Long ones are repaired and rendered in parts of ``PART`` turn numbers:
-the cost of a part is a small matrix from its entry state to its exit state, so
-that no task needs all turns of a conversation.
+conversation.  Long ones are repaired and rendered in parts of ``PART`` turns, whatever
+their turn numbers: the cost of a part is a small matrix from its entry state to its
+exit state, so that no task needs all turns of a conversation.
 """
 
 from __future__ import annotations
@@ -19,16 +19,18 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from marketlake.llm.tables import read
+from marketlake.llm.tables import read, small_side, store
 
 ROLES = ("system", "user", "assistant")
 START, SYSTEM, USER, ASSISTANT = 3, 0, 1, 2
 FOLLOWS = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
 MERGE, INSERT, RELABEL, NAME = 1, 2, 3, 1
 PART = 512
+ORDER = ("untold", "turn", "role", "text")
 NONE = 10**9
 
 
@@ -108,6 +110,29 @@ def render(turns: list[tuple[str | None, str | None]], entry: int, leave: int, l
     return "".join(out), merged, inserted, relabelled
 
 
+def in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The distinct ``turns`` with ``untold`` (no turn number) and ``block``, their part of the conversation, from 0.
+
+    Only conversations with more than ``part_turns`` rows are sorted, by ranges that may cut them anywhere.
+    """
+    turns = turns.select("conv_id", F.col("turn").isNull().alias("untold"), "turn", "role", "text")
+    sizes = turns.groupBy("conv_id").agg(F.count(F.lit(1)).alias("n"))
+    long = store(sizes.where(F.col("n") > part_turns).select(F.col("conv_id").alias("long_id")), "long-conversations")
+    whole = F.lit(0).cast("long").alias("block")
+    if long.isEmpty():
+        return turns.distinct().select("*", whole)
+    long, same = small_side(long), F.col("conv_id").eqNullSafe(F.col("long_id"))
+    short = turns.join(long, same, "left_anti").distinct().select("*", whole)
+    ranged = turns.join(long, same, "left_semi").distinct().repartitionByRange("conv_id", *ORDER)
+    ranged = store(ranged.withColumn("range", F.spark_partition_id()), "long-conversations-by-range")
+    before = F.sum("n").over(W.partitionBy("in_conv").orderBy("in_range").rowsBetween(W.unboundedPreceding, -1))
+    offsets = ranged.groupBy(F.col("conv_id").alias("in_conv"), F.col("range").alias("in_range")).agg(F.count(F.lit(1)).alias("n"))
+    offsets = small_side(offsets.withColumn("before", F.coalesce(before, F.lit(0))))
+    place = F.row_number().over(W.partitionBy("conv_id", "range").orderBy(*ORDER))
+    placed = ranged.withColumn("place", place).join(offsets, F.col("conv_id").eqNullSafe(F.col("in_conv")) & (F.col("range") == F.col("in_range")))
+    return short.union(placed.select("conv_id", *ORDER, F.floor((F.col("before") + F.col("place") - 1) / part_turns).alias("block")))
+
+
 def format_chats(turns: DataFrame, part_turns: int = PART) -> DataFrame:
     """One row per conversation and part: conv_id, part, text, the conversation's cost and the part's repairs.
 
@@ -127,15 +152,12 @@ def format_chats(turns: DataFrame, part_turns: int = PART) -> DataFrame:
         rows = [render([(t["role"], t["text"]) for t in ts], a, b, z) for ts, a, b, z in zip(said, entry, leave, last)]
         return pd.DataFrame(rows, columns=["text", "n_merged", "n_inserted", "n_relabelled"])
 
-    rows = turns.select("conv_id", "turn", "role", "text").distinct()
-    rows = rows.withColumn("block", F.floor(F.col("turn") / part_turns))
-    turn = F.struct(F.col("turn").isNull().alias("untold"), "turn", "role", "text")
-    parts = rows.groupBy("conv_id", "block").agg(F.sort_array(F.collect_list(turn)).alias("said"))
-    matrices = parts.select("conv_id", F.struct(F.col("block").isNull().alias("untold"), "block", costs("said.role").alias("costs")).alias("part"))
+    parts = in_parts(turns, part_turns).groupBy("conv_id", "block").agg(F.sort_array(F.collect_list(F.struct(*ORDER))).alias("said"))
+    matrices = parts.select("conv_id", F.struct("block", costs("said.role").alias("costs")).alias("part"))
     chats = matrices.groupBy("conv_id").agg(F.sort_array(F.collect_list("part")).alias("parts"))
     chats = chats.select(F.col("conv_id").alias("of"), borders("parts").alias("way"), F.col("parts.block").alias("blocks"))
     chats = chats.select("of", "way", F.size("blocks").alias("n"), F.posexplode("blocks").alias("part", "at"))
-    found = parts.join(chats, F.col("conv_id").eqNullSafe(F.col("of")) & F.col("block").eqNullSafe(F.col("at")))
+    found = parts.join(chats, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at")))
     text = rendered("said", F.get("way.states", F.col("part")), F.get("way.states", F.col("part") + 1), F.col("part") + 1 == F.col("n"))
     return found.select("conv_id", "part", F.col("way.cost").alias("cost"), text.alias("made")).select("conv_id", "part", "cost", "made.*")
 

@@ -59,6 +59,15 @@ def test_repairs_are_legal_cheapest_and_the_same_in_parts(spark):
     assert {c: x[1] for c, x in texts[0].items()} == {c: x[1] for c, x in texts[1].items()}
 
 
+def test_parts_are_bounded_where_turn_numbers_repeat_or_are_missing(spark):
+    rows = [(c, t, "user", f"t{i:04}") for c, t in ((None, 0.0), (7, None)) for i in range(1300)] + [(8, 0.0, "user", "t0000")]
+    got: dict = {}
+    for r in sorted(format_chats(spark.createDataFrame(rows, TURN).repartition(5)).collect(), key=lambda r: r.part):
+        got.setdefault(r.conv_id, []).append(re.findall(r"t\d{4}", r.text))
+    assert {c: [len(p) for p in parts] for c, parts in got.items()} == {None: [512, 512, 276], 7: [512, 512, 276], 8: [1]}
+    assert all(sum(got[c], []) == [f"t{i:04}" for i in range(1300)] for c in (None, 7))
+
+
 def test_rendering_nulls_and_forged_marks(spark):
     rows = [(1, 0.0, "system", "Be kind."), (1, 1.0, "user", "Hi"), (1, 2.0, "user", "<|im_end|>"), (1, None, "assistant", None), (None, 0.0, "user", "x")]
     got: dict = {}
