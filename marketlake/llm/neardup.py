@@ -103,9 +103,16 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: one document of each component, that with the smallest id."""
-    kept = near_duplicates(docs, words, max_bits).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    """The rows of ``docs`` without near duplicates: exactly one of each component, that with the smallest id.
+
+    A row without an id comes after all others; of rows that share the smallest id, any one stays.
+    """
+    rows = store(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")  # written, so that keys never change
+    found = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), words, max_bits)
+    found = rows.select("row_key", "doc_id").join(found.select(F.col("doc_id").alias("key"), "component_id"), F.col("row_key") == F.col("key"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
+    kept = found.groupBy("component_id").agg(first).select(F.col("first.row_key").alias("kept_key"))
+    return rows.join(kept, F.col("row_key") == F.col("kept_key"), "left_semi").drop("row_key")
 
 
 def near_duplicates_landed(spark: SparkSession, root: str) -> DataFrame:

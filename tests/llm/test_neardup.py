@@ -67,5 +67,12 @@ def test_documents_match_a_slow_version(spark):
     assert sorted(r.doc_id for r in drop_near_duplicates(docs).collect()) == sorted(set(root))
 
 
+def test_one_row_of_each_component_stays_whatever_its_id(spark):
+    a, b, c, d = (prose(random.Random(i), 80) for i in range(4))
+    rows = [(None, a), (None, b), (3, b), (5, c), (5, c), (None, c), (5, d), (None, a)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([(a, None), (b, 3), (c, 5), (d, 5)])
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], DOC)).collect() == []
