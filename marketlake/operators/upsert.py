@@ -3,14 +3,12 @@
 ``upsert`` is the relational core: a full outer join on the keys with a
 presence flag, so a NULL in an update overwrites the stored value (a
 ``coalesce`` would silently keep the old one).  ``upsert_partitions`` applies
-it to a partitioned table, reading and rewriting only the partitions the
-updates touch, through Spark's dynamic partition overwrite.
+it to a stored table, reading and rewriting only the partitions the updates
+touch; any number of writers may do so at the same time.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake.operators.keys import repeated_keys
-from marketlake.sources import files
+from marketlake.sources import versions
 
 
 class RepeatedKeyError(ValueError):
@@ -65,13 +63,6 @@ def upsert(
     return joined.select(*out)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet table at ``path``, or an empty frame of ``schema``."""
-    if files.exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def upsert_newer(
     target: DataFrame,
     updates: DataFrame,
@@ -103,39 +94,6 @@ def upsert_newer(
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def _copy_over(spark: SparkSession, pending: str, path: str, schema: StructType, partition_col: str) -> None:
-    (
-        spark.read.schema(schema).parquet(pending)
-        .hint("rebalance", partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-
-
-def publish_partitions(spark: SparkSession, path: str, schema: StructType, partition_col: str, rows: DataFrame) -> None:
-    """Replace the partitions of ``path`` that ``rows`` hold, in two steps.
-
-    Overwriting deletes a stored partition before the new one is in place.  So
-    the new contents are first written whole beside the table; if the copy into
-    the table breaks off, ``finish_publishing`` repeats it.
-    """
-    pending = f"{path}__pending/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    rows.select(*schema.fieldNames()).write.partitionBy(partition_col).parquet(pending)
-    _copy_over(spark, pending, path, schema, partition_col)
-    files.delete_tree(spark, pending)
-
-
-def finish_publishing(spark: SparkSession, path: str, schema: StructType, partition_col: str) -> None:
-    """Complete a rewrite of ``path`` that a crash left between its two steps; run before reading the table."""
-    for name in files.list_subdirs(spark, f"{path}__pending"):
-        pending = f"{path}__pending/{name}"
-        if files.committed(spark, pending) and not files.exists(spark, f"{pending}.done"):
-            _copy_over(spark, pending, path, schema, partition_col)
-            files.write_text(spark, f"{pending}.done", "")
-
-
 def rewrite_partitions(
     spark: SparkSession,
     path: str,
@@ -144,23 +102,26 @@ def rewrite_partitions(
     partition_col: str,
     merge: Merge,
     touched: list | None = None,
+    order: Sequence[str] = (),
 ) -> list:
     """Merge ``updates`` into the stored partitions they touch and rewrite only those.
 
-    The touched partition values (a short list: years or days) are collected
-    so that the read of the stored table is pruned to exactly those
-    partitions; the merged rows replace them through ``publish_partitions``, so
-    that a crash loses no stored row.  Callers that already know them pass
-    ``touched``.  Returns the touched partition values.
+    The touched partition values (a short list: years or days) are collected, so
+    that only these partitions are read; callers that already know them pass
+    ``touched``.  If another writer stores one of them first, the updates are merged
+    again with what it stored.  Returns the touched partition values.
     """
-    finish_publishing(spark, path, schema, partition_col)
     if touched is None:
         touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
     if not touched:
         return []
-    stored = read_or_empty(spark, path, schema).where(F.col(partition_col).isin(touched))
-    merged = merge(stored, updates.select(*schema.fieldNames()))
-    publish_partitions(spark, path, schema, partition_col, merged)
+    values = {str(v) for v in touched}
+
+    def merged(base: versions.Version) -> DataFrame:
+        stored = versions.read(spark, path, schema, base, values.__contains__)
+        return merge(stored, updates.select(*schema.fieldNames()))
+
+    versions.rewrite(spark, path, partition_col, merged, {f"{partition_col}={v}" for v in values}, order)
     return sorted(touched)
 
 
@@ -174,6 +135,7 @@ def upsert_partitions(
     partition_col: str,
     fail_on_repeats: bool = True,
     touched: list | None = None,
+    order: Sequence[str] = (),
 ) -> list:
     """Upsert ``updates`` into the table at ``path``, rewriting touched partitions only.
 
@@ -186,5 +148,5 @@ def upsert_partitions(
     return rewrite_partitions(
         spark, path, schema, updates, partition_col,
         lambda stored, new: upsert(stored, new, keys, update_cols),
-        touched,
+        touched, order,
     )

@@ -6,8 +6,10 @@
 * ``run_eod_from_downloads``: the same from wide vendor downloads, one staged
   batch per download.
 * ``replay_price_batch``: load an already loaded batch again as the newest.
-* ``run_intraday``: merge and upsert everything staged in the minute queue,
-  drain the consumed batches and refresh the candle mart.
+* ``load_waiting``: merge staged minute bars into the minute fact; every load and
+  stream writes the fact through it.
+* ``run_intraday``: load everything staged in the minute queue, refresh the
+  candle mart and drain the queue.
 * ``load_intraday_unmerged``: the unmerged minute load; a batch repeating a
   key fails and stays staged.
 * ``refresh_candles_for_dates``: recompute only the candle partitions of
@@ -19,7 +21,7 @@ rows; each step is a distributed Spark job.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta, timezone
 
@@ -29,11 +31,11 @@ from pyspark.sql import functions as F
 from marketlake.operators import dims, facts, marts
 from marketlake.operators.keys import latest_per_key
 from marketlake.operators.reshape import normalize_dividends, wide_quotes_to_long
-from marketlake.operators.upsert import rewrite_partitions, upsert_newer, upsert_partitions
-from marketlake.sources import staging, warehouse
-from marketlake.sources.warehouse import Warehouse, read_table, with_year
+from marketlake.operators.upsert import Merge, upsert_newer, upsert_partitions
+from marketlake.sources import staging, versions, warehouse
+from marketlake.sources.warehouse import SORTED_BY, Warehouse, read_table, with_year
 
-FACT_MINUTE_VERSION = "batch_id"
+MINUTE_QUEUES = ("stg_price_intraday", "stg_topic_bars")
 
 
 @dataclass
@@ -56,15 +58,10 @@ def outcomes_frame(spark: SparkSession, outcomes: Sequence[BatchOutcome]) -> Dat
 
 # ------------------------------------------------------------------ dimensions
 
-def _append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
-
-
 def extend_dimensions(spark: SparkSession, wh: Warehouse, listings: DataFrame | None = None,
                       batch_order: tuple[str, ...] = ("staged_at", "batch_id")) -> list:
     """Add every staged symbol and date not yet in the dimensions; existing ids never change.
 
-    Only the new rows are appended, so stored rows are never rewritten.
     Returns the newly added dates.
     """
     extend_dim_symbol(spark, wh, listings, batch_order)
@@ -73,28 +70,38 @@ def extend_dimensions(spark: SparkSession, wh: Warehouse, listings: DataFrame |
 
 def extend_dim_symbol(spark: SparkSession, wh: Warehouse, listings: DataFrame | None = None,
                       batch_order: tuple[str, ...] = ("staged_at", "batch_id")) -> None:
-    """Append the staged symbols missing from the symbol dimension."""
-    staged = read_table(spark, wh, "stg_price")
-    existing = read_table(spark, wh, "dim_symbol")
-    added = dims.load_dim_symbol(staged, existing, listings, batch_order).join(
-        existing.select("symbol"), "symbol", "left_anti"
-    )
-    _append(added.select(*wh.schema("dim_symbol").fieldNames()), wh.path("dim_symbol"))
+    """Add the staged symbols missing from the symbol dimension.
+
+    If another load adds symbols at the same time, the new ones are numbered
+    again after its own, so no id is given twice.
+    """
+
+    def extended(base: versions.Version) -> DataFrame | None:
+        staged = read_table(spark, wh, "stg_price").select("symbol", *batch_order)
+        existing = versions.read(spark, wh.path("dim_symbol"), wh.schema("dim_symbol"), base)
+        if base.number and staged.select("symbol").dropna().join(existing, "symbol", "left_anti").isEmpty():
+            return None
+        return dims.load_dim_symbol(staged, existing, listings, batch_order)
+
+    versions.rewrite(spark, wh.path("dim_symbol"), None, extended)
 
 
 def extend_dim_date(spark: SparkSession, wh: Warehouse, staged: DataFrame) -> list:
-    """Append the staged dates missing from the date dimension; returns those dates.
+    """Add the staged dates missing from the date dimension; returns those dates.
 
     The list is one entry per newly quoted day, which the candle refresh uses
     to recompute exactly the days that just became calendared.
     """
-    existing = read_table(spark, wh, "dim_date")
-    added = dims.load_dim_date(staged, existing).join(existing.select("date_sk"), "date_sk", "left_anti")
-    added = added.select(*wh.schema("dim_date").fieldNames())
-    new_dates = sorted(r[0] for r in added.select("date_value").collect())
-    if new_dates:
-        _append(added.where(F.col("date_value").isin(new_dates)), wh.path("dim_date"))
-    return new_dates
+    added: list = []
+
+    def extended(base: versions.Version) -> DataFrame | None:
+        existing = versions.read(spark, wh.path("dim_date"), wh.schema("dim_date"), base)
+        new = staged.select("date_value").dropna().distinct().join(existing, "date_value", "left_anti")
+        added[:] = sorted(r[0] for r in new.select("date_value").collect())
+        return dims.load_dim_date(staged, existing) if added else None
+
+    versions.rewrite(spark, wh.path("dim_date"), None, extended)
+    return added
 
 
 # ------------------------------------------------------------------ daily load
@@ -133,7 +140,7 @@ def load_price_batch(spark: SparkSession, wh: Warehouse, batch_id: str,
     kept, _, years = _key_profile(rows, list(facts.PRICE_KEYS), (F.col("date_sk") / 10000).cast("int"))
     upsert_partitions(
         spark, wh.path("fact_price"), wh.schema("fact_price"), with_year(rows),
-        facts.PRICE_KEYS, facts.PRICE_UPDATE_COLS, "year", fail_on_repeats=False, touched=years,
+        facts.PRICE_KEYS, facts.PRICE_UPDATE_COLS, "year", fail_on_repeats=False, touched=years, order=SORTED_BY["fact_price"],
     )
     return BatchOutcome(batch_id, "price", "loaded", kept, staged_rows - kept)
 
@@ -151,17 +158,15 @@ def load_dividend_batch(spark: SparkSession, wh: Warehouse, batch_id: str,
         return BatchOutcome(batch_id, "dividend", "rejected: repeated (symbol, ex_date)", 0, total - kept)
     upsert_partitions(
         spark, wh.path("fact_dividend"), wh.schema("fact_dividend"), with_year(rows.drop("batch_id")),
-        facts.PRICE_KEYS, facts.DIVIDEND_UPDATE_COLS, "year", fail_on_repeats=False, touched=years,
+        facts.PRICE_KEYS, facts.DIVIDEND_UPDATE_COLS, "year", fail_on_repeats=False, touched=years, order=SORTED_BY["fact_dividend"],
     )
     return BatchOutcome(batch_id, "dividend", "loaded", kept, total - kept)
 
 
-def refresh_returns_mart(spark: SparkSession, wh: Warehouse) -> str:
-    """Recompute the returns mart in full and store it as a new version."""
-    df = marts.returns_daily(
-        read_table(spark, wh, "fact_price"), read_table(spark, wh, "dim_symbol"), read_table(spark, wh, "dim_date")
-    )
-    return warehouse.write_mart(spark, wh, "mv_returns_daily", df)
+def refresh_returns_mart(spark: SparkSession, wh: Warehouse) -> None:
+    """Recompute the returns mart in full and store it."""
+    warehouse.write_mart(spark, wh, "mv_returns_daily", lambda: with_year(marts.returns_daily(
+        read_table(spark, wh, "fact_price"), read_table(spark, wh, "dim_symbol"), read_table(spark, wh, "dim_date"))))
 
 
 def run_eod(
@@ -247,60 +252,79 @@ def read_price_fact(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 # -------------------------------------------------------------- intraday load
 
-def _snapshot_batches(spark: SparkSession, wh: Warehouse, pending: DataFrame) -> DataFrame | None:
-    """Fix the (batch_id, stage_run) pairs a run consumes in a small manifest table.
+def newest_batch_bars(known: DataFrame) -> DataFrame:
+    """Bars sharing a key merged within each staging batch; of several batches the newest counts."""
+    merged = facts.merge_duplicate_bars(known, ("symbol_id", "ts_utc", "batch_id"))
+    return facts.without_arrival(latest_per_key(merged, list(facts.MINUTE_KEYS), [F.col("batch_id").desc()]))
 
-    The run then reads exactly those rows through a semi join, and drains
-    exactly those batches, however many are pending and whatever is staged
-    while it runs.  Returns None when nothing is pending.
+
+def load_waiting(spark: SparkSession, wh: Warehouse, queue_name: str = "stg_price_intraday",
+                 prepare: Callable[[DataFrame], DataFrame] = newest_batch_bars, merge: Merge = facts.combine_bars,
+                 runs: Collection[str] | None = None, up_to: str | None = None) -> tuple[list[str], list]:
+    """Merge staged bars of known symbols into the minute fact; returns the writes taken and the days they touch.
+
+    Takes the waiting writes (only those in ``runs``, if given) up to the batch
+    ``up_to``.  The fact's notes tell how much of each waiting write it holds, and change
+    with its rows in one step, so a load that is repeated after a crash, or
+    runs beside another one, counts no bar twice and undoes no newer one.  The caller
+    drains the writes once everything that depends on them is done.
     """
-    path = f"{wh.root}/stg/runs/{staging.new_batch_id()}"
-    pending.select("batch_id", "stage_run").distinct().write.parquet(path)
-    manifest = spark.read.parquet(path)
-    return None if manifest.isEmpty() else manifest
-
-
-def _upsert_minute_rows(spark: SparkSession, wh: Warehouse, rows: DataFrame) -> list:
-    """Upsert bars (one per key) into the minute fact; a stored bar from a newer batch wins."""
-    rows = facts.with_bar_date(facts.without_arrival(rows))
-    return rewrite_partitions(
-        spark, wh.path("fact_price_intraday"), wh.schema("fact_price_intraday"), rows, "bar_date",
-        lambda stored, new: upsert_newer(stored, new, facts.MINUTE_KEYS, FACT_MINUTE_VERSION),
-    )
+    queue = staging.minute_queue(spark, wh, queue_name)
+    taken = [run for run in queue.waiting() if runs is None or run in runs]
+    schema = wh.schema("fact_price_intraday")
 
+    def known_rows(since: dict[str, str]) -> DataFrame:
+        return facts.with_bar_date(facts.known_symbol_bars(queue.rows(since, up_to), read_table(spark, wh, "dim_symbol")))
 
-def refresh_candle_mart(spark: SparkSession, wh: Warehouse) -> str:
-    """Recompute the candle mart in full and store it as a new version (partitioned by day)."""
-    df = marts.ohlcv_5m(
-        read_table(spark, wh, "fact_price_intraday"), read_table(spark, wh, "dim_symbol"),
-        read_table(spark, wh, "dim_date"),
-    )
-    return warehouse.write_mart(spark, wh, "mv_intraday_ohlcv_5m", df, partition_col="trade_date")
+    since = {run: done for run, (done, _) in queue.waiting().items() if run in taken}
+    days = sorted(r[0] for r in known_rows(since).select("bar_date").distinct().collect())
+    if not days:
+        return taken, []
+    names = {day.isoformat() for day in days}
+
+    def merged(base: versions.Version) -> DataFrame:
+        held, waiting = base.notes.get("held", {}), queue.waiting()
+        left = {run: max(waiting[run][0], held.get(run, "")) for run in taken if run in waiting}
+        stored = versions.read(spark, wh.path("fact_price_intraday"), schema, base, names.__contains__)
+        return merge(stored, facts.with_bar_date(prepare(known_rows(left))).select(*schema.fieldNames()))
+
+    def noted(notes: dict) -> dict:
+        waiting = {run: last for name in MINUTE_QUEUES for run, (_, last) in staging.minute_queue(spark, wh, name).waiting().items()}
+        held = {run: batch for run, batch in notes.get("held", {}).items() if run in waiting}
+        return notes | {"held": held | {run: waiting[run] if up_to is None else up_to for run in taken if run in waiting}}
+
+    versions.rewrite(spark, wh.path("fact_price_intraday"), "bar_date", merged, {f"bar_date={n}" for n in names},
+                     SORTED_BY["fact_price_intraday"], noted)
+    return taken, days
+
+
+def refresh_candle_mart(spark: SparkSession, wh: Warehouse) -> None:
+    """Recompute the candle mart in full and store it, partitioned by day."""
+    warehouse.write_mart(spark, wh, "mv_intraday_ohlcv_5m", lambda: marts.ohlcv_5m(
+        read_table(spark, wh, "fact_price_intraday"), read_table(spark, wh, "dim_symbol"), read_table(spark, wh, "dim_date")))
 
 
 def refresh_candles_for_dates(spark: SparkSession, wh: Warehouse, dates: Sequence) -> list:
-    """Recompute only the candle partitions of ``dates`` inside the current mart copy.
+    """Recompute only the candles of ``dates``; other days stay as stored.
 
     Bars of one UTC day only ever fall into candles of that day, so reading
-    the fact's partitions of those days suffices.  Other days' candles are
-    left as stored.
+    the fact's partitions of those days suffices.  Readers see each day's old
+    candles or its new ones.
     """
     dates = sorted(set(dates))
-    current = warehouse.current_version(spark, wh, "mv_intraday_ohlcv_5m")
-    if current is None:
+    path = wh.path("mv_intraday_ohlcv_5m")
+    if not versions.newest(spark, path).number:
         refresh_candle_mart(spark, wh)
         return dates
-    if not dates:
-        return []
-    fact = read_table(spark, wh, "fact_price_intraday").where(F.col("bar_date").isin(dates))
-    day_dim = read_table(spark, wh, "dim_date").where(F.col("date_value").isin(dates))
-    df = marts.ohlcv_5m(fact, read_table(spark, wh, "dim_symbol"), day_dim)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("trade_date")
-        .parquet(current)
-    )
+    names = {day.isoformat() for day in dates}
+
+    def candles(_: versions.Version) -> DataFrame:
+        day_dim = read_table(spark, wh, "dim_date").where(F.col("date_value").isin(dates))
+        fact = read_table(spark, wh, "fact_price_intraday", only=names.__contains__)
+        return marts.ohlcv_5m(fact, read_table(spark, wh, "dim_symbol"), day_dim)
+
+    if dates:
+        versions.rewrite(spark, path, "trade_date", candles, {f"trade_date={n}" for n in names}, SORTED_BY["mv_intraday_ohlcv_5m"])
     return dates
 
 
@@ -310,69 +334,55 @@ def run_intraday(
     up_to: str | None = None,
     refresh: str = "full",
 ) -> dict:
-    """Merge and upsert every pending staged minute batch, drain them, refresh candles.
-
-    The batches pending at the start of the run (optionally only those whose
-    id sorts at or before ``up_to``) are consumed whole; rows staged later
-    wait for the next run, which merges their batch again from all its rows.  Within the run, bars sharing (symbol, ts_utc) in
-    a batch are merged and the newest batch holding a key wins; against the
-    stored fact, a bar from a newer or equal batch replaces the stored one, so
-    the result does not depend on how runs split the batches.  ``refresh`` is
-    ``"full"`` (recompute the mart), ``"touched"`` (only days of the loaded
-    bars) or ``"none"``.
+    """Merge and upsert every waiting staged minute batch, refresh candles, drain the queue.
+
+    What waits at the start of the run (optionally only batches whose id sorts
+    at or before ``up_to``) is loaded.  Bars sharing (symbol, ts_utc) in a batch are
+    merged, also with those that an earlier run loaded from the same batch, and
+    the newest batch holding a key wins, so the result does not depend on how
+    runs split the staged rows.  ``refresh`` is ``"full"`` (recompute the
+    mart), ``"touched"`` (only days of the loaded bars) or ``"none"``.
     """
-    pending = staging.pending_minute_bars(spark, wh, up_to)
-    manifest = _snapshot_batches(spark, wh, pending)
-    touched: list = []
-    batch_ids = []
-    if manifest is not None:
-        taken = staging.staged_with_earlier_writes(spark, wh, manifest)
-        known = facts.known_symbol_bars(taken, read_table(spark, wh, "dim_symbol"))
-        merged = facts.merge_duplicate_bars(known, ("symbol_id", "ts_utc", "batch_id"))
-        newest = latest_per_key(merged, list(facts.MINUTE_KEYS), [F.col("batch_id").desc()])
-        touched = _upsert_minute_rows(spark, wh, newest)
-        staging.drain_staging(wh, manifest)
-        batch_ids = manifest.select("batch_id").distinct()
+    taken, touched = load_waiting(spark, wh, up_to=up_to)
     if refresh == "full":
         refresh_candle_mart(spark, wh)
     elif refresh == "touched":
         refresh_candles_for_dates(spark, wh, touched)
-    return {"batches": batch_ids, "touched_dates": touched}
+    staging.minute_queue(spark, wh).drain(taken, up_to)
+    return {"writes": taken, "touched_dates": touched}
 
 
 def load_intraday_unmerged(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Unmerged minute load of every pending batch; returns one outcome row per batch.
+    """Unmerged minute load of every waiting batch; returns one outcome row per batch.
 
     A batch holding some known-symbol (symbol, ts_utc) twice, exact repeats
     included, fails: it loads nothing and stays staged.  Every other batch
     replaces the stored bars of its keys whole and is drained, unknown
     symbols included.  All batches are decided in one pass over the queue.
     """
-    pending = staging.pending_minute_bars(spark, wh)
-    dim_symbol = read_table(spark, wh, "dim_symbol")
-    manifest = _snapshot_batches(spark, wh, pending)
-    if manifest is None:
-        return outcomes_frame(spark, [])
-    taken = pending.join(manifest, ["batch_id", "stage_run"], "left_semi")
-    failed = facts.failed_unmerged_batches(taken, dim_symbol)
-    ok = manifest.join(failed, "batch_id", "left_anti")
-    rows = facts.known_symbol_bars(taken.join(ok, ["batch_id", "stage_run"], "left_semi"), dim_symbol)
-    newest = latest_per_key(rows, list(facts.MINUTE_KEYS), [F.col("batch_id").desc()])
-    _upsert_minute_rows(spark, wh, newest.select(*facts.FACT_MINUTE.fieldNames(), "batch_id"))
-    staging.drain_staging(wh, ok)
-    status = F.when(F.col("_failed").isNull(), F.lit("loaded")).otherwise(
-        F.lit("failed: repeated (symbol, ts_utc)")
-    )
-    loaded = F.when(F.col("_failed").isNull(), F.col("_known")).otherwise(0)
-    counts = taken.join(dim_symbol.select("symbol", "symbol_id"), "symbol", "left").groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("_all"), F.count("symbol_id").alias("_known"))
-    return (
-        counts.join(failed.withColumn("_failed", F.lit(True)), "batch_id", "left")
-        .select(
-            "batch_id", F.lit("minute").alias("kind"), status.alias("status"),
-            loaded.cast("bigint").alias("rows"), (F.col("_all") - loaded).cast("bigint").alias("dropped"),
-        )
-    )
+    queue, dim_symbol = staging.minute_queue(spark, wh), read_table(spark, wh, "dim_symbol")
+    waiting = queue.pending()
+    counts = waiting.join(dim_symbol.select("symbol", "symbol_id"), "symbol", "left").groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("staged"), F.count("symbol_id").alias("known"))
+    failed = facts.failed_unmerged_batches(waiting, dim_symbol).withColumn("failed", F.lit(True))
+    # Stored, since the load changes what it is computed from.
+    report = f"{wh.root}/stg/reports/{staging.new_batch_id()}"
+    loaded = F.when(F.col("failed").isNull(), F.col("known")).otherwise(0)
+    counts.join(failed, "batch_id", "left").select(
+        "batch_id", F.lit("minute").alias("kind"),
+        F.when(F.col("failed").isNull(), "loaded").otherwise("failed: repeated (symbol, ts_utc)").alias("status"),
+        loaded.cast("bigint").alias("rows"), (F.col("staged") - loaded).cast("bigint").alias("dropped"),
+    ).write.parquet(report)
+    outcomes = spark.read.parquet(report)
+    good = queue.set_aside(outcomes.where("status <> 'loaded'"))
+
+    def newest(known: DataFrame) -> DataFrame:
+        return facts.without_arrival(latest_per_key(known, list(facts.MINUTE_KEYS), [F.col("batch_id").desc()]))
+
+    taken, _ = load_waiting(spark, wh, prepare=newest, runs=good,
+                            merge=lambda stored, new: upsert_newer(stored, new, facts.MINUTE_KEYS, "batch_id"))
+    queue.drain(taken)
+    return outcomes
 
 
 def read_minute_fact(spark: SparkSession, wh: Warehouse) -> DataFrame:

@@ -23,7 +23,7 @@ from marketlake.operators.reshape import normalize_dividends, normalize_minute_b
 from marketlake.plans import jobs
 from marketlake.plans.warehouse_sql import DAILY_CTES, INTRADAY_CTES
 from marketlake.session import new_run_dir
-from marketlake.sources import landed, staging, warehouse
+from marketlake.sources import landed, staging, versions, warehouse
 from marketlake.sources.warehouse import Warehouse, read_table
 
 def _warehouse(spark: SparkSession, label: str) -> Warehouse:
@@ -163,10 +163,10 @@ def keyed_upsert(spark: SparkSession, root: str) -> DataFrame:
     upsert.check_unique(updates, keys, "update batch")
 
     path = f"{new_run_dir(spark, 'keyed_upsert')}/quotes"
-    _with_year(target_rows).write.partitionBy("year").parquet(path)
-    schema = spark.read.parquet(path).schema
+    versions.replace_partitions(_with_year(target_rows), path, "year")
+    schema = _with_year(target_rows).schema
     upsert.upsert_partitions(spark, path, schema, _with_year(updates), keys, cols[2:], "year")
-    return spark.read.parquet(path).select(*cols)
+    return versions.read(spark, path, schema).select(*cols)
 
 
 def _with_year(df: DataFrame) -> DataFrame:
@@ -232,13 +232,11 @@ STAGE_MINUTE_BARS_SQL = "SELECT batch_id, count(*) AS rows FROM minute_polls GRO
 def drain_staging(spark: SparkSession, root: str) -> DataFrame:
     """Stage every raw poll, drain the batches up to the middle one, return what is left."""
     polls = landed.read_landed(spark, root, "minute_polls")
-    staged = polls.withColumn("stage_run", F.lit("landed"))
-    run = new_run_dir(spark, "drain_staging")
-    stg, log = f"{run}/stg_minute_polls", f"{run}/stg_minute_polls_consumed"
-    staging.write_batches(staged, stg)
-    middle = middle_minute_batch(polls)
-    staging.mark_consumed(log, staging.pending_rows(spark, stg, log, staged.schema, up_to=middle))
-    return staging.pending_rows(spark, stg, log, staged.schema).select(*polls.columns)
+    schema = polls.withColumn("stage_run", F.lit("landed")).schema
+    queue = staging.Queue(spark, f"{new_run_dir(spark, 'drain_staging')}/stg_minute_polls", schema)
+    queue.put(polls, "landed")
+    queue.drain(["landed"], up_to=middle_minute_batch(polls))
+    return queue.pending().select(*polls.columns)
 
 
 DRAIN_STAGING_SQL = """

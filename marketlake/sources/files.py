@@ -6,8 +6,15 @@ stores), because they go through the session's Hadoop configuration.
 
 from __future__ import annotations
 
+import threading
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_made: set[str] = set()  # folders that this process has written and may remove
+_naming = threading.Lock()
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -40,14 +47,35 @@ def committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing it if present."""
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` that are not hidden, sorted; [] if absent."""
     fs, jpath = _fs(spark, path)
-    out = fs.create(jpath, True)
+    if not fs.exists(jpath):
+        return []
+    names = (st.getPath().getName() for st in fs.listStatus(jpath) if st.isFile())
+    return sorted(n for n in names if not n.startswith((".", "_")))
+
+
+def write_new(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file whole; False, and no change, if there is one of this name."""
+    jvm, (fs, target) = spark.sparkContext._jvm, _fs(spark, path)
+    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    never_replace = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        with _naming:  # local file systems first look, then rename
+            context.rename(draft, target, never_replace)
+        return True
+    except Py4JJavaError as error:
+        fs.delete(draft, False)
+        if "FileAlreadyExistsException" not in str(error.java_exception.getClass()):
+            raise
+        return False
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -69,11 +97,22 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def delete_tree(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created (callers pass only paths they made)."""
+def made(path: str) -> None:
+    """Remember a folder that this process has written."""
+    _made.add(path)
+
+
+def is_made(path: str) -> bool:
+    return path in _made
+
+
+def delete_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process has written, or one inside it; refuses any other."""
+    if path not in _made and path.rpartition("/")[0] not in _made:
+        raise PermissionError(f"{path} was not written by this process")
     fs, jpath = _fs(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
+    fs.delete(jpath, True)
+    _made.discard(path)
 
 
 def mkdirs(spark: SparkSession, path: str) -> None:

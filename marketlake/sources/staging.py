@@ -1,25 +1,26 @@
-"""Staging writers and the minute-bar staging queue.
+"""Staging writers and the queues of staged minute bars.
 
-Staging tables are append-only and partitioned by ``batch_id``.  Writing a
-batch uses dynamic partition overwrite on that batch's partition, so
-re-staging the same batch after a failure replaces it instead of doubling it.
+Daily staging tables are partitioned by ``batch_id``: staging a batch again replaces it.
 
-The minute-bar queue is drained logically: what a load consumed is appended to
-a log as pairs of batch and write (``stage_run``), and readers of the queue skip
-those pairs.  Rows that a later write adds to a drained batch are therefore still
-pending, and nothing staged is ever lost to a delete racing a write.
+Minute bars are staged write by write.  Each write is a partition of its own, so a
+repeated or broken write never touches the rows of another, and the table's notes list the
+writes that are still to be loaded.  A load opens only these, however long the
+history of staged writes is.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from marketlake.sources import warehouse
+from marketlake.sources import versions
 from marketlake.sources.warehouse import Warehouse
 
 
@@ -28,21 +29,9 @@ def new_batch_id() -> str:
     return str(uuid.uuid4())
 
 
-def write_batches(df: DataFrame, path: str, partition_cols: Sequence[str] = ("batch_id",)) -> None:
-    """Append rows to a staging table partitioned by batch (idempotent per partition).
-
-    The rebalance hint lets AQE group rows by batch before the write, so a
-    batch lands in few files instead of one file per task and batch, while a
-    batch holding a large share of the rows (a back-history load) is split
-    over several tasks instead of one.
-    """
-    (
-        df.hint("rebalance", *partition_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+def write_batches(df: DataFrame, path: str, partition_col: str = "batch_id") -> None:
+    """Store whole batches in a staging table; a batch stored before is replaced."""
+    versions.replace_partitions(df, path, partition_col)
 
 
 def stamp_batch(df: DataFrame, batch_id: str | None, source: str, **extra) -> tuple[DataFrame, str]:
@@ -98,98 +87,112 @@ def stage_dividends(
     return batch_id
 
 
-def stage_minute_bars(
-    spark: SparkSession, wh: Warehouse, bars: DataFrame, stage_run: str | None = None
-) -> DataFrame:
-    """Append normalised minute bars, repeats included, each in its own batch_id.
+# ----------------------------------------------------- minute staging queues
 
-    ``stage_run`` names this write (a stream passes its micro-batch id, so a
-    replay rewrites the same rows instead of adding them again).  Returns the
-    rows appended per batch, counted in the same pass that writes them (an
-    observed metric per batch would need one metric per batch id, so the
-    counts are a small aggregate of the written rows instead).  Empty input
-    writes nothing and returns no rows.
-    """
-    stage_run = stage_run or new_batch_id()
-    schema = wh.schema("stg_price_intraday")
-    rows = bars.withColumn("stage_run", F.lit(stage_run)).select(*schema.fieldNames())
-    if rows.isEmpty():
-        return spark.createDataFrame([], "batch_id string, rows bigint")
-    append_to_batches(spark, rows, wh.path("stg_price_intraday"), schema, stage_run)
-    return rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
-
-
-def append_to_batches(spark: SparkSession, rows: DataFrame, path: str, schema, stage_run: str) -> None:
-    """Append ``rows`` (all from one write, ``stage_run``) to a batch-partitioned table.
-
-    Each touched batch folder is rewritten as the rows other writes staged in
-    it plus this write's rows.  That content does not depend on whether this
-    write already ran, so replaying a micro-batch after a failure neither
-    repeats nor loses rows, and other writes' rows of the same batch stay.
-    """
-    touched = [r[0] for r in rows.select("batch_id").distinct().collect()]
-    others = _read(spark, path, schema).where(
-        F.col("batch_id").isin(touched) & (F.col("stage_run") != F.lit(stage_run))
-    )
-    write_batches(rows.unionByName(others), path)
+def _taken(since: dict[str, str]) -> Column:
+    """Whether a row's batch sorts no later than the one that ``since`` gives for its write."""
+    return reduce(lambda a, b: a | b, [(F.col("stage_run") == run) & (F.col("batch_id") <= batch) for run, batch in since.items() if batch], F.lit(False))
 
 
-# ----------------------------------------------------- minute staging queue
+@dataclass(frozen=True)
+class Queue:
+    """A staging table partitioned by ``stage_run``, whose notes tell what is still to be loaded.
 
-def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    from marketlake.sources import files
+    ``waiting`` in the notes maps a write to two batch ids: the last one taken
+    from it ("" at first) and the last one it holds.  Batches are taken in text order.
+    """
 
-    if files.exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def put(self, rows: DataFrame, run: str) -> None:
+        """Stage ``rows`` as the write ``run``; a write of that name is never staged twice, and an empty one not at all."""
+        if f"stage_run={run}" in versions.newest(self.spark, self.path).parts or rows.isEmpty():
+            return
+        rows = rows.withColumn("stage_run", F.lit(run)).select(*self.schema.fieldNames())
+        last = rows.agg(F.max("batch_id")).first()[0]
+        versions.replace_partitions(rows, self.path, "stage_run", ("batch_id",),
+                                    lambda n: n | {"waiting": n.get("waiting", {}) | {run: ["", last]}})
+
+    def waiting(self) -> dict[str, list[str]]:
+        return versions.newest(self.spark, self.path).notes.get("waiting", {})
+
+    def rows(self, since: dict[str, str], up_to: str | None = None) -> DataFrame:
+        """Rows of the writes in ``since`` whose batch sorts after the one given for the write, and not after ``up_to``."""
+        found = versions.read(self.spark, self.path, self.schema, only=since.__contains__).where(~_taken(since))
+        return found if up_to is None else found.where(F.col("batch_id") <= up_to)
+
+    def pending(self, up_to: str | None = None) -> DataFrame:
+        """Staged rows that are still to be loaded."""
+        return self.rows({run: taken for run, (taken, _) in self.waiting().items()}, up_to)
+
+    def drain(self, runs: Collection[str], up_to: str | None = None) -> None:
+        """Take the batches of ``runs`` up to ``up_to`` (all if None) off the queue, whatever symbols their rows hold."""
+
+        def without(notes: dict) -> dict:
+            left = {}
+            for run, (taken, last) in notes.get("waiting", {}).items():
+                now = max(taken, last if up_to is None else up_to) if run in runs else taken
+                if now < last:
+                    left[run] = [now, last]
+            return notes | {"waiting": left}
+
+        versions.note(self.spark, self.path, without)
+
+    def set_aside(self, batches: DataFrame) -> list[str]:
+        """Part the waiting rows of ``batches`` (batch_id) from the rest; returns the waiting writes without any.
+
+        A write that holds both is stored again as two.
+        """
+        waiting = self.waiting()
+        staged = versions.read(self.spark, self.path, self.schema, only=waiting.__contains__)
+        marked = staged.join(batches.select("batch_id", F.lit(True).alias("_listed")), "batch_id", "left")
+        aside = F.col("_listed").isNotNull() & ~_taken({run: done for run, (done, _) in waiting.items()})
+        marked = marked.withColumn("_aside", aside)
+        ends = {(r.stage_run, r._aside): r.last for r in marked.groupBy("stage_run", "_aside").agg(F.max("batch_id").alias("last")).collect()}
+        both = [run for run in waiting if (run, True) in ends and (run, False) in ends]
+        if both:
+            name = F.when(F.col("_aside"), F.concat("stage_run", F.lit("-aside"))).otherwise(F.col("stage_run"))
+            rows = marked.where(F.col("stage_run").isin(both)).withColumn("stage_run", name).select(*self.schema.fieldNames())
+            ahead = {run: [waiting[run][0], ends[run, False]] for run in both} | {f"{run}-aside": ["", ends[run, True]] for run in both}
+            versions.replace_partitions(rows, self.path, "stage_run", ("batch_id",), lambda n: n | {"waiting": n["waiting"] | ahead})
+        return [run for run in waiting if (run, False) in ends]
+
+    def expire(self, up_to: str) -> None:
+        """Remove the loaded batches up to ``up_to`` from storage for good; what is still to be loaded stays."""
+
+        def rest(base: versions.Version) -> DataFrame:
+            waiting = {run: done for run, (done, _) in base.notes.get("waiting", {}).items()}
+            staged = versions.read(self.spark, self.path, self.schema, base, only=old.__contains__)
+            still_open = F.col("stage_run").isin(list(waiting)) & ~_taken(waiting)
+            return staged.where((F.col("batch_id") > up_to) | still_open)
+
+        staged = versions.read(self.spark, self.path, self.schema)
+        old = {r.stage_run for r in staged.groupBy("stage_run").agg(F.min("batch_id").alias("first")).where(F.col("first") <= up_to).collect()}
+        if old:
+            versions.rewrite(self.spark, self.path, "stage_run", rest, {f"stage_run={run}" for run in old}, ("batch_id",))
+        versions.expire(self.spark, self.path)
+
+
+def minute_queue(spark: SparkSession, wh: Warehouse, name: str = "stg_price_intraday") -> Queue:
+    return Queue(spark, wh.path(name), wh.schema(name))
 
 
-def pending_rows(
-    spark: SparkSession, staging_path: str, log_path: str, schema, up_to: str | None = None
+def stage_minute_bars(
+    spark: SparkSession, wh: Warehouse, bars: DataFrame, stage_run: str | None = None
 ) -> DataFrame:
-    """Rows of a batch-partitioned staging table whose (batch_id, stage_run) is not in the drain log.
+    """Append normalised minute bars, repeats included, as one write.
 
-    With ``up_to``, only batches whose id sorts at or before it (text order).
+    ``stage_run`` names this write (a stream passes its micro-batch id, so a
+    replay does not add the rows again).  Returns the rows appended per
+    batch, read back from staging.  Empty input writes nothing and returns no rows.
     """
-    staged = _read(spark, staging_path, schema)
-    if up_to is not None:
-        staged = staged.where(F.col("batch_id") <= F.lit(up_to))
-    done = _read(spark, log_path, warehouse.CONSUMED).select("batch_id", "stage_run").distinct()
-    return staged.join(done, ["batch_id", "stage_run"], "left_anti").select(*schema.fieldNames())
-
-
-def mark_consumed(log_path: str, consumed: DataFrame, run_id: str | None = None) -> None:
-    """Append the (batch_id, stage_run) pairs of ``consumed`` to the drain log, whatever symbols their rows hold."""
-    log = consumed.select("batch_id", "stage_run").distinct().withColumns(
-        {"consumed_at": F.current_timestamp(), "run_id": F.lit(run_id or new_batch_id())}
-    ).select(*warehouse.CONSUMED.fieldNames())
-    log.write.mode("append").parquet(log_path)
+    queue, run = minute_queue(spark, wh), stage_run or new_batch_id()
+    queue.put(bars, run)
+    return queue.rows({run: ""}).groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def pending_minute_bars(spark: SparkSession, wh: Warehouse, up_to: str | None = None) -> DataFrame:
-    """Staged minute bars of the warehouse not yet consumed."""
-    return pending_rows(
-        spark,
-        wh.path("stg_price_intraday"),
-        wh.path("stg_price_intraday_consumed"),
-        wh.schema("stg_price_intraday"),
-        up_to,
-    )
-
-
-def staged_with_earlier_writes(spark: SparkSession, wh: Warehouse, taken: DataFrame) -> DataFrame:
-    """The staged bars of the pairs in ``taken`` and those that earlier runs drained from the same batches.
-
-    A batch that gains rows after its load is merged again from all of them.
-    """
-    schema = wh.schema("stg_price_intraday")
-    drained = _read(spark, wh.path("stg_price_intraday_consumed"), warehouse.CONSUMED)
-    drained = drained.join(taken.select("batch_id").distinct(), "batch_id", "left_semi")
-    pairs = taken.select("batch_id", "stage_run").union(drained.select("batch_id", "stage_run")).distinct()
-    staged = _read(spark, wh.path("stg_price_intraday"), schema)
-    return staged.join(pairs, ["batch_id", "stage_run"], "left_semi").select(*schema.fieldNames())
-
-
-def drain_staging(wh: Warehouse, consumed: DataFrame, run_id: str | None = None) -> None:
-    """Drain consumed (batch_id, stage_run) pairs from the warehouse's staging queue."""
-    mark_consumed(wh.path("stg_price_intraday_consumed"), consumed, run_id)
+    """Staged minute bars of the warehouse that are still to be loaded."""
+    return minute_queue(spark, wh).pending(up_to)

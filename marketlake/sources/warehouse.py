@@ -1,28 +1,23 @@
-"""Warehouse layout on plain Parquet, and the versioned mart store.
-
-Layout under one root folder::
-
-    stg/stg_price/batch_id=...           staged daily quotes
-    stg/stg_dividend/batch_id=...        staged dividends
-    stg/stg_price_intraday/batch_id=...  staged minute bars
-    stg/stg_price_intraday_consumed/     batches already loaded (the drain log)
-    dim/dim_symbol, dim/dim_date         insert-only dimensions
-    fact/fact_price/year=...             daily prices, keyed (symbol_id, date_sk)
-    fact/fact_dividend/year=...          dividends, keyed (symbol_id, date_sk)
-    fact/fact_price_intraday/bar_date=.. minute bars, keyed (symbol_id, ts_utc)
-    mart/<name>/v=<version>/             complete copies of a stored mart
-
-Facts are partitioned by time so that an upsert rewrites only the years or
-days its batch touches.  A mart refresh writes a new version folder beside
-the current one; readers always take the newest version whose write has
-committed, so they see the whole previous copy or the whole new one.
+"""Warehouse layout: versioned Parquet tables under one root folder.
+
+* ``stg/stg_price``, ``stg/stg_dividend``: staged daily quotes and dividends, by ``batch_id``
+* ``stg/stg_price_intraday``, ``stg/stg_topic_bars``: staged minute bars, by the write that staged them
+* ``dim/dim_symbol``, ``dim/dim_date``: insert-only dimensions
+* ``fact/fact_price``, ``fact/fact_dividend``: keyed (symbol_id, date_sk), by year
+* ``fact/fact_price_intraday``: minute bars, keyed (symbol_id, ts_utc), by day
+* ``mart/<name>``: stored marts
+
+Facts are partitioned by time, so that an upsert rewrites only the years or days
+its batch touches, and sorted by symbol and time within a partition, so that a
+read of one symbol skips most pages.  Readers of any table see the newest complete
+version (see ``marketlake.sources.versions``).
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,37 +25,24 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 
 from marketlake.operators import marts
 from marketlake import schemas
-from marketlake.sources import files
-
-CONSUMED = StructType(
-    [
-        StructField("batch_id", StringType(), False),
-        StructField("stage_run", StringType(), True),
-        StructField("consumed_at", TimestampType(), True),
-        StructField("run_id", StringType(), True),
-    ]
-)
-
+from marketlake.sources import versions
 
 def _with(schema: StructType, name: str, dtype) -> StructType:
     return StructType(schema.fields + [StructField(name, dtype, True)])
 
 
-# name -> (relative path, schema as stored, partition column(s) or None).
-# Minute staging rows also record ``stage_run``, the write that staged them (a
+# name -> (relative path, schema as stored, partition column or None).
+# Minute staging is partitioned by ``stage_run``, the write that staged the rows (a
 # stream's micro-batch or a batch run): a stream can deliver one poll batch
-# across several micro-batches, and a replayed write replaces only its own
-# rows of the batches it touches.
-TABLES: dict[str, tuple[str, StructType, str | tuple[str, ...] | None]] = {
+# across several micro-batches.
+TABLES: dict[str, tuple[str, StructType, str | None]] = {
     "stg_price": ("stg/stg_price", schemas.STG_PRICE, "batch_id"),
     "stg_dividend": ("stg/stg_dividend", schemas.STG_DIVIDEND, "batch_id"),
     "stg_price_intraday": (
         "stg/stg_price_intraday",
         _with(schemas.STG_MINUTE, "stage_run", StringType()),
-        "batch_id",
+        "stage_run",
     ),
-    "stg_price_intraday_consumed": ("stg/stg_price_intraday_consumed", CONSUMED, None),
-    "stg_topic_bars_consumed": ("stg/stg_topic_bars_consumed", CONSUMED, None),
     "stg_topic_bars": (
         "stg/stg_topic_bars",
         StructType(
@@ -72,7 +54,7 @@ TABLES: dict[str, tuple[str, StructType, str | tuple[str, ...] | None]] = {
             + [f for f in schemas.STG_MINUTE.fields if f.name not in ("arrived_at",)]
             + [StructField("stage_run", StringType(), True)]
         ),
-        "batch_id",
+        "stage_run",
     ),
     "quarantine_messages": (
         "stg/quarantine_messages",
@@ -113,6 +95,15 @@ MARTS: dict[str, StructType] = {
 }
 
 
+# Stored marts that are split by a column; the others are one partition.
+MART_PARTITIONS = {"mv_returns_daily": "year", "mv_intraday_ohlcv_5m": "trade_date"}
+# Order of the rows within a partition.
+SORTED_BY = {
+    "fact_price": ("symbol_id", "date_sk"), "fact_dividend": ("symbol_id", "date_sk"), "fact_price_intraday": ("symbol_id", "ts_utc"),
+    "mv_returns_daily": ("symbol", "trade_date"), "mv_intraday_ohlcv_5m": ("symbol", "ts_5m"),
+}
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A warehouse rooted at ``root`` (a folder shared by all executors)."""
@@ -129,26 +120,18 @@ class Warehouse:
     def schema(self, name: str) -> StructType:
         return TABLES[name][1] if name in TABLES else MARTS[name]
 
-    def partition_cols(self, name: str) -> tuple[str, ...]:
-        part = TABLES[name][2] if name in TABLES else None
-        if part is None:
-            return ()
-        return (part,) if isinstance(part, str) else tuple(part)
+    def partition_col(self, name: str) -> str | None:
+        return TABLES[name][2] if name in TABLES else MART_PARTITIONS.get(name)
 
 
 def create_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """Declare every relation: create its folder where none exists.
+    """Declare every relation: each table reads as an empty one of its schema until it is written.
 
-    The schemas are declared in ``TABLES`` and applied on every read, so an
-    empty folder reads as an empty table of the right shape.  Existing tables
-    are left as they are, so this is safe to run before every load.  Each
-    table is also registered as a temporary view under its name.
+    Existing tables are left as they are, so this is safe to run before every
+    load.  Each table is also registered as a temporary view under its name.
     """
     wh = Warehouse(root)
     for name in TABLES:
-        path = wh.path(name)
-        if not files.exists(spark, path):
-            files.mkdirs(spark, path)
         read_table(spark, wh, name).createOrReplaceTempView(name)
     return wh
 
@@ -156,67 +139,56 @@ def create_warehouse(spark: SparkSession, root: str) -> Warehouse:
 def describe_warehouse(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """One row per declared relation: name, kind, path, partition column, columns."""
     rows = []
-    for name, (_, schema, part) in TABLES.items():
-        kind = name.split("_", 1)[0]
-        rows.append((name, kind, wh.path(name), ", ".join(wh.partition_cols(name)) or None,
-                     ", ".join(schema.fieldNames())))
-    for name, schema in MARTS.items():
-        rows.append((name, "mart", wh.path(name), None, ", ".join(schema.fieldNames())))
+    for name in (*TABLES, *MARTS):
+        kind = name.split("_", 1)[0] if name in TABLES else "mart"
+        rows.append((name, kind, wh.path(name), wh.partition_col(name), ", ".join(wh.schema(name).fieldNames())))
     return spark.createDataFrame(
         rows, "relation string, kind string, path string, partitioned_by string, columns string"
     )
 
 
-def read_table(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
-    """A stored table with its declared schema (empty if never written).
+def read_table(spark: SparkSession, wh: Warehouse, name: str, only: Callable[[str], bool] | None = None) -> DataFrame:
+    """The newest version of a stored table or mart with its declared schema (empty if never written).
 
-    Tables are checked by existence, not by a ``_SUCCESS`` marker: writes with
-    dynamic partition overwrite replace partitions without leaving one.
+    ``only`` picks partitions by their value as text; no other file is listed or opened.
     """
-    path, schema = wh.path(name), wh.schema(name)
-    if files.exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
-# ------------------------------------------------------------- mart versions
+    return versions.read(spark, wh.path(name), wh.schema(name), only=only)
 
-def new_version() -> str:
-    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
+# --------------------------------------------------------------------- marts
 
-def current_version(spark: SparkSession, wh: Warehouse, name: str) -> str | None:
-    """The newest committed version folder of a mart, or None."""
-    base = wh.path(name)
-    for folder in reversed(files.list_subdirs(spark, base)):
-        if folder.startswith("v=") and files.committed(spark, f"{base}/{folder}"):
-            return f"{base}/{folder}"
-    return None
+def write_mart(spark: SparkSession, wh: Warehouse, name: str, make: Callable[[], DataFrame]) -> None:
+    """Store what ``make`` computes as the new content of a mart.
 
-
-def write_mart(
-    spark: SparkSession, wh: Warehouse, name: str, df: DataFrame, partition_col: str | None = None
-) -> str:
-    """Write ``df`` as a new complete version of a mart; returns its folder.
-
-    The new copy is written beside the old one.  Readers switch to it only
-    when Spark's job commit marks it complete, so until then they keep
-    reading the previous copy.
+    Until it is complete, readers keep the previous copy.  If another refresh
+    finishes first, ``make`` is called again, so the mart never falls back
+    behind tables that were loaded meanwhile.
     """
-    target = f"{wh.path(name)}/v={new_version()}"
-    writer = df.write.mode("errorifexists")
-    if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(target)
-    return target
+    versions.rewrite(spark, wh.path(name), wh.partition_col(name), lambda _: make(), order=SORTED_BY.get(name, ()))
 
 
 def read_mart(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
     """The current copy of a mart (empty with its schema if never refreshed)."""
-    version = current_version(spark, wh, name)
-    if version is None:
-        return spark.createDataFrame([], MARTS[name])
-    return spark.read.schema(MARTS[name]).parquet(version).select(*MARTS[name].fieldNames())
+    return read_table(spark, wh, name)
+
+
+def recent_bars(spark: SparkSession, wh: Warehouse, as_of: datetime | None = None, minutes: int = 30) -> tuple[DataFrame, datetime | None]:
+    """The stored days that can hold bars of the ``minutes`` before ``as_of``, and that instant.
+
+    By default it is that of the newest stored bar.  Only these days' files are
+    listed, however long the history is.
+    """
+    if as_of is None:
+        days = [part.partition("=")[2] for part in versions.newest(spark, wh.path("fact_price_intraday")).parts]
+        last = read_table(spark, wh, "fact_price_intraday", only=lambda day: day == max(days))
+        newest = last.agg((F.unix_micros(F.max("ts_utc"))).alias("at")).first().at
+        if newest is None:
+            return last, None
+        as_of = datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=newest)
+    elif as_of.tzinfo is None:
+        as_of = as_of.astimezone(timezone.utc)  # as Spark reads it: in the zone of the process
+    first = (as_of - timedelta(minutes=minutes)).astimezone(timezone.utc).date().isoformat()
+    return read_table(spark, wh, "fact_price_intraday", only=lambda day: day >= first), as_of
 
 
 def register_marts(spark: SparkSession, wh: Warehouse, as_of: datetime | None = None) -> None:
@@ -235,13 +207,17 @@ def register_marts(spark: SparkSession, wh: Warehouse, as_of: datetime | None =
     symbols, dates = read_table(spark, wh, "dim_symbol"), read_table(spark, wh, "dim_date")
     marts.price_daily(read_table(spark, wh, "fact_price"), symbols, dates).createOrReplaceTempView("vw_price_daily")
     marts.dividend_daily(read_table(spark, wh, "fact_dividend"), symbols, dates).createOrReplaceTempView("vw_dividend_daily")
-    marts.intraday_last_30m(read_table(spark, wh, "fact_price_intraday"), symbols, as_of).createOrReplaceTempView("vw_intraday_last_30m")
+    bars, as_of = recent_bars(spark, wh, as_of)
+    marts.intraday_last_30m(bars, symbols, as_of).createOrReplaceTempView("vw_intraday_last_30m")
 
 
-def read_mart_slice(spark: SparkSession, wh: Warehouse, query: str, **params) -> DataFrame:
-    """Run a dashboard SQL query with named parameters over the current marts."""
-    register_marts(spark, wh)
-    return spark.sql(query, args=params)
+def read_mart_slice(spark: SparkSession, wh: Warehouse, query: str, as_of: datetime | None = None, **params) -> DataFrame:
+    """Run a dashboard SQL query with named parameters over the current marts.
+
+    ``as_of`` sets the instant of the trailing window and is a parameter too.
+    """
+    register_marts(spark, wh, as_of)
+    return spark.sql(query, args=params | ({"as_of": as_of} if ":as_of" in query else {}))
 
 
 # ------------------------------------------------------------- year helpers

@@ -5,14 +5,10 @@ checkpoint folder it is given, so a stopped or failed query resumes after the
 last committed micro-batch.  Sinks are either Spark's exactly-once file sink
 or ``foreachBatch`` writers whose effects are idempotent per micro-batch:
 
-* staging writes go to a sub-folder named after the micro-batch and replace
-  it on replay;
-* bar upserts keep a version per key (batch id or arrival sequence), so
-  re-applying a micro-batch changes nothing;
-* the one non-idempotent merge, combining rows of the same staging batch that
-  arrive in different micro-batches, first writes its result to a pending
-  folder for the micro-batch and only then swaps it in, so a replay re-applies
-  the same result instead of combining twice.
+* each micro-batch is staged as a write named after it, which is never staged twice;
+* the minute fact's notes tell which staged writes it holds, so a replayed
+  micro-batch is not loaded again, and loads and other streams may write the fact
+  at the same time.
 
 ``trigger`` defaults to ``availableNow`` (process what is there, then stop);
 pass ``{"processingTime": "60 seconds"}`` to poll like the live feed.
@@ -30,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlake.operators import dashboard, facts, marts
 from marketlake.operators.keys import latest_per_key
 from marketlake.operators.reshape import normalize_minute_bars
-from marketlake.operators.upsert import rewrite_partitions, upsert, upsert_newer
+from marketlake.operators.upsert import upsert, upsert_newer
 from marketlake.plans import jobs as batch_jobs
 from marketlake.sources import files, staging, warehouse
 from marketlake.sources.warehouse import Warehouse, read_table
@@ -71,49 +67,6 @@ def stream_runs(spark: SparkSession, checkpoint: str) -> Callable[[int], str]:
     return name
 
 
-class PendingPublisher:
-    """Publishes one micro-batch's rewritten partitions in two steps.
-
-    The new partition contents are first written whole to a pending folder
-    named after the micro-batch, then copied over the table with dynamic
-    partition overwrite.  If the micro-batch is replayed, a committed pending
-    folder is copied again rather than recomputed from the already updated
-    table.  Pending folders this publisher made are removed once a later
-    micro-batch starts, since by then the earlier one is committed.
-    """
-
-    def __init__(self, spark: SparkSession, pending_root: str, run_name: Callable[[int], str]):
-        self.spark = spark
-        self.run_name = run_name
-        self.pending_root = pending_root
-        self._made: list[tuple[int, str]] = []
-
-    def publish(self, epoch_id: int, table_path: str, schema, partition_col: str,
-                compute: Callable[[], DataFrame]) -> None:
-        spark = self.spark
-        for old_epoch, old_path in list(self._made):
-            if old_epoch < epoch_id:
-                files.delete_tree(spark, old_path)
-                self._made.remove((old_epoch, old_path))
-        pending = f"{self.pending_root}/{self.run_name(epoch_id)}"
-        if not files.committed(spark, pending):
-            (
-                compute().select(*schema.fieldNames())
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "static")
-                .partitionBy(partition_col)
-                .parquet(pending)
-            )
-            self._made.append((epoch_id, pending))
-        rows = spark.read.schema(schema).parquet(pending)
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(table_path)
-        )
-
-
 # ------------------------------------------------------------ file streams
 
 def land_bar_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -235,31 +188,6 @@ def publish_stream(spark: SparkSession, source: str, topic_out: str, checkpoint:
 
 # ---------------------------------------------------------- bar upserts
 
-def _known_bars(spark: SparkSession, wh: Warehouse, bars: DataFrame) -> DataFrame:
-    return facts.known_symbol_bars(bars, read_table(spark, wh, "dim_symbol"))
-
-
-def _merge_into_fact(spark: SparkSession, wh: Warehouse, publisher: PendingPublisher,
-                     epoch_id: int, known: DataFrame) -> list:
-    """Combine a micro-batch's known bars into the merged minute fact; returns touched days."""
-    merged = facts.merge_duplicate_bars(known, ("symbol_id", "ts_utc", "batch_id"))
-    newest = facts.with_bar_date(
-        facts.without_arrival(latest_per_key(merged, list(facts.MINUTE_KEYS), [F.col("batch_id").desc()]))
-    )
-    touched = [r[0] for r in newest.select("bar_date").distinct().collect()]
-    if not touched:
-        return []
-    schema = wh.schema("fact_price_intraday")
-    path = wh.path("fact_price_intraday")
-
-    def compute() -> DataFrame:
-        stored = read_table(spark, wh, "fact_price_intraday").where(F.col("bar_date").isin(touched))
-        return facts.combine_bars(stored, newest.select(*schema.fieldNames()))
-
-    publisher.publish(epoch_id, path, schema, "bar_date", compute)
-    return sorted(touched)
-
-
 def candle_stream(spark: SparkSession, source: str, wh: Warehouse, checkpoint: str,
                   trigger: Trigger = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep five-minute candles current as polled bars stream in.
@@ -270,16 +198,13 @@ def candle_stream(spark: SparkSession, source: str, wh: Warehouse, checkpoint: s
     day are recomputed from the fact.  No watermark: a bar of any age counts.
     """
     run_name = stream_runs(spark, checkpoint)
-    publisher = PendingPublisher(spark, f"{wh.root}/_pending/candle_stream", run_name)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        bars = normalize_minute_bars(batch).persist()
-        try:
-            staging.stage_minute_bars(spark, wh, bars, stage_run=run_name(epoch_id))
-            touched = _merge_into_fact(spark, wh, publisher, epoch_id, _known_bars(spark, wh, bars))
-            batch_jobs.refresh_candles_for_dates(spark, wh, touched)
-        finally:
-            bars.unpersist()
+        run = run_name(epoch_id)
+        staging.minute_queue(spark, wh).put(normalize_minute_bars(batch), run)
+        taken, touched = batch_jobs.load_waiting(spark, wh, runs=[run])
+        batch_jobs.refresh_candles_for_dates(spark, wh, touched)
+        staging.minute_queue(spark, wh).drain(taken)
 
     stream = sources.read_bar_stream(spark, source, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
@@ -288,13 +213,18 @@ def candle_stream(spark: SparkSession, source: str, wh: Warehouse, checkpoint: s
 
 def live_window(spark: SparkSession, wh: Warehouse, as_of=None, minutes: int = 30, tail: int = 10) -> DataFrame:
     """The trailing window over the minute fact: last ``tail`` bars per symbol with close deltas."""
-    fact = read_table(spark, wh, "fact_price_intraday")
-    window = marts.intraday_last_30m(fact, read_table(spark, wh, "dim_symbol"), as_of, minutes)
+    bars, as_of = warehouse.recent_bars(spark, wh, as_of, minutes)
+    window = marts.intraday_last_30m(bars, read_table(spark, wh, "dim_symbol"), as_of, minutes)
     by_time = Window.partitionBy("symbol").orderBy("ts_utc")
     with_delta = window.withColumn("delta_close", F.col("close") - F.lag("close").over(by_time))
     return dashboard.newest_per_symbol(with_delta, "ts_utc", tail).orderBy("symbol", "ts_utc")
 
 
+def newest_arrivals(known: DataFrame) -> DataFrame:
+    """The latest arrival of each bar."""
+    return latest_per_key(known, list(facts.MINUTE_KEYS), [F.col("seq").desc()])
+
+
 def direct_poll_stream(spark: SparkSession, source: str, wh: Warehouse, checkpoint: str,
                        trigger: Trigger = None, max_files_per_trigger: int | None = None,
                        live: bool = False, as_of=None, candles: bool = False) -> StreamingQuery:
@@ -304,32 +234,24 @@ def direct_poll_stream(spark: SparkSession, source: str, wh: Warehouse, checkpoi
     counts; against the stored fact a bar with a higher or equal ``seq``
     replaces the stored one whole, NULLs included, so any split into
     micro-batches gives the same fact.  Symbols outside the dimension are
-    staged but never loaded.  What a micro-batch staged is drained once it is
-    loaded.  With ``candles``, the candles of every touched day are recomputed;
-    with ``live``, the trailing window is re-evaluated and stored as a new copy
+    staged but never loaded.  What a micro-batch staged is drained at its end.
+    With ``candles``, the candles of every touched day are recomputed; with
+    ``live``, the trailing window is re-evaluated and stored as a new copy
     after every micro-batch.
     """
-    schema = wh.schema("fact_price_intraday")
     run_name = stream_runs(spark, checkpoint)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        bars = normalize_minute_bars(batch).persist()
-        try:
-            staging.stage_minute_bars(spark, wh, bars, stage_run=run_name(epoch_id))
-            known = _known_bars(spark, wh, bars)
-            newest = latest_per_key(known, list(facts.MINUTE_KEYS), [F.col("seq").desc()])
-            rows = facts.with_bar_date(newest).select(*schema.fieldNames())
-            touched = rewrite_partitions(
-                spark, wh.path("fact_price_intraday"), schema, rows, "bar_date",
-                lambda stored, new: upsert_newer(stored, new, facts.MINUTE_KEYS, "seq"),
-            )
-            staging.drain_staging(wh, bars.withColumn("stage_run", F.lit(run_name(epoch_id))), run_name(epoch_id))
-            if candles:
-                batch_jobs.refresh_candles_for_dates(spark, wh, touched)
-            if live:
-                warehouse.write_mart(spark, wh, "vw_live_window", live_window(spark, wh, as_of))
-        finally:
-            bars.unpersist()
+        run = run_name(epoch_id)
+        staging.minute_queue(spark, wh).put(normalize_minute_bars(batch), run)
+        taken, touched = batch_jobs.load_waiting(
+            spark, wh, prepare=newest_arrivals, runs=[run],
+            merge=lambda stored, new: upsert_newer(stored, new, facts.MINUTE_KEYS, "seq"))
+        if candles:
+            batch_jobs.refresh_candles_for_dates(spark, wh, touched)
+        if live:
+            warehouse.write_mart(spark, wh, "vw_live_window", lambda: live_window(spark, wh, as_of))
+        staging.minute_queue(spark, wh).drain(taken)
 
     stream = sources.read_bar_stream(spark, source, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
@@ -351,9 +273,10 @@ def latest_bar_stream(spark: SparkSession, source: str, wh: Warehouse, checkpoin
     ).select("bar.*")
 
     def on_batch(changed: DataFrame, epoch_id: int) -> None:
-        board = warehouse.read_mart(spark, wh, "vw_latest_bar")
-        merged = upsert(board, changed, ["symbol"], [c for c in cols if c != "symbol"])
-        warehouse.write_mart(spark, wh, "vw_latest_bar", merged)
+        def board() -> DataFrame:
+            return upsert(warehouse.read_mart(spark, wh, "vw_latest_bar"), changed, ["symbol"], [c for c in cols if c != "symbol"])
+
+        warehouse.write_mart(spark, wh, "vw_latest_bar", board)
 
     writer = (
         latest.writeStream.outputMode("update").foreachBatch(on_batch)
@@ -364,22 +287,20 @@ def latest_bar_stream(spark: SparkSession, source: str, wh: Warehouse, checkpoin
 
 # --------------------------------------------------------------- topic leg
 
-def _stage_messages(spark: SparkSession, wh: Warehouse, messages: DataFrame,
-                    run: str) -> tuple[DataFrame, DataFrame]:
+def _stage_messages(spark: SparkSession, wh: Warehouse, messages: DataFrame, run: str) -> None:
     """Decode a micro-batch of messages, stage the bars and quarantine the rest.
 
-    Returns the decoded rows with their staging batch (the five-minute window
-    of broker time) and the cached parse, which the caller releases.  Both
-    writes replace this micro-batch's own sub-folder, so a replay neither
-    loses nor repeats rows.
+    The staging batch of a bar is the five-minute window of its broker time.
+    Both writes are named after the micro-batch, so a replay neither loses nor
+    repeats rows.
     """
     parsed = topic.parse_messages(messages).withColumn("batch_id", topic.topic_batch_id("broker_ts")).persist()
-    bars_schema = wh.schema("stg_topic_bars")
-    bars = parsed.where("_ok").withColumn("stage_run", F.lit(run)).select(*bars_schema.fieldNames())
-    staging.append_to_batches(spark, bars, wh.path("stg_topic_bars"), bars_schema, run)
-    bad = topic.quarantined_rows(parsed).withColumn("stage_run", F.lit(run))
-    staging.write_batches(bad, wh.path("quarantine_messages"), ("stage_run",))
-    return bars, parsed
+    try:
+        staging.minute_queue(spark, wh, "stg_topic_bars").put(parsed.where("_ok"), run)
+        bad = topic.quarantined_rows(parsed).withColumn("stage_run", F.lit(run))
+        staging.write_batches(bad, wh.path("quarantine_messages"), "stage_run")
+    finally:
+        parsed.unpersist()
 
 
 def consume_topic_stream(spark: SparkSession, source: str, wh: Warehouse, checkpoint: str,
@@ -394,8 +315,7 @@ def consume_topic_stream(spark: SparkSession, source: str, wh: Warehouse, checkp
     run_name = stream_runs(spark, checkpoint)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        _, parsed = _stage_messages(spark, wh, batch, run_name(epoch_id))
-        parsed.unpersist()
+        _stage_messages(spark, wh, batch, run_name(epoch_id))
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
@@ -410,17 +330,13 @@ def topic_candle_stream(spark: SparkSession, source: str, wh: Warehouse, checkpo
     NULL volume when every volume of the key is NULL.
     """
     run_name = stream_runs(spark, checkpoint)
-    publisher = PendingPublisher(spark, f"{wh.root}/_pending/topic_candle_stream", run_name)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        staged, parsed = _stage_messages(spark, wh, batch, run_name(epoch_id))
-        try:
-            known = _known_bars(spark, wh, staged)
-            touched = _merge_into_fact(spark, wh, publisher, epoch_id, known)
-            staging.mark_consumed(wh.path("stg_topic_bars_consumed"), staged, run_id=run_name(epoch_id))
-            batch_jobs.refresh_candles_for_dates(spark, wh, touched)
-        finally:
-            parsed.unpersist()
+        run = run_name(epoch_id)
+        _stage_messages(spark, wh, batch, run)
+        taken, touched = batch_jobs.load_waiting(spark, wh, "stg_topic_bars", runs=[run])
+        batch_jobs.refresh_candles_for_dates(spark, wh, touched)
+        staging.minute_queue(spark, wh, "stg_topic_bars").drain(taken)
 
     stream = stream if stream is not None else sources.read_message_stream(spark, source, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)

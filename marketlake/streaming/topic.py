@@ -64,7 +64,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """Messages with their decoded bar fields and an ``_ok`` flag.
 
     Prices become DECIMAL(18,6) and volume a whole BIGINT, both rounded half
-    away from zero; a missing, null or non-numeric field is NULL.
+    away from zero; a missing, null or non-numeric field is NULL, and so is a number too large for its type.
     """
     v = F.try_parse_json("value")
     parsed = messages.withColumn("_v", v)
@@ -83,7 +83,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
             "symbol": F.try_variant_get(v, "$.symbol", "string"),
             "ts_utc": ts,
             **{c: _number(v, c, "decimal(18,6)").cast(PRICE) for c in ("open", "high", "low", "close")},
-            "volume": F.round(volume, 0).cast("bigint"),
+            "volume": F.round(volume, 0).try_cast("bigint"),
             "seq": _number(v, "seq", "bigint"),
         }
     )

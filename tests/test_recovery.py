@@ -11,7 +11,7 @@ import pytest
 from marketlake import schemas
 from marketlake.operators import marts, reshape, upsert
 from marketlake.plans import jobs, loads
-from marketlake.sources import files, staging, warehouse
+from marketlake.sources import staging, versions, warehouse
 from marketlake.streaming import jobs as streams
 from marketlake.streaming import topic
 
@@ -62,21 +62,23 @@ def test_two_streams_share_a_warehouse_without_replacing_rows(spark, scratch):
     assert warehouse.read_table(spark, wh, "stg_price_intraday").count() == 2
 
 
-def test_a_rewrite_that_broke_off_is_finished_by_the_next(spark, scratch, monkeypatch):
+def test_a_rewrite_that_broke_off_is_lost_whole_and_can_be_repeated(spark, scratch, monkeypatch):
     path, schema = f"{scratch}/t", spark.createDataFrame([], "k int, v int, p int").schema
     put = lambda rows: upsert.upsert_partitions(spark, path, schema, spark.createDataFrame(rows, schema), ["k"], ["v", "p"], "p")
+    held = lambda: {tuple(r) for r in versions.read(spark, path, schema).collect()}
     put([(1, 1, 0), (2, 2, 0)])
 
     def crash(*_):
-        files.delete_tree(spark, f"{path}/p=0")  # the stored partition goes before the new one is there
         raise OSError("lost")
 
     with monkeypatch.context() as broken:
-        broken.setattr(upsert, "_copy_over", crash)
+        broken.setattr(versions, "_put", crash)
         with pytest.raises(OSError):
             put([(3, 3, 0)])
+    assert held() == {(i, i, 0) for i in (1, 2)}
     put([(4, 4, 0)])
-    assert {tuple(r) for r in spark.read.schema(schema).parquet(path).collect()} == {(i, i, 0) for i in (1, 2, 3, 4)}
+    put([(3, 3, 0)])
+    assert held() == {(i, i, 0) for i in (1, 2, 3, 4)}
 
 
 def test_incremental_refresh_keeps_symbols_quoted_later(spark, scratch):
