@@ -140,16 +140,15 @@ def union_dividend_feeds(
 ) -> DataFrame:
     """Concatenate the current dividend extracts of the listed symbols.
 
-    The current extract is the feed's latest batch (greatest ``load_ts``, then
-    ``batch_id``), since every load repeats the whole history.  Symbols with no
-    dividends add nothing; no match at all gives an empty frame with the same
-    three columns.
+    A symbol's current extract is what the latest batch holding that symbol
+    (greatest ``load_ts``, then ``batch_id``) says of it, since every load repeats
+    a symbol's whole history; a symbol missing from the newest batch keeps its
+    own latest one.  Symbols with no dividends add nothing; no match at all gives an
+    empty frame with the same three columns.
     """
-    latest_batch = feed.select(
-        F.max_by("batch_id", F.struct("load_ts", "batch_id")).alias("batch_id")
-    )
-    current = feed.join(latest_batch, "batch_id", "left_semi")
-    current = restrict_symbols(current, symbols)
+    listed = restrict_symbols(feed, symbols)
+    latest = listed.groupBy("symbol").agg(F.max_by("batch_id", F.struct("load_ts", "batch_id")).alias("batch_id"))
+    current = listed.join(latest, ["symbol", "batch_id"], "left_semi")
     return normalize_dividends(current, start, end).select(
         "symbol", "ex_date", F.col("dividend").cast(AMOUNT).alias("dividend")
     )

@@ -384,10 +384,11 @@ def union_dividend_feeds_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 UNION_DIVIDEND_FEEDS_SQL = """
-WITH latest AS (SELECT batch_id FROM dividend_feed ORDER BY load_ts DESC, batch_id DESC LIMIT 1)
 SELECT symbol, CAST(substr(ex_time, 1, 10) AS DATE) AS ex_date, CAST(dividend AS DECIMAL(28,10)) AS dividend
-FROM dividend_feed
-WHERE batch_id = (SELECT batch_id FROM latest) AND symbol IN (SELECT symbol FROM symbol_listings)
+FROM (
+    SELECT *, dense_rank() OVER (PARTITION BY symbol ORDER BY load_ts DESC, batch_id DESC) AS age FROM dividend_feed
+)
+WHERE age = 1 AND symbol IN (SELECT symbol FROM symbol_listings)
 """
 
 

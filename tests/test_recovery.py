@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.operators import marts, reshape, upsert
@@ -141,3 +143,87 @@ def test_repeated_key_fails_a_single_batch_load(spark, scratch):
     assert loads.load_fact_price(spark, scratch).count() == 1
     with pytest.raises(upsert.RepeatedKeyError):
         loads.load_fact_price(spark, scratch, "q1")
+
+
+def test_a_load_that_breaks_off_before_draining_counts_no_bar_twice(spark, scratch, monkeypatch):
+    wh = with_symbols(spark, scratch, "A")
+    stage = lambda rows: staging.stage_minute_bars(spark, wh, reshape.normalize_minute_bars(bars(spark, rows)))
+    stage([("A", 30, 1.0, 5.0, 1, "b1")])
+    with monkeypatch.context() as broken:
+        def crash(*_):
+            raise OSError("lost")
+
+        broken.setattr(jobs, "refresh_candles_for_dates", crash)
+        with pytest.raises(OSError):
+            jobs.run_intraday(spark, wh, refresh="touched")
+    stage([("A", 30, 2.0, 4.0, 2, "b1")])
+    jobs.run_intraday(spark, wh, refresh="touched")
+    assert fact(spark, wh) == {(1, 30): (D(2), 9)} and staging.pending_minute_bars(spark, wh).isEmpty()
+    assert [r.volume_5m for r in warehouse.read_mart(spark, wh, "mv_intraday_ohlcv_5m").collect()] == [9]
+
+
+def test_a_stream_between_two_steps_of_a_load_keeps_its_bars(spark, scratch, monkeypatch):
+    """The load has merged its bars but not stored them when the stream stores others of the same day."""
+    wh = with_symbols(spark, f"{scratch}/wh", "A")
+    staging.stage_minute_bars(spark, wh, reshape.normalize_minute_bars(bars(spark, [("A", 30, 1.0, 1.0, 1, "b1")])))
+    bars(spark, [("A", 31, 2.0, 2.0, 2, "b2"), ("A", 30, 9.0, 9.0, 3, "b2")]).write.parquet(f"{scratch}/in")
+    put = versions._put
+
+    def stream_first(spark, path, version):
+        if path == wh.path("fact_price_intraday"):
+            monkeypatch.setattr(versions, "_put", put)
+            streams.run(streams.candle_stream(spark, f"{scratch}/in", wh, f"{scratch}/checkpoint"))
+        return put(spark, path, version)
+
+    monkeypatch.setattr(versions, "_put", stream_first)
+    jobs.run_intraday(spark, wh, refresh="touched")
+    assert fact(spark, wh) == {(1, 30): (D(9), 9), (1, 31): (D(2), 2)}
+    assert [r.volume_5m for r in warehouse.read_mart(spark, wh, "mv_intraday_ohlcv_5m").collect()] == [11]
+
+
+def test_loads_side_by_side_give_each_symbol_one_id(spark, scratch):
+    wh = warehouse.create_warehouse(spark, scratch)
+
+    def load(i: int) -> None:
+        at = dt.datetime(2024, 1, 2, 22, i)
+        quotes = [(s, DAY, D(1), D(1), D(1), D(1), D(1), 1, f"q{i}", "test", at) for s in ("A", f"B{i}", f"C{i}")]
+        staging.write_batches(spark.createDataFrame(quotes, schemas.DAILY_QUOTES).select(*wh.schema("stg_price").fieldNames()), wh.path("stg_price"))
+        jobs.extend_dimensions(spark, wh)
+
+    with ThreadPoolExecutor(4) as loads_at_once:
+        list(loads_at_once.map(load, range(4)))
+    rows = warehouse.read_table(spark, wh, "dim_symbol").collect()
+    assert len(rows) == len({r.symbol for r in rows}) == 9 and {r.symbol_id for r in rows} == set(range(1, 10))
+    assert warehouse.read_table(spark, wh, "dim_date").count() == 1
+
+
+def test_odd_numbers_in_a_message_do_not_stop_the_topic(spark, scratch):
+    wh = with_symbols(spark, f"{scratch}/wh", "A")
+    odd = ["1e19", "-1e19", "1e400", "-7", "0.5", '"12"', "true", "[]", "{}", "null", "123456789012345678901234567890123456789012"]
+    fields = ("open", "high", "low", "close", "volume", "seq")
+    values = [f'{{"symbol":"A","ts_utc":"2024-01-02T14:30:00Z","{f}":{v}}}' for f in fields for v in odd]
+    rows = [(0, i, minute(30), "A", v) for i, v in enumerate([*values, '{"symbol":"A","ts_utc":"2024-01-02T14:31:00Z","volume":3}'])]
+    spark.createDataFrame(rows, schemas.BAR_MESSAGES).write.parquet(f"{scratch}/in")
+    streams.run(streams.topic_candle_stream(spark, f"{scratch}/in", wh, f"{scratch}/checkpoint"))
+    kept = warehouse.read_table(spark, wh, "stg_topic_bars").count() + warehouse.read_table(spark, wh, "quarantine_messages").count()
+    assert kept == len(rows) and fact(spark, wh)[1, 31] == (None, 3)
+
+
+def test_dividends_of_a_symbol_missing_from_the_newest_batch(spark):
+    at = [dt.datetime(2024, 1, d, 22) for d in (1, 2)]
+    feed = [("A", "2023-05-01 00:00:00-05:00", 0.5, "t", "d1", at[0]), ("B", "2023-06-01 00:00:00-05:00", 1.0, "t", "d1", at[0]),
+            ("B", "2023-06-01 00:00:00-05:00", 2.0, "t", "d2", at[1])]
+    got = reshape.union_dividend_feeds(spark.createDataFrame(feed, schemas.DIVIDEND_FEED), ["A", "B", "C"]).collect()
+    assert {(r.symbol, r.dividend) for r in got} == {("A", D("0.5")), ("B", D(2))} and len(got) == 2
+
+
+def test_trailing_window_views_end_where_asked_and_open_few_days(spark, scratch):
+    wh = with_symbols(spark, scratch, "A")
+    polls = bars(spark, [("A", m, float(m), 1.0, m, "b") for m in (0, 10, 50)])
+    earlier = polls.withColumn("ts_utc", F.col("ts_utc") - F.expr("INTERVAL 3 DAYS"))
+    staging.stage_minute_bars(spark, wh, reshape.normalize_minute_bars(polls.union(earlier)))
+    jobs.run_intraday(spark, wh, refresh="none")
+    count = lambda **at: warehouse.read_mart_slice(spark, wh, "SELECT count(*) FROM vw_intraday_last_30m", **at).first()[0]
+    assert count() == 1 and count(as_of=minute(40)) == 2 and count(as_of=minute(20)) == 3
+    recent, _ = warehouse.recent_bars(spark, wh)
+    assert len(recent.inputFiles()) == 1 and recent.count() == 3
