@@ -125,6 +125,32 @@ def dividend_fact(
     )
 
 
+# ------------------------------------------------------------------ load report
+
+def load_report(staged: DataFrame, keys: tuple[str, str], batch_order: tuple[str, ...], dropped: Column, feed: str) -> DataFrame:
+    """What each staged batch brought in when all were loaded in ``batch_order``; one row per batch.
+
+    A batch in which rows that are not ``dropped`` share a key is rejected.  A key
+    counts as inserted by the first accepted batch that holds it and as replaced by
+    later ones, even with equal values.
+    """
+    per_key = staged.groupBy("batch_id", *keys).agg(
+        F.min(F.struct(*batch_order)).alias("_at"), F.count(F.lit(1)).alias("_n"), F.count_if(dropped).alias("_dropped"))
+    per_batch = per_key.groupBy("batch_id").agg(
+        F.sum("_n").alias("rows_staged"), F.sum("_dropped").alias("rows_dropped"),
+        F.count_if((F.col("_dropped") == 0) & (F.col("_n") > 1)).alias("repeated_keys"))
+    accepted = per_batch.where("repeated_keys = 0").select("batch_id")
+    held = per_key.where("_dropped = 0").join(accepted, "batch_id", "left_semi")
+    first = held.groupBy(*keys).agg(F.min_by("batch_id", "_at").alias("batch_id"))
+    inserted = first.groupBy("batch_id").agg(F.count(F.lit(1)).alias("keys_inserted"))
+    loaded = held.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_keys"))
+    count = lambda c: F.coalesce(F.col(c), F.lit(0))
+    return per_batch.join(loaded, "batch_id", "left").join(inserted, "batch_id", "left").select(
+        F.lit(feed).alias("feed"), "batch_id", "rows_staged", "rows_dropped", "repeated_keys",
+        (F.col("repeated_keys") == 0).alias("accepted"), count("keys_inserted").alias("keys_inserted"),
+        (count("_keys") - count("keys_inserted")).alias("keys_replaced"))
+
+
 # ------------------------------------------------------------------ minute bars
 
 def known_symbol_bars(bars: DataFrame, dim_symbol: DataFrame) -> DataFrame:

@@ -154,18 +154,16 @@ def candles(fact_minute: DataFrame, minutes: int = 5) -> DataFrame:
 
 
 def bucket_edges(fact_minute: DataFrame, minutes: int = 5) -> DataFrame:
-    """Marks each bar's place in its bucket: ``is_open`` for the earliest, ``is_close`` for the latest.
+    """Numbers the bars of each bucket from both ends: ``rn_open`` from the earliest, ``rn_close`` from the latest.
 
-    Two rankings over (symbol_id, bucket), ascending and descending by time,
-    share one shuffle.  ``candles`` gets the same opening and closing values
-    from ``min_by``/``max_by`` in a single aggregate, without ranking.
+    Two rankings over (symbol_id, bucket) share one shuffle.  ``candles`` gets
+    the opening and closing values from ``min_by``/``max_by`` in a single
+    aggregate, without ranking.
     """
     bucketed = fact_minute.withColumn("ts_5m", time_bucket("ts_utc", minutes))
-    up = Window.partitionBy("symbol_id", "ts_5m").orderBy(F.col("ts_utc").asc())
-    down = Window.partitionBy("symbol_id", "ts_5m").orderBy(F.col("ts_utc").desc())
-    return bucketed.withColumns(
-        {"is_open": F.row_number().over(up) == 1, "is_close": F.row_number().over(down) == 1}
-    )
+    bucket = Window.partitionBy("symbol_id", "ts_5m")
+    return bucketed.withColumns({"rn_open": F.row_number().over(bucket.orderBy(F.col("ts_utc").asc())),
+                                 "rn_close": F.row_number().over(bucket.orderBy(F.col("ts_utc").desc()))})
 
 
 CANDLE_COLUMNS = (

@@ -25,8 +25,9 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from marketlake.operators import dims, facts, marts
 from marketlake.operators.keys import latest_per_key
@@ -169,6 +170,59 @@ def refresh_returns_mart(spark: SparkSession, wh: Warehouse) -> None:
         read_table(spark, wh, "fact_price"), read_table(spark, wh, "dim_symbol"), read_table(spark, wh, "dim_date"))))
 
 
+def refresh_returns_for_batch(spark: SparkSession, wh: Warehouse, batch_id: str) -> None:
+    """Bring the mart ``mv_returns_by_batch`` up to date after one loaded price batch.
+
+    A batch affects the rows it inserts or whose close or adjusted close it changes,
+    and the 49 rows after an inserted row or changed close, as far as any window
+    reaches.  Only these are computed and stored anew; the history of other symbols is not read.
+    """
+    symbols, dates = read_table(spark, wh, "dim_symbol"), read_table(spark, wh, "dim_date")
+    path, schema = wh.path("mv_returns_by_batch"), _with_year_field(wh.schema("mv_returns_by_batch"))
+    batch = facts.price_batch_rows(facts.filter_batch(read_table(spark, wh, "stg_price"), batch_id), symbols, dates)
+    stored = versions.read(spark, path, schema).select("symbol_id", "date_sk", F.struct("close", "adj_close").alias("was"))
+    now = batch.select("symbol_id", "date_sk", "close", "adj_close").join(stored, ["symbol_id", "date_sk"], "left")
+    moved = F.col("was").isNull() | ~F.col("close").eqNullSafe(F.col("was.close"))
+    changed = now.where(moved | ~F.col("adj_close").eqNullSafe(F.col("was.adj_close"))).select("symbol_id", "date_sk", moved.alias("moved"))
+
+    fact = read_table(spark, wh, "fact_price").join(changed.select("symbol_id").distinct(), "symbol_id", "left_semi")
+    reach = Window.partitionBy("symbol_id").orderBy("date_sk").rowsBetween(-49, 0)
+    near = fact.select("symbol_id", "date_sk").join(changed, ["symbol_id", "date_sk"], "left")
+    near = near.withColumn("near", F.col("moved").isNotNull() | F.coalesce(F.max("moved").over(reach), F.lit(False))).where("near")
+    rows = marts.returns_daily(fact, symbols, dates).join(near.select("symbol_id", "date_sk"), ["symbol_id", "date_sk"], "left_semi")
+    rows = with_year(rows.withColumn("refreshed_by", F.lit(batch_id)))
+    columns = [c for c in schema.fieldNames() if c not in facts.PRICE_KEYS]
+    upsert_partitions(spark, path, schema, rows, facts.PRICE_KEYS, columns, "year", fail_on_repeats=False,
+                      order=SORTED_BY["mv_returns_by_batch"])
+
+
+def _with_year_field(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField("year", IntegerType())])
+
+
+def store_load_report(spark: SparkSession, wh: Warehouse) -> None:
+    """Store what every staged price and dividend batch brought in, as a table beside the facts."""
+    symbols, dates = read_table(spark, wh, "dim_symbol"), read_table(spark, wh, "dim_date")
+    prices = read_table(spark, wh, "stg_price").select("batch_id", "staged_at", "symbol", "date_value")
+    dividends = read_table(spark, wh, "stg_dividend").select("batch_id", "load_ts", "symbol", "ex_date")
+    dividends = dividends.join(symbols.select("symbol", "symbol_id"), "symbol", "left").join(
+        dates.select(F.col("date_value").alias("ex_date"), "date_sk"), "ex_date", "left")
+    unknown = F.col("symbol_id").isNull() | F.col("date_sk").isNull()
+    report = facts.load_report(prices, ("symbol", "date_value"), ("staged_at", "batch_id"), F.lit(False), "prices").union(
+        facts.load_report(dividends, ("symbol", "ex_date"), ("load_ts", "batch_id"), unknown, "dividends"))
+    versions.replace_partitions(report, wh.path("load_report"), None)
+
+
+def expire_warehouse(spark: SparkSession, wh: Warehouse, up_to: str) -> None:
+    """Remove loaded minute batches up to ``up_to``, and outdated copies of every table and mart, from storage.
+
+    Batches that are still to be loaded stay, and so does the current version of every table.
+    """
+    staging.minute_queue(spark, wh).expire(up_to)
+    for name in (*warehouse.TABLES, *warehouse.MARTS):
+        versions.expire(spark, wh.path(name))
+
+
 def run_eod(
     spark: SparkSession,
     wh: Warehouse,
@@ -197,6 +251,7 @@ def run_eod(
     ]
     if dividend_feed is not None:
         outcomes += load_dividends(spark, wh, dividend_feed, dividend_load_ts)
+    store_load_report(spark, wh)
     refresh_returns_mart(spark, wh)
     return outcomes_frame(spark, outcomes)
 

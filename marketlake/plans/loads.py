@@ -14,6 +14,7 @@ replay reloads the oldest accepted daily batch.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,10 +43,22 @@ def middle_minute_batch(polls: DataFrame) -> str:
 
 # --------------------------------------------------------------- daily loads
 
+FED_BY = {
+    "stg_price": "daily_quotes", "stg_dividend": "dividend_feed", "stg_price_intraday": "minute_polls",
+    "stg_topic_bars": "bar_messages", "dim_symbol": "symbol_listings",
+}
+
+
 def create_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """Declare every staging, dimension, fact and mart relation; lists them."""
-    wh = _warehouse(spark, "create_warehouse")
-    return warehouse.describe_warehouse(spark, wh)
+    """Declare every staging, dimension, fact and mart relation; lists them with the landed rows that wait for each.
+
+    ``landed_table`` and ``landed_rows`` are NULL for relations that the warehouse fills from others.
+    """
+    relations = warehouse.describe_warehouse(spark, _warehouse(spark, "create_warehouse"))
+    counts = reduce(DataFrame.union, [
+        landed.read_landed(spark, root, table).agg(F.lit(name).alias("relation"), F.lit(table).alias("landed_table"), F.count(F.lit(1)).alias("landed_rows"))
+        for name, table in FED_BY.items()])
+    return relations.join(counts, "relation", "left")
 
 
 def eod_daily_load(spark: SparkSession, root: str) -> DataFrame:

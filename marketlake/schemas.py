@@ -8,6 +8,7 @@ decimals (18 digits, 6 after the point) and dividend amounts keep 10 decimals.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     DecimalType,
     DoubleType,
@@ -87,6 +88,7 @@ BAR_MESSAGES = _struct(
 LANDED = {
     "symbol_listings": SYMBOL_LISTINGS,
     "daily_quotes": DAILY_QUOTES,
+    "closing_quotes": DAILY_QUOTES,
     "dividend_feed": DIVIDEND_FEED,
     "minute_polls": MINUTE_POLLS,
     "bar_messages": BAR_MESSAGES,
@@ -192,6 +194,17 @@ RETURNS_DAILY = _struct(
     ("vol_20d_annualized", DoubleType()),
 )
 
+LOAD_REPORT = _struct(
+    ("feed", StringType()),
+    ("batch_id", StringType()),
+    ("rows_staged", LongType()),
+    ("rows_dropped", LongType()),
+    ("repeated_keys", LongType()),
+    ("accepted", BooleanType()),
+    ("keys_inserted", LongType()),
+    ("keys_replaced", LongType()),
+)
+
 OHLCV_5M = _struct(
     ("symbol_id", IntegerType()),
     ("symbol", StringType()),

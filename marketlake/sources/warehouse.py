@@ -78,6 +78,15 @@ TABLES: dict[str, tuple[str, StructType, str | None]] = {
         ),
         "bar_date",
     ),
+    # Bars of several feeds side by side; a message also keeps its place in the topic.
+    "fact_bar_feeds": (
+        "fact/fact_bar_feeds",
+        StructType(schemas.FACT_MINUTE.fields + [StructField(n, t, True) for n, t in (
+            ("seq", schemas.MINUTE_POLLS["seq"].dataType), ("feed", StringType()), ("msg_offset", schemas.BAR_MESSAGES["msg_offset"].dataType),
+            ("topic_partition", IntegerType()), ("bar_date", schemas.DIM_DATE["date_value"].dataType))]),
+        "bar_date",
+    ),
+    "load_report": ("fact/load_report", schemas.LOAD_REPORT, None),
 }
 
 LIVE_WINDOW = StructType(
@@ -87,6 +96,8 @@ LIVE_WINDOW = StructType(
 
 MARTS: dict[str, StructType] = {
     "mv_returns_daily": schemas.RETURNS_DAILY,
+    # The same, kept current batch by batch; tells which batch a row was last computed for.
+    "mv_returns_by_batch": _with(schemas.RETURNS_DAILY, "refreshed_by", StringType()),
     "mv_intraday_ohlcv_5m": schemas.OHLCV_5M,
     "vw_live_window": StructType(
         [LIVE_WINDOW[c] for c in ("symbol", "ts_utc", "open", "high", "low", "close", "volume", "delta_close")]
@@ -96,11 +107,12 @@ MARTS: dict[str, StructType] = {
 
 
 # Stored marts that are split by a column; the others are one partition.
-MART_PARTITIONS = {"mv_returns_daily": "year", "mv_intraday_ohlcv_5m": "trade_date"}
+MART_PARTITIONS = {"mv_returns_daily": "year", "mv_returns_by_batch": "year", "mv_intraday_ohlcv_5m": "trade_date"}
 # Order of the rows within a partition.
 SORTED_BY = {
     "fact_price": ("symbol_id", "date_sk"), "fact_dividend": ("symbol_id", "date_sk"), "fact_price_intraday": ("symbol_id", "ts_utc"),
-    "mv_returns_daily": ("symbol", "trade_date"), "mv_intraday_ohlcv_5m": ("symbol", "ts_5m"),
+    "fact_bar_feeds": ("symbol_id", "ts_utc"), "mv_returns_daily": ("symbol", "trade_date"), "mv_returns_by_batch": ("symbol", "trade_date"),
+    "mv_intraday_ohlcv_5m": ("symbol", "ts_5m"),
 }
 
 

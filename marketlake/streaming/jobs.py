@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlake.operators import dashboard, facts, marts
 from marketlake.operators.keys import latest_per_key
 from marketlake.operators.reshape import normalize_minute_bars
-from marketlake.operators.upsert import upsert, upsert_newer
+from marketlake.operators.upsert import rewrite_partitions, upsert, upsert_newer
 from marketlake.plans import jobs as batch_jobs
 from marketlake.sources import files, staging, warehouse
 from marketlake.sources.warehouse import Warehouse, read_table
@@ -258,6 +258,43 @@ def direct_poll_stream(spark: SparkSession, source: str, wh: Warehouse, checkpoi
     return _start(writer, trigger)
 
 
+def newest_of_feeds(bars: DataFrame) -> DataFrame:
+    """Per symbol and minute the row with the highest ``seq``; then a poll before a message, then the later message."""
+    order = [F.col(c).desc_nulls_last() for c in ("seq", "feed", "msg_offset", "topic_partition")]
+    return latest_per_key(bars, list(facts.MINUTE_KEYS), order)
+
+
+def feed_stream(spark: SparkSession, source: str, wh: Warehouse, checkpoint: str, feed: str,
+                trigger: Trigger = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the bars of one feed, ``poll`` or ``message``, in the minute fact that all feeds share.
+
+    Any number of these streams may run at the same time.  Which row of a minute stays
+    depends on the rows alone, so neither order, splits nor repeats change the result.
+    """
+    run_name, schema = stream_runs(spark, checkpoint), wh.schema("fact_bar_feeds")
+    queue = staging.minute_queue(spark, wh, "stg_price_intraday" if feed == "poll" else "stg_topic_bars")
+
+    def on_batch(batch: DataFrame, epoch_id: int) -> None:
+        run = run_name(epoch_id)
+        if feed == "poll":
+            queue.put(normalize_minute_bars(batch), run)
+        else:
+            _stage_messages(spark, wh, batch, run)
+        bars = facts.known_symbol_bars(queue.rows({run: ""}), read_table(spark, wh, "dim_symbol")).withColumn("feed", F.lit(feed))
+        for name in ("msg_offset", "topic_partition"):
+            if name not in bars.columns:
+                bars = bars.withColumn(name, F.lit(None).cast(schema[name].dataType))
+        rewrite_partitions(
+            spark, wh.path("fact_bar_feeds"), schema, newest_of_feeds(facts.with_bar_date(bars)), "bar_date",
+            lambda stored, new: newest_of_feeds(stored.unionByName(new)), order=warehouse.SORTED_BY["fact_bar_feeds"])
+        queue.drain([run])
+
+    read = sources.read_bar_stream if feed == "poll" else sources.read_message_stream
+    stream = read(spark, source, max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    return _start(writer, trigger)
+
+
 def latest_bar_stream(spark: SparkSession, source: str, wh: Warehouse, checkpoint: str,
                       trigger: Trigger = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Live quote board: each symbol's most recent bar (greatest ts_utc, then seq).

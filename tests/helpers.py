@@ -15,6 +15,7 @@ LANDED_TABLES = (
     "dividend_feed",
     "minute_polls",
     "bar_messages",
+    "closing_quotes",
 )
 
 

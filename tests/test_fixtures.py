@@ -210,8 +210,8 @@ def test_bucket_edges_agree_with_candles(spark, sf0001):
     fact = model.intraday_model(spark, sf0001).fact_minute
     edges = marts.bucket_edges(fact)
     by_rank = edges.groupBy("symbol_id", "ts_5m").agg(
-        F.max(F.when(F.col("is_open"), F.col("open"))).alias("open_5m"),
-        F.max(F.when(F.col("is_close"), F.col("close"))).alias("close_5m"),
+        F.max(F.when(F.col("rn_open") == 1, F.col("open"))).alias("open_5m"),
+        F.max(F.when(F.col("rn_close") == 1, F.col("close"))).alias("close_5m"),
     )
     by_value = marts.candles(fact).select("symbol_id", "ts_5m", "open_5m", "close_5m")
     assert sorted(by_rank.collect()) == sorted(by_value.collect())

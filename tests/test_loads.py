@@ -84,8 +84,10 @@ def test_staged_dividends_keep_rows(spark, sf001):
 
 
 def test_create_warehouse_lists_relations(spark, sf001):
-    names = {r.relation for r in loads.create_warehouse(spark, sf001).collect()}
-    assert {"stg_price", "dim_symbol", "fact_price", "fact_price_intraday", "mv_returns_daily"} <= names
+    rows = {r.relation: r for r in loads.create_warehouse(spark, sf001).collect()}
+    assert {"stg_price", "dim_symbol", "fact_price", "fact_price_intraday", "mv_returns_daily"} <= rows.keys()
+    assert rows["stg_price"].landed_rows == landed.read_landed(spark, sf001, "daily_quotes").count()
+    assert rows["fact_price"].landed_rows is None
 
 
 def test_mart_read_with_bound_parameters(spark, sf001, tmp_path):
