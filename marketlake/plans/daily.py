@@ -176,7 +176,7 @@ selection AS (
 
 def _selected_prices(spark: SparkSession, root: str) -> DataFrame:
     prices = model.price_mart(spark, root)
-    start, end = recent_window(prices, "date_value")
+    start, end = recent_window(model.priced_days(spark, root), "date_value")
     return dashboard.filter_prices(prices, None, start, end)
 
 
@@ -250,11 +250,10 @@ ORDER BY symbol, date_value DESC
 
 def returns_in_range(spark: SparkSession, root: str) -> DataFrame:
     """The busiest symbol's returns over its last 180 days, computed on full history."""
-    returns = model.returns_mart(spark, root)
-    symbol = busiest_symbol(returns)
-    one = returns.where(F.col("symbol") == symbol)
-    start, end = recent_window(one, "trade_date")
-    return dashboard.returns_in_range(returns, symbol, start, end)
+    days = model.priced_days(spark, root)
+    symbol = busiest_symbol(days.distinct())
+    start, end = recent_window(days.where(F.col("symbol") == symbol), "date_value")
+    return dashboard.returns_in_range(model.returns_mart(spark, root), symbol, start, end)
 
 
 RETURNS_IN_RANGE_SQL = DAILY_CTES + """,
@@ -273,8 +272,7 @@ ORDER BY r.trade_date
 
 def dividends_in_range(spark: SparkSession, root: str) -> DataFrame:
     """Dividends of every symbol over the last 180 days of the price mart, newest first."""
-    prices = model.price_mart(spark, root)
-    start, end = recent_window(prices, "date_value")
+    start, end = recent_window(model.priced_days(spark, root), "date_value")
     divs = model.dividend_mart(spark, root)
     return dashboard.dividends_in_range(divs, None, start, end)
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions import utc_date
+from marketlake.functions import time_bucket, utc_date
 from marketlake.operators import dashboard, facts, marts, quality
 from marketlake.operators.keys import latest_per_key
 from marketlake.operators.reshape import normalize_minute_bars
@@ -124,10 +124,12 @@ JOIN dim_symbol s ON s.symbol_id = c.symbol_id
 
 def candles_for_day(spark: SparkSession, root: str) -> DataFrame:
     """The busiest symbol's candles on its latest trading day in the mart."""
-    candles = model.candle_mart(spark, root)
-    symbol = busiest_symbol(candles)
-    day = candles.where(F.col("symbol") == symbol).select(F.max("trade_date")).scalar()
-    return dashboard.candles_for_day(candles, symbol, day)
+    quoted = landed.read_landed(spark, root, "daily_quotes").select(F.col("date_value").alias("day")).distinct()
+    buckets = model.polled_minutes(spark, root).select("symbol", time_bucket("ts_utc", 5).alias("ts_5m")).distinct()
+    buckets = buckets.withColumn("day", utc_date("ts_5m")).join(quoted, "day", "left_semi")
+    symbol = busiest_symbol(buckets)
+    day = buckets.where(F.col("symbol") == symbol).select(F.max("day")).scalar()
+    return dashboard.candles_for_day(model.candle_mart(spark, root), symbol, day)
 
 
 CANDLES_FOR_DAY_SQL = INTRADAY_CTES + """,
@@ -162,9 +164,7 @@ INTRADAY_LAST_30M_SQL = INTRADAY_CTES + "SELECT * FROM last_30m ORDER BY symbol,
 def intraday_for_symbol(spark: SparkSession, root: str) -> DataFrame:
     """The busiest symbol's bars in the trailing window, oldest first."""
     window = model.trailing_window(spark, root)
-    m = model.intraday_model(spark, root)
-    bars_per_symbol = m.fact_minute.join(m.dim_symbol.select("symbol_id", "symbol"), "symbol_id")
-    return dashboard.intraday_for_symbol(window, busiest_symbol(bars_per_symbol))
+    return dashboard.intraday_for_symbol(window, busiest_symbol(model.polled_minutes(spark, root).distinct()))
 
 
 INTRADAY_FOR_SYMBOL_SQL = INTRADAY_CTES + """,

@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketlake.functions import lookback
 from marketlake.operators import dims, facts, marts
+from marketlake.operators.keys import batches_with_repeated_keys
 from marketlake.operators.reshape import normalize_dividends, normalize_minute_bars
 from marketlake.sources.landed import read_landed
 
@@ -51,6 +54,21 @@ def daily_model(spark: SparkSession, root: str, load_ts: facts.LoadTime = None)
     return DailyModel(dim_symbol, dim_date, fact_price, fact_dividend)
 
 
+def priced_days(spark: SparkSession, root: str) -> DataFrame:
+    """(symbol, date_value) of every row that the accepted daily batches hold.
+
+    It tells which symbols and dates the price mart has without building the mart.
+    """
+    quotes = read_landed(spark, root, "daily_quotes").select("batch_id", "symbol", "date_value")
+    return quotes.join(batches_with_repeated_keys(quotes, "batch_id", ["symbol", "date_value"]), "batch_id", "left_anti").drop("batch_id")
+
+
+def polled_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """(symbol, ts_utc) of every polled bar of a quoted symbol: the keys of the minute fact, with repeats."""
+    quoted = read_landed(spark, root, "daily_quotes").select("symbol").distinct()
+    return read_landed(spark, root, "minute_polls").select("symbol", "ts_utc").join(quoted, "symbol", "left_semi")
+
+
 def intraday_model(spark: SparkSession, root: str, merged: bool = True) -> IntradayModel:
     """Dimensions plus the minute fact after loading every staged bar batch."""
     dim_symbol, dim_date = daily_dimensions(spark, root, with_names=False)
@@ -80,5 +98,15 @@ def candle_mart(spark: SparkSession, root: str, require_calendar: bool = True) -
 
 
 def trailing_window(spark: SparkSession, root: str, as_of=None, minutes: int = 30) -> DataFrame:
-    m = intraday_model(spark, root)
-    return marts.intraday_last_30m(m.fact_minute, m.dim_symbol, as_of, minutes)
+    """Bars of the ``minutes`` before ``as_of`` (by default the newest bar).
+
+    The bars are merged key by key, so the staged ones are cut to the window first.
+    """
+    if as_of is None:
+        as_of = polled_minutes(spark, root).select(F.max("ts_utc")).scalar()
+    elif not isinstance(as_of, Column):
+        as_of = F.lit(as_of).cast("timestamp")
+    dim_symbol, _ = daily_dimensions(spark, root, with_names=False)
+    staged = read_landed(spark, root, "minute_polls").where(F.col("ts_utc") >= lookback(as_of, minutes=minutes))
+    fact = facts.minute_fact_merged(normalize_minute_bars(staged), dim_symbol)
+    return marts.intraday_last_30m(fact, dim_symbol, as_of, minutes)
