@@ -4,11 +4,11 @@ An automaton says which turns may follow each other: a system turn only at the
 start, then user and assistant in turn; a conversation may end after either.
 Dynamic programming finds the cheapest repair: merge a turn into the one before
 (1), insert an empty turn (2) or give a turn another role (3; 1 if its role is
-null or unknown).  Among equally cheap repairs, the one found first in the order
-system, user, assistant is taken.
+null or unknown).  Equally cheap repairs are told apart at the last turn where their
+roles differ, in the order system, user, assistant.
 
 Turns stand in the order of ``turn``, null last, then role and text; exact copies
-of a row are one turn.  A null text is empty.  Conversations without an id are one
+of a row with a turn number are one turn.  A null text is empty.  Conversations without an id are one
 conversation.  Long ones are repaired and rendered in parts of ``PART`` turns, whatever
 their turn numbers: the cost of a part is a small matrix from its entry state to its
 exit state, so that no task needs all turns of a conversation.
@@ -67,33 +67,47 @@ def _forward(roles: list[str | None], cost: list[int]) -> tuple[list[int], list[
     return cost, came
 
 
-def cost_matrix(roles: list[str | None]) -> list[int]:
-    """Least cost from each entry state to each exit state, row by row."""
-    return [c for entry in range(4) for c in _forward(roles, [0 if s == entry else NONE for s in range(4)])[0]]
+def _way(came: list[list[int]], leave: int) -> list[int]:
+    """The states before, between and after the turns on the way to ``leave``."""
+    states = [leave]
+    for back in reversed(came):
+        states.append(back[states[-1]])
+    return states[::-1]
+
+
+def part_matrix(roles: list[str | None]) -> list[int]:
+    """Least cost from each entry state to each exit state, row by row, and then the entries' ranks.
+
+    Where two entries lead to an exit at the same total cost, the one of lower rank is
+    taken: the choice that the whole conversation, not cut into parts, would have led to.
+    """
+    runs = [_forward(roles, [0 if s == entry else NONE for s in range(4)]) for entry in range(4)]
+    ranks = np.zeros((4, 4), dtype=int)
+    for leave in range(4):
+        # _forward meets the start first, then system, user and assistant.
+        turned = [[(s + 1) % 4 for s in reversed(_way(came, leave)[1:])] + [(entry + 1) % 4] for entry, (_, came) in enumerate(runs)]
+        for rank, entry in enumerate(sorted(range(4), key=turned.__getitem__)):
+            ranks[entry, leave] = rank
+    return [c for cost, _ in runs for c in cost] + ranks.ravel().tolist()
 
 
 def boundary_states(matrices: list[list[int]]) -> tuple[list[int], int]:
     """The states at the parts' borders on the cheapest way, and its cost; the end may be any turn but system."""
     cost, came = np.array([NONE] * 3 + [0]), []
     for m in matrices:
-        ways = cost[:, None] + np.asarray(m).reshape(4, 4)
-        came.append(ways.argmin(0))
+        steps, ranks = np.asarray(m).reshape(2, 4, 4)
+        ways = cost[:, None] + steps
+        came.append((ways * 4 + ranks).argmin(0))
         cost = np.minimum(ways.min(0), NONE)
     cost = cost + np.array([INSERT, 0, 0, 0])  # a lone system turn gets an empty user turn
-    states = [int(cost.argmin())]
-    for back in reversed(came):
-        states.append(int(back[states[-1]]))
-    return states[::-1], int(cost.min())
+    return _way([list(map(int, back)) for back in came], int(cost.argmin())), int(cost.min())
 
 
 def render(turns: list[tuple[str | None, str | None]], entry: int, leave: int, last: bool) -> tuple[str, int, int, int]:
     """Text of a part's (role, text) turns between two border states, and its merged, inserted and relabelled turns."""
     roles = [role for role, _ in turns]
     came = _forward(roles, [0 if s == entry else NONE for s in range(4)])[1]
-    states = [leave]
-    for back in reversed(came):
-        states.append(back[states[-1]])
-    states.reverse()
+    states = _way(came, leave)
     out, merged, inserted, relabelled = [], 0, 0, 0
     for (role, text), a, b in zip(turns, states, states[1:]):
         _, kind, extra = STEPS[a, b]
@@ -111,19 +125,20 @@ def render(turns: list[tuple[str | None, str | None]], entry: int, leave: int, l
 
 
 def in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """The distinct ``turns`` with ``untold`` (no turn number) and ``block``, their part of the conversation, from 0.
+    """The ``turns``, without copies, with ``untold`` (no turn number) and ``block``, their part of the conversation, from 0.
 
     Only conversations with more than ``part_turns`` rows are sorted, by ranges that may cut them anywhere.
     """
     turns = turns.select("conv_id", F.col("turn").isNull().alias("untold"), "turn", "role", "text")
+    once = lambda rows: rows.withColumn("own", F.when(F.col("untold"), F.monotonically_increasing_id())).distinct().drop("own")
     sizes = turns.groupBy("conv_id").agg(F.count(F.lit(1)).alias("n"))
     long = store(sizes.where(F.col("n") > part_turns).select(F.col("conv_id").alias("long_id")), "long-conversations")
     whole = F.lit(0).cast("long").alias("block")
     if long.isEmpty():
-        return turns.distinct().select("*", whole)
+        return once(turns).select("*", whole)
     long, same = small_side(long), F.col("conv_id").eqNullSafe(F.col("long_id"))
-    short = turns.join(long, same, "left_anti").distinct().select("*", whole)
-    ranged = turns.join(long, same, "left_semi").distinct().repartitionByRange("conv_id", *ORDER)
+    short = once(turns.join(long, same, "left_anti")).select("*", whole)
+    ranged = once(turns.join(long, same, "left_semi")).repartitionByRange("conv_id", *ORDER)
     ranged = store(ranged.withColumn("range", F.spark_partition_id()), "long-conversations-by-range")
     before = F.sum("n").over(W.partitionBy("in_conv").orderBy("in_range").rowsBetween(W.unboundedPreceding, -1))
     offsets = ranged.groupBy(F.col("conv_id").alias("in_conv"), F.col("range").alias("in_range")).agg(F.count(F.lit(1)).alias("n"))
@@ -141,7 +156,7 @@ def format_chats(turns: DataFrame, part_turns: int = PART) -> DataFrame:
 
     @pandas_udf("array<int>")
     def costs(roles: pd.Series) -> pd.Series:
-        return pd.Series([cost_matrix(list(r)) for r in roles])
+        return pd.Series([part_matrix(list(r)) for r in roles])
 
     @pandas_udf("struct<states: array<int>, cost: int>")
     def borders(parts: pd.Series) -> pd.DataFrame:

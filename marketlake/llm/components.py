@@ -9,8 +9,12 @@ from marketlake.llm.tables import store
 
 
 def _to_smallest(arcs: DataFrame) -> DataFrame:
-    """``arcs`` (u, v) with m, the smallest of u and its neighbours; a hub's rows are pre-aggregated, then joined."""
-    least = arcs.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("of"), F.least("u", "m").alias("m"))
+    """``arcs`` (u, v) with m, the smallest of u and its neighbours.
+
+    The smallest ones are written before they are joined: Spark splits a join at a hub
+    with many arcs only if neither side comes straight from an aggregate.
+    """
+    least = store(arcs.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("of"), F.least("u", "m").alias("m")), "smallest")
     return arcs.join(least, F.col("u") == F.col("of")).select("u", "v", "m")
 
 

@@ -15,6 +15,8 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from itertools import combinations
+from multiprocessing.pool import ThreadPool
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -77,15 +79,24 @@ class Vote:
 
 
 def _fit_vote(rows: DataFrame, column: str, classes: list[str]) -> Vote:
-    machines = []
-    for first, second in combinations(classes, 2):
-        pair = rows.where(F.col(column).isin(first, second)).select("features", (F.col(column) == second).cast("double").alias("label"))
-        machines.append(LinearSVC(maxIter=25, regParam=1e-4, standardization=False).fit(pair))
+    def machine(pair: tuple[str, str]):
+        labelled = rows.where(F.col(column).isin(*pair)).select("features", (F.col(column) == pair[1]).cast("double").alias("label"))
+        return LinearSVC(maxIter=25, regParam=1e-4, standardization=False).fit(labelled)
+
+    with ThreadPool(4) as pool:  # the rows are a bounded sample, so several fits share the cluster
+        machines = pool.map(machine, combinations(classes, 2))
     return Vote(classes, np.array([m.coefficients.toArray() for m in machines]), np.array([m.intercept for m in machines]))
 
 
-def fit(labelled: DataFrame, per_language: int = 1000) -> dict[str, Vote]:
-    """Learn from ``labelled`` (doc_id, text, lang): one vote over families (key ``""``) and one within each."""
+class Model(NamedTuple):
+    """A vote over language families, and one over the languages of each."""
+
+    families: Vote
+    within: dict[str, Vote]
+
+
+def fit(labelled: DataFrame, per_language: int = 1000) -> Model | None:
+    """Learn from ``labelled`` (doc_id, text, lang): one vote over families and one within each; None without any labelled text."""
 
     @pandas_udf("array<double>")
     def profiles(texts: pd.Series) -> pd.Series:
@@ -94,31 +105,30 @@ def fit(labelled: DataFrame, per_language: int = 1000) -> dict[str, Vote]:
     rows = labelled_sample(labelled.where(F.col("text").rlike(r"\p{L}")), "lang", "doc_id", per_language)
     languages = sorted(r.lang for r in rows.select("lang").distinct().collect())
     if not languages:
-        return {}
+        return None
     family = F.element_at(F.create_map(*[F.lit(v) for la in languages for v in (la, family_of(la))]), F.col("lang"))
     rows = store(rows.select("lang", family.alias("family"), profiles("text").alias("profile")), "language-sample")
     rows = rows.select("lang", "family", array_to_vector("profile").alias("features")).persist()
     families = sorted({family_of(la) for la in languages})
-    model = {"": _fit_vote(rows, "family", families)}
-    for name in families:
-        model[name] = _fit_vote(rows, "lang", [la for la in languages if family_of(la) == name])
+    model = Model(_fit_vote(rows, "family", families),
+                  {name: _fit_vote(rows, "lang", [la for la in languages if family_of(la) == name]) for name in families})
     rows.unpersist()
     return model
 
 
-def predict(text: Column, model: dict[str, Vote]) -> Column:
+def predict(text: Column, model: Model | None) -> Column:
     """Struct of ``lang`` and ``score`` (0 to 1) for a text."""
 
     @pandas_udf("struct<lang: string, score: double>")
     def tell(texts: pd.Series) -> pd.DataFrame:
         out = []
         for text in texts:
-            if text is None or not model:
+            if text is None or model is None:
                 out.append((UNKNOWN, 0.0))
                 continue
             x = letter_profile(text)
-            name, sure = model[""].choose(x)
-            language, more = model[name].choose(x)
+            name, sure = model.families.choose(x)
+            language, more = model.within[name].choose(x)
             out.append((language, sure * more))
         return pd.DataFrame(out, columns=["lang", "score"])
 

@@ -107,12 +107,13 @@ def drop_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) ->
 
     A row without an id comes after all others; of rows that share the smallest id, any one stays.
     """
-    rows = store(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")  # written, so that keys never change
-    found = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), words, max_bits)
-    found = rows.select("row_key", "doc_id").join(found.select(F.col("doc_id").alias("key"), "component_id"), F.col("row_key") == F.col("key"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
-    kept = found.groupBy("component_id").agg(first).select(F.col("first.row_key").alias("kept_key"))
-    return rows.join(kept, F.col("row_key") == F.col("kept_key"), "left_semi").drop("row_key")
+    # Written, so that keys never change; the row is held apart from them, whatever its columns are called.
+    rows = store(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed-documents")
+    found = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"), words, max_bits)
+    found = rows.select("key", "row.doc_id").join(found.select(F.col("doc_id").alias("of"), "component_id"), F.col("key") == F.col("of"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first")
+    kept = found.groupBy("component_id").agg(first).select(F.col("first.key").alias("kept"))
+    return rows.join(kept, F.col("key") == F.col("kept"), "left_semi").select("row.*")
 
 
 def near_duplicates_landed(spark: SparkSession, root: str) -> DataFrame:

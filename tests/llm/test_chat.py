@@ -6,7 +6,7 @@ import random
 import re
 from itertools import product
 
-from marketlake.llm.chat import INSERT, MERGE, NAME, RELABEL, ROLES, format_chats
+from marketlake.llm.chat import INSERT, MERGE, NAME, RELABEL, ROLES, boundary_states, format_chats, part_matrix, render
 
 LEGAL = re.compile(r"(s(?=u))?(ua)*u?")
 TURN = "conv_id long, turn double, role string, text string"
@@ -56,7 +56,26 @@ def test_repairs_are_legal_cheapest_and_the_same_in_parts(spark):
             assert re.findall(r"t\d", text) == [f"t{i}" for i in range(len(roles))]
             assert text.count("<|im_start|>") == text.count("<|im_end|>")
         texts.append(got)
-    assert {c: x[1] for c, x in texts[0].items()} == {c: x[1] for c, x in texts[1].items()}
+    assert texts[0] == texts[1]
+
+
+def test_parts_join_to_the_text_of_the_whole():
+    rng = random.Random(12)
+    for _ in range(6000):
+        turns = [(rng.choice([*ROLES, "user", "assistant", None]), f"t{i}") for i in range(rng.randrange(1, 12))]
+        made = []
+        for size in (12, rng.randrange(1, 5)):
+            parts = [turns[i:i + size] for i in range(0, len(turns), size)]
+            states, cost = boundary_states([part_matrix([role for role, _ in p]) for p in parts])
+            text = "".join(render(p, a, b, p is parts[-1])[0] for p, a, b in zip(parts, states, states[1:]))
+            made.append((text, cost))
+        assert made[0] == made[1], turns
+
+
+def test_copies_are_one_turn_only_where_turns_are_numbered(spark):
+    rows = [(1, 0.0, "user", "hi")] * 2 + [(1, 1.0, "assistant", "yes")] + [(2, None, "user", "yes")] * 2
+    got = {r.conv_id: r.text.count("hi") + r.text.count("yes") for r in format_chats(spark.createDataFrame(rows, TURN)).collect()}
+    assert got == {1: 2, 2: 2}
 
 
 def test_parts_are_bounded_where_turn_numbers_repeat_or_are_missing(spark):

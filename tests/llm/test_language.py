@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
-from marketlake.llm.language import fit, predict
+import numpy as np
+from marketlake.llm.language import BITS, NOT_LETTERS, Vote, fit, letter_profile, predict
 from pyspark.sql import functions as F
 
 from .helpers import documents
@@ -33,3 +35,28 @@ def test_nothing_or_one_language_to_learn_from(spark):
     docs = documents(spark, ["abc", None], langs=["xx", None])
     assert docs.select(predict(F.col("text"), fit(docs.where("false"))).lang).first()[0] == "und"
     assert [r[0] for r in docs.select(predict(F.col("text"), fit(docs)).lang).collect()] == ["xx", "und"]
+
+
+def test_an_empty_label_is_a_language_like_any_other(spark):
+    texts = [" ".join(WORDS[la].split()[i % 5:]) for i in range(20) for la in ("en", "de", "fr")]
+    docs = documents(spark, texts + ["zzz qqq"], langs=["en", "de", "fr"] * 20 + [""])
+    got = [r[0] for r in docs.orderBy("doc_id").select(predict(F.col("text"), fit(docs)).lang).collect()]
+    assert got == ["en", "de", "fr"] * 20 + [""]
+
+
+def test_profiles_and_votes_match_a_plain_count():
+    text = "L'été, à Köln 12 über_uns!"
+    spelled = " " + NOT_LETTERS.sub(" ", text.lower()) + " "
+    counts = Counter()
+    for n in (1, 2, 3):
+        for i in range(len(spelled) - n + 1):
+            h = 0
+            for c in spelled[i:i + n]:
+                h = (h * 0x01000193 + ord(c)) % 2**32
+            counts[(h * 0x9E3779B1) % 2**32 >> 32 - BITS] += 1
+    plain = np.zeros(1 << BITS)
+    for slot, n in counts.items():
+        plain[slot] = n ** 0.5
+    assert np.allclose(letter_profile(text), plain / np.sqrt(sum(counts.values())))
+    vote = Vote(["a", "b", "c"], np.array([[1.0], [1.0], [-1.0]]), np.zeros(3))  # b beats a, c beats a, b beats c
+    assert vote.choose(np.array([1.0]))[0] == "b" and vote.choose(np.array([-1.0]))[0] == "a"

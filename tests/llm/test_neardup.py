@@ -76,3 +76,9 @@ def test_one_row_of_each_component_stays_whatever_its_id(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], DOC)).collect() == []
+
+
+def test_columns_of_any_name_stay(spark):
+    docs = spark.createDataFrame([(1, "a b c d", 5, 6, 7), (2, "a b c d", 8, 9, 1)], "doc_id long, text string, row_key int, component_id int, key int")
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [(1, "a b c d", 5, 6, 7)]
