@@ -240,7 +240,3 @@ def returns_page_default(returns: DataFrame, days: int = 180) -> DataFrame:
     return in_range.select(
         "symbol", "trade_date", "close", "sma_20", "sma_50", "daily_return_pct", "vol_20d_pct"
     ).orderBy("symbol", "trade_date")
-
-
-def as_instant(t: datetime | str) -> Column:
-    return F.lit(t).cast("timestamp")

@@ -2,19 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import date_key, date_parts
-from marketlake.schemas import DIM_DATE, DIM_SYMBOL
-
-
-def empty_dim_symbol(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], DIM_SYMBOL)
-
-
-def empty_dim_date(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], DIM_DATE)
+from marketlake.schemas import DIM_DATE
 
 
 def load_dim_symbol(

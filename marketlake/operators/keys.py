@@ -31,11 +31,6 @@ def batches_with_repeated_keys(df: DataFrame, batch_col: str, keys: Sequence[str
     return repeated_keys(df, [batch_col, *keys]).select(batch_col).distinct()
 
 
-def has_repeated_keys(df: DataFrame, keys: Sequence[str]) -> bool:
-    """True when some key occurs twice (an action; stops at the first hit)."""
-    return not repeated_keys(df, keys).isEmpty()
-
-
 def restrict_symbols(df: DataFrame, symbols: Symbols, col: str = "symbol") -> DataFrame:
     """Rows whose ``col`` is exactly one of ``symbols``; all rows for None.
 

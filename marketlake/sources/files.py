@@ -113,8 +113,3 @@ def delete_made(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs(spark, path)
     fs.delete(jpath, True)
     _made.discard(path)
-
-
-def mkdirs(spark: SparkSession, path: str) -> None:
-    fs, jpath = _fs(spark, path)
-    fs.mkdirs(jpath)
