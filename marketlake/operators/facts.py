@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from marketlake.functions import utc_date
 from marketlake.operators.dims import date_keys, symbol_ids
 from marketlake.operators.keys import batches_with_repeated_keys, latest_per_key
-from marketlake.schemas import FACT_DIVIDEND, FACT_MINUTE, FACT_PRICE, OHLC
+from marketlake.schemas import FACT_MINUTE, FACT_PRICE, OHLC
 
 PRICE_KEYS = ("symbol_id", "date_sk")
 PRICE_UPDATE_COLS = ("date", "open", "high", "low", "close", "adj_close", "volume", "load_ts")

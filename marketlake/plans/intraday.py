@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions import time_bucket, utc_date
-from marketlake.operators import dashboard, facts, marts, quality
+from marketlake.operators import dashboard, facts, quality
 from marketlake.operators.keys import latest_per_key
 from marketlake.operators.reshape import normalize_minute_bars
 from marketlake.plans import model
