@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -158,10 +160,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, auto
     return out
 
 
-def _scanner(shared):
+@lru_cache(maxsize=1)
+def item_automaton(shared: Broadcast) -> ItemAutomaton:
+    """The automaton of this process, which is built once and stays from task to task."""
+    return ItemAutomaton(*shared.value)
+
+
+def _scanner(shared: Broadcast):
     @pandas_udf(FOUND)
     def scan(batches: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
-        automaton = ItemAutomaton(*shared.value)
+        automaton = item_automaton(shared)
         for texts, before in batches:
             out = []
             for text, spans, items in zip(texts, before["spans"], before["items"]):
