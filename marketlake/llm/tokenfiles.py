@@ -45,8 +45,8 @@ SCHEMA = ("part int, first long, doc_ids array<long>, lengths array<long>, symbo
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit integers, each distinct word encoded once.
 
-    The tokenizer never joins characters across white space, so a text's ids are
-    those of its words in turn.  Most words are Latin letters, perhaps with ASCII
+    A tokenizer must never join characters across white space, so that a text's ids
+    are those of its words in turn; any other is refused.  Most words are Latin letters, perhaps with ASCII
     punctuation after them.  If the tokenizer treats each of these letters alike in
     every word and cuts before the punctuation, its model gets such words directly,
     spelled as its rules for single letters say.
@@ -63,6 +63,10 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[bytes, bytes] = {}
         self.most_words = most_words
+        probe = "Plain words, a 2nd  gap;\tand\r\nnew lines\n\n too "
+        whole, *words = self.tokenizer.encode_batch([probe, *probe.split()], add_special_tokens=False)
+        if whole.ids != [i for w in words for i in w.ids]:
+            raise ValueError("this tokenizer joins characters across white space, so its ids cannot be found word by word")
         pieces = self._pieces(self.LETTERS + self.PUNCTUATION)
         self.spelling = {ord(c): "".join(self._pieces(c)) for c in self.LETTERS}
         self.spells = pieces == [self.LETTERS.translate(self.spelling), self.PUNCTUATION]

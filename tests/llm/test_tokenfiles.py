@@ -64,3 +64,8 @@ def test_damage_is_noticed_and_empty_tables_work(spark, scratch):
         read_tokens(spark, f"{scratch}/b").collect()
     write_tokens(spark.createDataFrame([], DOC), f"{scratch}/c", tokenizer_file())
     assert read_tokens(spark, f"{scratch}/c").collect() == []
+
+
+def test_a_tokenizer_that_joins_across_white_space_is_refused():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as f, pytest.raises(ValueError, match="across white space"):
+        WordEncoder(f.read())
