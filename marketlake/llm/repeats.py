@@ -191,14 +191,15 @@ def _record(names: str, *values: object) -> pa.RecordBatch:
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Group texts into batches of some ``BATCH_BYTES`` that keep their number from here on."""
-    ids, texts, number = [], [], TaskContext.get().partitionId() << 32
+    ids, texts, size, number = [], [], 0, TaskContext.get().partitionId() << 32
     for batch in batches:
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
             ids.append(doc_id)
             texts.append((text.as_py() or "").encode("utf-8", "replace"))
-            if len(texts) % 64 == 0 and sum(map(len, texts)) >= BATCH_BYTES:
+            size += len(texts[-1])
+            if size >= BATCH_BYTES:
                 yield _record("batch doc_ids lengths texts", number, ids, [len(t) for t in texts], zstandard.compress(b"".join(texts)))
-                ids, texts, number = [], [], number + 1
+                ids, texts, size, number = [], [], 0, number + 1
     if ids:
         yield _record("batch doc_ids lengths texts", number, ids, [len(t) for t in texts], zstandard.compress(b"".join(texts)))
 

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
+import pyarrow as pa
 from marketlake.llm import repeats
 from marketlake.llm.repeats import cut_repeats
 
@@ -59,6 +61,16 @@ def test_no_group_holds_all_surroundings_of_a_common_line(spark, monkeypatch):
     assert {r.doc_id: ({j for s in r.spans for j in range(s.lo, s.hi)}, bytes(r.kept)) for r in rows} == want
 
 
+def test_very_long_texts_fill_a_batch_of_their_own(monkeypatch):
+    monkeypatch.setattr(repeats, "BATCH_BYTES", 1000)
+    monkeypatch.setattr(repeats, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 2)))
+    texts = ["a" * 5000, None, "b" * 999, "cc", "d" * 1000, "e"]
+    rows = pa.RecordBatch.from_pydict({"doc_id": list(range(6)), "text": texts})
+    packed = [b.to_pylist()[0] for b in repeats._pack(iter([rows, rows.slice(5)]))]
+    assert [(r["batch"] - (2 << 32), r["doc_ids"], r["lengths"]) for r in packed] == [
+        (0, [0], [5000]), (1, [1, 2, 3], [0, 999, 2]), (2, [4], [1000]), (3, [5, 5], [1, 1])]
+
+
 def test_empty_and_short_tables(spark):
     assert cut_repeats(spark.createDataFrame([], DOC)).collect() == []
     assert [bytes(r.kept) for r in cut_repeats(documents(spark, ["ab"])).collect()] == [b"ab"]
