@@ -1,10 +1,11 @@
 from __future__ import annotations
 
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
-from marketlake.llm.language import BITS, NOT_LETTERS, Vote, fit, letter_profile, predict
+from marketlake.llm.language import BITS, NOT_LETTERS, Vote, fit, identify_landed, letter_profile, predict
 from pyspark.sql import functions as F
 
 from .helpers import documents
@@ -31,6 +32,16 @@ def test_languages_are_told_apart_and_odd_texts_have_a_result(spark):
     assert [got[i].lang for i in range(320, 324)] == ["und", "und", "und", "en"]
 
 
+def test_held_out_documents_teach_nothing(spark, tmp_path):
+    held = {i: zlib.crc32(str(i).encode()) % 4 == 2 for i in range(80)}
+    texts = [" ".join(WORDS["fr" if i % 2 else "de"].split()[i % 7:]) for i in range(80)]
+    langs = ["zz" if held[i] else "fr" if i % 2 else "de" for i in range(80)]
+    documents(spark, texts, langs=langs).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in identify_landed(spark, str(tmp_path)).collect()}
+    assert {i: r.held_out for i, r in rows.items()} == held and any(held.values())
+    assert all(r.lang_pred == ("fr" if i % 2 else "de") for i, r in rows.items())
+
+
 def test_nothing_or_one_language_to_learn_from(spark):
     docs = documents(spark, ["abc", None], langs=["xx", None])
     assert docs.select(predict(F.col("text"), fit(docs.where("false"))).lang).first()[0] == "und"
