@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal as D
+
 import pytest
 from pyspark.sql import functions as F
 
+from marketlake import schemas
 from marketlake.operators.reshape import wide_quotes_to_long
 from marketlake.operators import dims, facts
-from marketlake.plans import loads, model
-from marketlake.sources import landed
+from marketlake.plans import jobs, loads, model
+from marketlake.sources import landed, staging, versions, warehouse
 from tests.helpers import assert_matches_sql, assert_same_rows, duck, rows_of_spark
 
 SQL_CASES = [
@@ -91,9 +95,6 @@ def test_create_warehouse_lists_relations(spark, sf001):
 
 
 def test_mart_read_with_bound_parameters(spark, sf001, tmp_path):
-    from marketlake.plans import jobs
-    from marketlake.sources import warehouse
-
     wh = warehouse.Warehouse(str(tmp_path / "wh"))
     quotes = landed.read_landed(spark, sf001, "daily_quotes")
     jobs.run_eod(spark, wh, quotes, price_load_ts="staged_at")
@@ -108,3 +109,37 @@ def test_mart_read_with_bound_parameters(spark, sf001, tmp_path):
     )
     assert sliced.count() > 0
     assert_same_rows(rows_of_spark(sliced), rows_of_spark(expected))
+
+
+def downloads_of_two_tickers(spark, n: int):
+    """Made-up overlapping downloads: the i-th holds days i to i + 2 at price i; ticker AAB starts with the second one."""
+    rows = [(f"d{i}", dt.date(2023, 12, 30) + dt.timedelta(i + day), float(i), float(i) if i else None) for i in range(n) for day in range(3)]
+    return spark.createDataFrame(rows, "download_id string, trade_date date, close__bbb double, close__aab double")
+
+
+def test_downloads_are_staged_by_one_write_as_batches_of_their_own(spark, tmp_path):
+    wh = warehouse.Warehouse(str(tmp_path / "wh"))
+    batches = staging.stage_prices(spark, wh, wide_quotes_to_long(downloads_of_two_tickers(spark, 5)), "test")
+    assert list(batches) == [f"d{i}" for i in range(5)] and len(set(batches.values())) == 5
+    assert versions.newest(spark, wh.path("stg_price")).number == 1
+    rows = warehouse.read_table(spark, wh, "stg_price").collect()
+    closes = {b: {(r.symbol, int(r.close)) for r in rows if r.batch_id == b} for b in batches.values()}
+    assert closes == {b: {("BBB", i)} | ({("AAB", i)} if i else set()) for i, b in enumerate(batches.values())} and len(rows) == 27
+
+
+def test_one_write_stores_what_loading_batch_by_batch_does(spark, tmp_path):
+    downloads = downloads_of_two_tickers(spark, 5)
+    repeat = downloads.where("download_id = 'd3'").limit(1)  # so that this download is rejected
+    wh = warehouse.Warehouse(str(tmp_path / "wh"))
+    outcomes = jobs.run_eod_from_downloads(spark, wh, downloads.union(repeat)).collect()
+    assert versions.newest(spark, wh.path("fact_price")).number == 1
+    assert [(r.kind, r.status[:8], r.rows) for r in sorted(outcomes, key=lambda r: r.kind)] == [
+        ("download d0", "loaded", 3), ("download d1", "loaded", 6), ("download d2", "loaded", 6), ("download d3", "rejected", 0), ("download d4", "loaded", 6)]
+    stored = {(r.symbol_id, r.date): r.close for r in jobs.read_price_fact(spark, wh).collect()}
+    one_by_one = warehouse.Warehouse(str(tmp_path / "one"))
+    staging.write_batches(warehouse.read_table(spark, wh, "stg_price"), one_by_one.path("stg_price"))
+    jobs.extend_dimensions(spark, one_by_one)
+    for batch_id in jobs._ordered_batches(warehouse.read_table(spark, wh, "stg_price"), ["staged_at", "batch_id"]):
+        jobs.load_price_batch(spark, one_by_one, batch_id)
+    assert stored == {(r.symbol_id, r.date): r.close for r in jobs.read_price_fact(spark, one_by_one).collect()}
+    assert {r.symbol: r.symbol_id for r in warehouse.read_table(spark, wh, "dim_symbol").collect()} == {"BBB": 1, "AAB": 2}
