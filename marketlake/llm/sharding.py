@@ -125,9 +125,12 @@ def shard_rows(rows: DataFrame, shards: int = 40, bucket_rows: int = 1000, seed:
 
 
 def shard_landed(spark: SparkSession, root: str) -> DataFrame:
-    """Where each landed document goes, with its size in bytes (16 more for the record) and checksum."""
+    """Deal the landed documents, texts and all, into 40 stored shards; where each one is, with its size and checksum.
+
+    Both are taken from the stored shards.  The size is in bytes, with 16 more for the record.
+    """
+    shards = store(shard_rows(read(spark, root, "documents"), shards=40), "shards")
     text = F.coalesce("text", F.lit(""))
-    docs = read(spark, root, "documents").select(
-        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
-    return shard_rows(docs).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-                                   F.lit(None).cast("int").alias("grown_shard"))
+    return shards.select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 from marketlake.llm import sharding
 from marketlake.llm.sharding import communication_matrix, shard_rows
+from marketlake.llm.tables import store
 
 
 def test_matrix_keeps_both_margins():
@@ -71,3 +72,14 @@ def test_every_landed_document_has_its_size_checksum_and_place(spark, tmp_path):
     raw = {i: (t or "").encode() for i, t in texts.items()}
     assert {r.doc_id: (r.size, r.text_crc32) for r in rows} == {i: (len(t) + 16, zlib.crc32(t)) for i, t in raw.items()}
     assert sorted((r.shard, r.slot) for r in rows) == [(s, n) for s in range(40) for n in range(4 if s < 10 else 3)]
+
+
+def test_landed_documents_are_dealt_whole(spark, tmp_path, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(sharding, "store", lambda df, label: stored.setdefault(label, store(df, label)))
+    docs = [(i, f"text {i}" * i, "en", None if i % 3 else "web") for i in range(90)]
+    spark.createDataFrame(docs, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    places = {r.doc_id: (r.shard, r.slot) for r in sharding.shard_landed(spark, str(tmp_path)).collect()}
+    rows = stored["shards"].collect()
+    assert sorted((r.doc_id, r.text, r.lang, r.source) for r in rows if r.source) == [d for d in docs if d[3]]
+    assert {r.doc_id: (r.shard, r.slot) for r in rows} == places and len(places) == 90
