@@ -42,6 +42,16 @@ def test_each_download_is_one_batch(spark, sf0001):
     assert_same_rows(rows_of_spark(staged.drop("source")), rows_of_spark(long.select(*staged.drop("source").columns)))
 
 
+def test_each_row_names_its_download(spark, tmp_path):
+    # Made-up downloads of one ticker, all of the same day.
+    rows = [(f"d{i}", dt.date(2024, 1, 2), float(i)) for i in range(4)]
+    spark.createDataFrame(rows, "download_id string, trade_date date, close__aaa double").write.parquet(f"{tmp_path}/quote_downloads.parquet")
+    spark.sparkContext.setJobGroup("staging", "four downloads")
+    staged = ops.stage_prices_by_download(spark, str(tmp_path))
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("staging")) < 12
+    assert sorted((r.download_id, r.close) for r in staged.collect()) == [(f"d{i}", D(i)) for i in range(4)]
+
+
 def test_a_batch_refreshes_only_the_rows_it_affects(spark, scratch):
     wh, start = warehouse.create_warehouse(spark, scratch), dt.date(2023, 11, 1)
 
