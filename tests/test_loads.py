@@ -143,3 +143,18 @@ def test_one_write_stores_what_loading_batch_by_batch_does(spark, tmp_path):
         jobs.load_price_batch(spark, one_by_one, batch_id)
     assert stored == {(r.symbol_id, r.date): r.close for r in jobs.read_price_fact(spark, one_by_one).collect()}
     assert {r.symbol: r.symbol_id for r in warehouse.read_table(spark, wh, "dim_symbol").collect()} == {"BBB": 1, "AAB": 2}
+
+
+def made_up_loads(spark, n: int):
+    """Made-up daily quotes and dividends in n batches, each with the same two days at its own price."""
+    at, day = dt.datetime(2024, 1, 3, 22), dt.date(2023, 12, 31)
+    quotes = [("AAA", day + dt.timedelta(d), *[D(i)] * 5, 1, f"b{i}", "test", at + dt.timedelta(i)) for i in range(n) for d in range(2)]
+    paid = [("AAA", "2023-12-31 00:00:00-05:00", float(i), "test", f"v{i}", at + dt.timedelta(i)) for i in range(n)]
+    return spark.createDataFrame(quotes, schemas.DAILY_QUOTES), spark.createDataFrame(paid, schemas.DIVIDEND_FEED)
+
+
+def test_dividend_batches_are_merged_by_one_write(spark, tmp_path):
+    wh = warehouse.Warehouse(str(tmp_path / "wh"))
+    jobs.run_eod(spark, wh, *made_up_loads(spark, 3))
+    assert versions.newest(spark, wh.path("fact_dividend")).number == 1
+    assert [r.dividend for r in warehouse.read_table(spark, wh, "fact_dividend").collect()] == [D(2)]
