@@ -158,3 +158,11 @@ def test_dividend_batches_are_merged_by_one_write(spark, tmp_path):
     jobs.run_eod(spark, wh, *made_up_loads(spark, 3))
     assert versions.newest(spark, wh.path("fact_dividend")).number == 1
     assert [r.dividend for r in warehouse.read_table(spark, wh, "fact_dividend").collect()] == [D(2)]
+
+
+def test_price_batches_are_merged_by_one_write(spark, tmp_path):
+    wh = warehouse.Warehouse(str(tmp_path / "wh"))
+    outcomes = jobs.run_eod(spark, wh, made_up_loads(spark, 3)[0])
+    assert versions.newest(spark, wh.path("fact_price")).number == 1
+    assert [r.close for r in jobs.read_price_fact(spark, wh).collect()] == [D(2), D(2)]
+    assert [(r.batch_id, r.status, r.rows) for r in outcomes.orderBy("batch_id").collect()] == [(f"b{i}", "loaded", 2) for i in range(3)]
