@@ -166,3 +166,10 @@ def test_price_batches_are_merged_by_one_write(spark, tmp_path):
     assert versions.newest(spark, wh.path("fact_price")).number == 1
     assert [r.close for r in jobs.read_price_fact(spark, wh).collect()] == [D(2), D(2)]
     assert [(r.batch_id, r.status, r.rows) for r in outcomes.orderBy("batch_id").collect()] == [(f"b{i}", "loaded", 2) for i in range(3)]
+
+
+def test_staging_query_makes_one_batch_per_download(spark, tmp_path):
+    downloads_of_two_tickers(spark, 4).write.parquet(f"{tmp_path}/quote_downloads.parquet")
+    staged = loads.stage_prices(spark, str(tmp_path)).collect()
+    held = {b: {int(r.close) for r in staged if r.batch_id == b} for b in {r.batch_id for r in staged}}
+    assert sorted(map(list, held.values())) == [[0], [1], [2], [3]] and len(staged) == 21
