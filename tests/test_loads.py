@@ -173,3 +173,14 @@ def test_staging_query_makes_one_batch_per_download(spark, tmp_path):
     staged = loads.stage_prices(spark, str(tmp_path)).collect()
     held = {b: {int(r.close) for r in staged if r.batch_id == b} for b in {r.batch_id for r in staged}}
     assert sorted(map(list, held.values())) == [[0], [1], [2], [3]] and len(staged) == 21
+
+
+def test_more_batches_need_no_more_spark_jobs(spark, tmp_path):
+    def jobs_of(n: int) -> int:
+        spark.sparkContext.setJobGroup(f"{n} batches", "daily load")
+        wh = warehouse.Warehouse(str(tmp_path / f"wh{n}"))
+        jobs.run_eod(spark, wh, *made_up_loads(spark, n))
+        assert warehouse.read_table(spark, wh, "load_report").where("accepted").count() == 2 * n
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{n} batches"))
+
+    assert 0 < jobs_of(7) < jobs_of(2) + 8
