@@ -73,6 +73,19 @@ def test_a_batch_refreshes_only_the_rows_it_affects(spark, scratch):
     assert_same_rows([tuple(r)[:-1] for r in rows], [tuple(r) for r in full.collect()])
 
 
+def test_a_refresh_sends_no_history_through_the_driver(spark, scratch, monkeypatch):
+    wh, at, plans = warehouse.create_warehouse(spark, scratch), dt.datetime(2024, 3, 1), []
+    quotes = [("A", dt.date(2024, 1, 1) + dt.timedelta(i), *[D(1)] * 5, 1, "b1", "test", at) for i in range(5)]
+    staging.write_batches(spark.createDataFrame(quotes, schemas.DAILY_QUOTES).select(*wh.schema("stg_price").fieldNames()), wh.path("stg_price"))
+    jobs.extend_dimensions(spark, wh)
+    jobs.load_price_batch(spark, wh, "b1")
+    jobs.refresh_returns_for_batch(spark, wh, "b1")
+    monkeypatch.setattr(jobs, "upsert_partitions", lambda spark, path, schema, rows, *_, **__: plans.append(rows._jdf.queryExecution().toString()))
+    jobs.refresh_returns_for_batch(spark, wh, "b1")
+    optimized = plans[0].partition("== Optimized Logical Plan ==")[2]
+    assert optimized.count("strategy=merge") >= 3  # the stored mart, the changed rows and the rows near them
+
+
 def test_bars_that_wait_are_never_expired(spark, scratch):
     wh = warehouse.create_warehouse(spark, scratch)
     at = dt.datetime(2024, 1, 2, 14, 30)
