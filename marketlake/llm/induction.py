@@ -38,14 +38,41 @@ class Queues:
         return np.frombuffer(b"".join(os.pread(self.file.fileno(), size, at) for at, size in parts), np.uint32)
 
 
+def words_of(text: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position as a number, with zeros after the end."""
+    words = np.append(text, np.zeros(7, np.uint8)).astype(np.uint64)
+    for width in (1, 2, 4):
+        words = words[:-width] << np.uint64(8 * width) | words[width:]
+    return words
+
+
+def sorted_by_begin(text: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
+    """``at`` in the order of the ``depth`` bytes from there.
+
+    Some bytes are compared at a time, and further ones only among positions that are equal so far.
+    """
+    words, at = words_of(np.append(text, np.zeros(depth, np.uint8))), at.copy()
+    tied, group, done = np.arange(len(at)), np.zeros(len(at), np.uint64), 0
+    while len(tied) and done < depth:
+        size = min((64 - int(group[-1]).bit_length()) // 8, depth - done)
+        key = words[at[tied] + done] >> np.uint64(64 - 8 * size)
+        if done:
+            key |= group << np.uint64(8 * size)
+        order = np.argsort(key)
+        at[tied], key = at[tied[order]], key[order]
+        new = np.concatenate([[True], key[1:] != key[:-1], [True]])
+        equal = ~(new[:-1] & new[1:])
+        tied, group, done = tied[equal], np.cumsum(new[:-1][equal], dtype=np.uint64), done + size
+    return at
+
+
 def sorted_seeds(text: np.ndarray, depth: int) -> np.ndarray:
     """Starts of the suffixes smaller than both neighbours, ordered by their first ``depth`` bytes."""
     step = np.diff(text.astype(np.int16))
     change = np.minimum.accumulate(np.where(step != 0, np.arange(len(step)), len(step))[::-1])[::-1]
     rises = np.append(np.append(step, -1)[change] > 0, False)  # the end is smaller than any suffix
     seeds = np.flatnonzero(rises[1:] & ~rises[:-1]) + 1
-    begins = np.lib.stride_tricks.sliding_window_view(np.append(text, np.zeros(depth, np.uint8)), depth)[seeds]
-    return seeds[np.argsort(begins.view(f"S{depth}").ravel())]
+    return sorted_by_begin(text, seeds, depth)
 
 
 def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:

@@ -11,7 +11,8 @@ have equal anchors, and neighbouring strings mostly share theirs, so a run of so
 2. each batch tells which anchors it has; it learns which of them other documents have too
 3. each batch sends the distinct runs at those anchors; their suffixes are sorted by
    induction, neighbours with a common prefix of ``WINDOW`` bytes are equal strings, and
-   the batch learns the smallest document that has each
+   the batch learns the smallest document that has each.  A run that several batches send
+   is sorted once
 4. each batch cuts its documents
 
 Batches name each anchor and run once however many of their documents share it,
@@ -36,7 +37,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.induction import sort_suffixes
+from marketlake.llm.induction import sort_suffixes, words_of
 from marketlake.llm.tables import read, store
 
 WINDOW, GRAM = 50, 16
@@ -88,94 +89,104 @@ def runs_of(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def string_starts(text: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Where in ``at`` a window of ``text`` differs from the one before it in ``at``."""
-    view = np.lib.stride_tricks.sliding_window_view(text, WINDOW)
-    pairs = np.array_split(np.arange(len(at) - 1), len(at) // 100_000 + 1)
-    same = np.concatenate([(view[at[p]] == view[at[p + 1]]).all(1) for p in pairs])
-    return np.flatnonzero(np.concatenate([[True], ~same]))
+    words, new, same = words_of(text), np.ones(len(at), bool), np.arange(1, len(at))
+    for k in (*range(0, WINDOW - 8, 8), WINDOW - 8):
+        same = same[words[at[same] + k] == words[at[same - 1] + k]]
+    new[same] = False
+    return np.flatnonzero(new)
 
 
-class LargeWindows(NamedTuple):
-    """Windows of a batch with their distinct strings, which are sorted by group."""
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions from each start on, as many as its size."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
-    docs: np.ndarray  # of each window: its document, start there and string
+
+def distinct(raw: bytes, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers for the strings of ``raw`` at ``starts``, the same for equal ones, and where each number is first."""
+    seen: dict[bytes, int] = {}
+    numbers = (seen.setdefault(raw[lo:hi], len(seen)) for lo, hi in zip(starts.tolist(), (starts + lengths).tolist()))
+    string = np.fromiter(numbers, np.int64, len(starts))
+    return string, np.flatnonzero(np.diff(np.maximum.accumulate(string), prepend=-1))
+
+
+def least_of(string: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """The smallest of ``docs`` for each number in ``string``."""
+    least = np.full(string.max(initial=-1) + 1, LAST_ID)
+    np.minimum.at(least, string, docs)
+    return least
+
+
+class Strings(NamedTuple):
+    """Strings of a batch, each a number of neighbouring windows, that are sorted with those of other batches, by group."""
+
+    docs: np.ndarray  # of each place: its document, start in the batch and string
     starts: np.ndarray
     string: np.ndarray
-    at: np.ndarray  # of each string: its place in the batch, smallest document and group
+    at: np.ndarray  # of each distinct string: its first place, number of windows, smallest document and group
+    windows: np.ndarray
     least: np.ndarray
     group: np.ndarray
 
 
 class Batch:
-    """A packed batch with its runs; ``anchors`` are its distinct anchors, sorted by bucket and value."""
+    """A packed batch with its runs; ``values`` are its distinct anchors, mixed and in order, and so by bucket."""
 
     def __init__(self, row: dict, buckets: int) -> None:
-        self.id = row["batch"]
-        self.raw = np.frombuffer(zstandard.decompress(row["texts"]), dtype=np.uint8)
+        self.id, self.bytes = row["batch"], zstandard.decompress(row["texts"])
+        self.raw = np.frombuffer(self.bytes, dtype=np.uint8)
         self.doc_ids, self.ends = row["doc_ids"], np.cumsum([0, *row["lengths"]])
         self.texts = [self.raw[lo:hi] for lo, hi in zip(self.ends, self.ends[1:])]
-        self.order = [LAST_ID if d is None else d for d in self.doc_ids]
-        self.runs = [runs_of(t) for t in self.texts]
-        each = [np.unique(a) for a, _ in self.runs]
-        values, docs = np.unique(np.concatenate(each), return_counts=True)
-        spread = values * SPREAD
-        bucket = (spread >> np.uint64(32)) % np.uint64(buckets)
-        at = np.argsort(bucket, kind="stable")
-        self.values, self.bucket, self.keys, self.shared = values[at], bucket[at].astype(np.int64), spread[at].astype(np.uint32), docs[at] > 1
-        self.cuts = np.searchsorted(self.bucket, np.arange(buckets + 1))
+        self.order = np.array([LAST_ID if d is None else d for d in self.doc_ids], np.int64)
+        runs = [runs_of(t) for t in self.texts]
+        self.docs = np.repeat(np.arange(len(runs)), [len(found) for found, _ in runs])
+        self.starts = np.concatenate([starts[:-1] + lo for (_, starts), lo in zip(runs, self.ends)])
+        self.windows = np.concatenate([np.diff(starts) for _, starts in runs])
+        self.values, self.anchor = np.unique(np.concatenate([found for found, _ in runs]) * SPREAD, return_inverse=True)
+        self.bucket = ((self.values >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        self.keys, self.cuts = self.values.astype(np.uint32), np.searchsorted(self.bucket, np.arange(buckets + 1))
+        first, last = np.empty((2, len(self.values)), np.int64)
+        first[self.anchor[::-1]], last[self.anchor] = self.docs[::-1], self.docs
+        self.shared = first != last
 
     def window_steps(self) -> np.ndarray:
         """How many windows each of ``values`` has, in whole steps."""
-        by_value = np.argsort(self.values)
-        at = np.searchsorted(self.values[by_value], np.concatenate([a for a, _ in self.runs]))
-        sizes = np.concatenate([np.diff(starts) for _, starts in self.runs])
-        out = np.empty(len(self.values), np.uint32)
-        out[by_value] = np.bincount(at, sizes, len(out)) // STEP
-        return out
+        return (np.bincount(self.anchor, self.windows, len(self.values)) // STEP).astype(np.uint32)
 
     def marked(self, common: list[dict], bits: str) -> np.ndarray:
-        """Which of ``values`` have their bit set in the answers of all buckets."""
+        """The runs whose anchor has its bit set in the answers of all buckets, in the order of their anchors."""
         out = np.zeros(len(self.values), dtype=bool)
         for c in common:
             lo, hi = self.cuts[c["bucket"]], self.cuts[c["bucket"] + 1]
             out[lo:hi] = np.unpackbits(np.frombuffer(c[bits], np.uint8), count=hi - lo)
-        return out
-
-    def large_windows(self, common: list[dict], groups: int) -> LargeWindows | None:
-        """The windows at large anchors, dealt into ``groups``."""
-        values, found = np.sort(self.values[self.marked(common, "large")]), []
-        for doc, (text, (own, starts)) in enumerate(zip(self.texts, self.runs) if len(values) else ()):
-            hits = values[np.minimum(np.searchsorted(values, own), len(values) - 1)] == own
-            if hits.any():
-                at = np.flatnonzero(np.repeat(hits, np.diff(starts)))
-                found.append((np.full(len(at), doc), at, window_hashes(text, WINDOW)[at]))
-        if not found:
-            return None
-        docs, starts, marks = (np.concatenate(x) for x in zip(*found))
-        group = ((marks * SPREAD >> np.uint64(32)) % np.uint64(groups)).astype(np.int64)
-        order = np.lexsort((marks, group))
+        runs = np.flatnonzero(out[self.anchor])
+        return runs[np.argsort(self.anchor[runs], kind="stable")]
+
+    def common_runs(self, common: list[dict]) -> Strings:
+        """The runs at anchors that several documents have, by bucket."""
+        runs = self.marked(common, "bits")
+        docs, starts, windows = self.docs[runs], self.starts[runs], self.windows[runs]
+        string, new = distinct(self.bytes, starts, windows + WINDOW - 1)
+        return Strings(docs, starts, string, starts[new], windows[new], least_of(string, self.order[docs]), self.bucket[self.anchor[runs[new]]])
+
+    def large_windows(self, runs: np.ndarray, buckets: int, groups: int) -> Strings:
+        """The single windows of ``runs``, dealt into ``groups`` after the ``buckets``."""
+        runs = np.sort(runs)
+        docs, starts = np.repeat(self.docs[runs], self.windows[runs]), ranges(self.starts[runs], self.windows[runs])
+        owners, cuts = np.unique(docs, return_index=True)
+        marks = [window_hashes(self.texts[d], WINDOW)[at - self.ends[d]] for d, at in zip(owners.tolist(), np.split(starts, cuts[1:]))]
+        mark = np.concatenate(marks)
+        group = ((mark * SPREAD >> np.uint64(32)) % np.uint64(groups)).astype(np.int64)
+        order = np.lexsort((mark, group))
         docs, starts, group = docs[order], starts[order], group[order]
-        at = self.ends[docs] + starts
-        new = string_starts(self.raw, at)
-        least = np.minimum.reduceat(np.array(self.order, np.int64)[docs], new)
-        return LargeWindows(docs, starts, np.repeat(np.arange(len(new)), np.diff(np.append(new, len(at)))), at[new], least, group[new])
-
-    def common_runs(self, common: list[dict]) -> tuple[dict[int, dict[bytes, int]], list[tuple[int, int, int, int, bytes]]]:
-        """Distinct runs at anchors that several documents have, by bucket, with their smallest document; and where they are."""
-        known = self.marked(common, "bits")
-        by_value = np.argsort(self.values[known])
-        values, buckets = self.values[known][by_value], self.bucket[known][by_value]
-        strings: dict[int, dict[bytes, int]] = {}
-        places = []
-        for doc, (text, (found, starts)) in enumerate(zip(self.texts, self.runs)):
-            at = np.searchsorted(values, found)
-            hits = np.flatnonzero(at < len(values))
-            hits = hits[values[at[hits]] == found[hits]]
-            raw = text.tobytes() if len(hits) else b""
-            for b, lo, hi in zip(buckets[at[hits]].tolist(), starts[hits].tolist(), starts[hits + 1].tolist()):
-                piece, own = raw[lo:hi + WINDOW - 1], strings.setdefault(b, {})
-                own[piece] = min(own.get(piece, LAST_ID), self.order[doc])
-                places.append((doc, lo, hi, b, piece))
-        return strings, places
+        new = string_starts(self.raw, starts)
+        string = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(starts))))
+        return Strings(docs, starts, string, starts[new], np.ones(len(new), np.int64), least_of(string, self.order[docs]), buckets + group[new])
+
+    def common_strings(self, common: list[dict], groups: int) -> Iterator[Strings]:
+        """All strings that may be in other documents too: whole runs, and the single windows at large anchors."""
+        yield self.common_runs(common)
+        if len(large := self.marked(common, "large")):
+            yield self.large_windows(large, len(self.cuts) - 1, groups)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -222,20 +233,25 @@ def _common_anchors(table: pa.Table, most: int) -> pa.Table:
 
 
 def smallest_documents(strings: np.ndarray, lengths: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """For each window of the ``strings`` (joined), the smallest of ``docs`` whose string has it."""
-    windows = lengths - WINDOW + 1
-    first = np.repeat(np.cumsum(lengths) - lengths - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
-    owner, number = np.repeat(docs, windows), np.full(len(strings), -1)
-    number[first] = np.arange(len(first))
+    """For each window of the ``strings`` (joined), the smallest of ``docs`` whose string has it.
+
+    Strings that are equal as a whole are sorted once.
+    """
+    starts, every = np.cumsum(lengths) - lengths, lengths - WINDOW + 1
+    string, new = distinct(strings.tobytes(), starts, lengths)
+    strings, docs, windows = strings[ranges(starts[new], lengths[new])], least_of(string, docs), every[new]
+    first = ranges(np.cumsum(lengths[new]) - lengths[new], windows)
     if (windows == 1).all():
         order = np.argsort(strings.view(f"S{WINDOW}"))
     else:
+        number = np.full(len(strings), -1)
+        number[first] = np.arange(len(first))
         order = number[sort_suffixes(strings, WINDOW)]
         order = order[order >= 0]
-    starts = string_starts(strings, first[order])
+    begins = string_starts(strings, first[order])
     out = np.empty(len(order), np.int64)
-    out[order] = np.repeat(np.minimum.reduceat(owner[order], starts), np.diff(np.append(starts, len(order))))
-    return out
+    out[order] = np.repeat(np.minimum.reduceat(np.repeat(docs, windows)[order], begins), np.diff(np.append(begins, len(order))))
+    return out[ranges((np.cumsum(windows) - windows)[string], every)]
 
 
 def _first_documents(key: tuple, table: pa.Table) -> pa.Table:
@@ -246,13 +262,24 @@ def _first_documents(key: tuple, table: pa.Table) -> pa.Table:
     return pa.table({"batch": table["batch"], "bucket": table["bucket"], "first": [zstandard.compress(p.tobytes()) for p in parts]})
 
 
-def _spans(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Maximal runs (lo, hi) of bytes covered by windows at ``starts``."""
-    edge = np.zeros(len(text) + 1, np.int64)
-    np.add.at(edge, starts, 1)
-    np.add.at(edge, starts + WINDOW, -1)
-    covered = np.concatenate([[0], np.cumsum(edge[:-1]) > 0, [0]]).astype(np.int8)
-    return np.flatnonzero(np.diff(covered)).reshape(-1, 2)
+def _without(b: Batch, docs: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+    """The documents of a batch without the windows at ``starts``, which are in ``docs``."""
+    n = len(b.texts)
+    edge = np.zeros(len(b.raw) + n + 1, np.int32)  # a gap after each document keeps its runs apart from the next one's
+    edge[starts + docs] += 1
+    edge[starts + docs + WINDOW] -= 1
+    covered = np.cumsum(edge, dtype=np.int32) > 0
+    lo, hi = np.flatnonzero(np.diff(covered, prepend=False)).reshape(-1, 2).T
+    begins = b.ends[:-1] + np.arange(n)
+    owner = np.searchsorted(begins, lo, "right") - 1
+    kept = b.raw[~np.delete(covered[:-1], b.ends[1:] + np.arange(n))].tobytes()
+    sizes = np.diff(b.ends)
+    ends = np.cumsum([0, *(sizes - np.bincount(owner, hi - lo, n).astype(np.int64))]).tolist()
+    spans = pa.StructArray.from_arrays([lo - begins[owner], hi - begins[owner]], ["lo", "hi"])
+    return pa.RecordBatch.from_arrays([
+        pa.array(b.doc_ids, pa.int64()), pa.array(sizes, pa.int64()),
+        pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(n + 1)).astype(np.int32), spans),
+        pa.array([kept[x:y] for x, y in zip(ends, ends[1:])], pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
@@ -271,40 +298,23 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             b = Batch(row, buckets)
-            for k, strings in b.common_runs(row["common"] or [])[0].items():
-                yield _record("bucket batch sizes docs strings", k, b.id, np.array([len(s) for s in strings], np.int64).tobytes(),
-                              np.array(list(strings.values()), np.int64).tobytes(), zstandard.compress(b"".join(strings)))
-            if large := b.large_windows(row["common"] or [], groups):
-                view = np.lib.stride_tricks.sliding_window_view(b.raw, WINDOW)
-                cuts = np.append(np.unique(large.group, return_index=True)[1], len(large.group)).tolist()
+            for found in b.common_strings(row["common"] or [], groups):
+                cuts = np.append(np.unique(found.group, return_index=True)[1], len(found.group)).tolist()
                 for lo, hi in zip(cuts, cuts[1:]):
-                    yield _record("bucket batch sizes docs strings", buckets + int(large.group[lo]), b.id, np.full(hi - lo, WINDOW, np.int64).tobytes(),
-                                  large.least[lo:hi].tobytes(), zstandard.compress(view[large.at[lo:hi]].tobytes()))
+                    sizes = found.windows[lo:hi] + WINDOW - 1
+                    yield _record("bucket batch sizes docs strings", int(found.group[lo]), b.id, sizes.tobytes(),
+                                  found.least[lo:hi].tobytes(), zstandard.compress(b.raw[ranges(found.at[lo:hi], sizes)].tobytes()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            b = Batch(row, buckets)
-            strings, places = b.common_runs(row["common"] or [])
-            first = {f["bucket"]: np.frombuffer(zstandard.decompress(f["first"]), np.int64) for f in row["firsts"] or []}
-            at = {k: dict(zip(own, np.cumsum([0, *(len(s) - WINDOW + 1 for s in own)]).tolist())) for k, own in strings.items()}
-            gone: list[list[np.ndarray]] = [[] for _ in b.texts]
-            for doc, lo, hi, k, piece in places:
-                start = at[k][piece]
-                gone[doc].append(lo + np.flatnonzero(first[k][start:start + hi - lo] < b.order[doc]))
-            if large := b.large_windows(row["common"] or [], groups):
-                least = np.concatenate([first[buckets + k] for k in np.unique(large.group).tolist()])[large.string]
-                late = np.flatnonzero(least < np.array(b.order, np.int64)[large.docs])
-                late = late[np.argsort(large.docs[late], kind="stable")]
-                owners, cuts = np.unique(large.docs[late], return_index=True)
-                for doc, starts in zip(owners.tolist(), np.split(large.starts[late], cuts[1:])):
-                    gone[doc].append(starts)
-            spans = [_spans(t, np.concatenate(g)) if g else np.empty((0, 2), np.int64) for t, g in zip(b.texts, gone)]
-            kept = [b"".join(t[lo:hi].tobytes() for lo, hi in zip([0, *s[:, 1]], [*s[:, 0], len(t)])) for t, s in zip(b.texts, spans)]
-            span = pa.list_(pa.struct([("lo", pa.int64()), ("hi", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(b.doc_ids, pa.int64()), pa.array([len(t) for t in b.texts], pa.int64()),
-                pa.array([[{"lo": lo, "hi": hi} for lo, hi in s.tolist()] for s in spans], span), pa.array(kept, pa.binary())],
-                ["doc_id", "n_bytes", "spans", "kept"])
+            b, late = Batch(row, buckets), []
+            first = {f["bucket"]: f["first"] for f in row["firsts"] or []}
+            for found in b.common_strings(row["common"] or [], groups):
+                least = np.frombuffer(b"".join(zstandard.decompress(first[k]) for k in np.unique(found.group).tolist()), np.int64)
+                windows = found.windows[found.string]
+                gone = least[ranges((np.cumsum(found.windows) - found.windows)[found.string], windows)] < np.repeat(b.order[found.docs], windows)
+                late.append((np.repeat(found.docs, windows)[gone], ranges(found.starts, windows)[gone]))
+            yield _without(b, *(np.concatenate(x) for x in zip(*late)))
 
     packed = store(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_pack, PACKED), "packed-texts")
     named = packed.mapInArrow(name_anchors, "bucket long, batch long, keys binary, shared binary, steps binary")

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 from marketlake.llm import repeats
 from marketlake.llm.repeats import cut_repeats
@@ -61,6 +62,27 @@ def test_no_group_holds_all_surroundings_of_a_common_line(spark, monkeypatch):
     assert {r.doc_id: ({j for s in r.spans for j in range(s.lo, s.hi)}, bytes(r.kept)) for r in rows} == want
 
 
+def test_runs_that_several_batches_send_are_sorted_once(monkeypatch):
+    rng = random.Random(16)
+    runs = [prose(rng, 40).encode()[:n] for n in (50, 90, 130)]
+    sent = [*runs, *reversed(runs), runs[1][7:]]
+    sort_suffixes, sizes = repeats.sort_suffixes, []
+
+    def counted(text, depth):
+        sizes.append(len(text))
+        return sort_suffixes(text, depth)
+
+    monkeypatch.setattr(repeats, "sort_suffixes", counted)
+    docs = [9, 8, 7, 6, 5, 11, 4]
+    windows = [(r[i:i + 50], doc) for r, doc in zip(sent, docs) for i in range(len(r) - 49)]
+    first: dict = {}
+    for window, doc in windows:
+        first[window] = min(doc, first.get(window, doc))
+    least = repeats.smallest_documents(np.frombuffer(b"".join(sent), np.uint8), np.array([len(r) for r in sent]), np.array(docs))
+    assert least.tolist() == [first[window] for window, _ in windows]
+    assert sizes == [50 + 90 + 130 + 83]
+
+
 def test_very_long_texts_fill_a_batch_of_their_own(monkeypatch):
     monkeypatch.setattr(repeats, "BATCH_BYTES", 1000)
     monkeypatch.setattr(repeats, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 2)))
